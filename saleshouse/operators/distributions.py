@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
+from saleshouse.sources.tables import shared_folder
+
 VALUE = "value"
 COUNT = "cnt"
 BUCKET = "bucket"
@@ -109,12 +111,20 @@ def _fences_per_bucket(counts: DataFrame, group: str, fences: DataFrame) -> Data
     return occupied.join(fences.select(group, "low_fence", "high_fence"), group)
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back: later steps that use it
+    several times do not recompute it, and a lost executor does not lose it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def box_summary(df: DataFrame, group: str, value: str | Column, weight: str | None = None) -> DataFrame:
     """Box-plot summary per non-null group of ``value`` (``weight``: optional row multiplicities).
 
-    Columns: group, n, q1, median, q3, whisker_low, whisker_high, outliers.
+    Columns: group, n, q1, median, q3, whisker_low, whisker_high, outliers. The value multiset is
+    materialized once (it is read by the quantile search, the fences and the whiskers).
     """
-    counts = value_counts(df, group, value, weight)
+    counts = _materialized(value_counts(df, group, value, weight))
     fences = _fences(counts, group)
     per_bucket = _fences_per_bucket(counts, group, fences)
     v = F.col(VALUE)
@@ -134,7 +144,7 @@ def box_summary(df: DataFrame, group: str, value: str | Column, weight: str | No
 
 def box_outliers(df: DataFrame, group: str, value: str, keep: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``value`` lies outside its group's box-plot fences: group, keep..., value."""
-    counts = value_counts(df, group, value)
+    counts = _materialized(value_counts(df, group, value))
     per_bucket = _fences_per_bucket(counts, group, _fences(counts, group))
     rows = (df.where(F.col(group).isNotNull() & F.col(value).isNotNull() & ~F.isnan(value))
             .select(group, *keep, value)

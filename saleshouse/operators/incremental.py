@@ -50,41 +50,59 @@ def newest_first(version: str, tie_columns: Sequence[str]) -> list[Column]:
     return [F.col(version).desc_nulls_last()] + [F.col(c).desc_nulls_last() for c in tie_columns]
 
 
+def _null_key_spread(key: str, spread: int | None = None) -> Column:
+    """0 for rows with a key; for null-key rows a value that spreads them over many partitions.
+
+    Null keys never match, so each null-key row may go anywhere. Without this they all hash to the one
+    partition that null lands in. With ``spread`` the value is a row id modulo ``spread``; without it the
+    row id itself, which makes every null-key row a group of its own.
+    """
+    row_id = F.monotonically_increasing_id()
+    value = row_id if spread is None else F.pmod(row_id, F.lit(spread))
+    return F.when(F.col(key).isNull(), value).otherwise(F.lit(0).cast("bigint"))
+
+
 def latest_per_key(df: DataFrame, key: str, version: str, tie_columns: Sequence[str],
                    null_keys: str = "keep") -> DataFrame:
     """One row per non-null ``key``: the newest by ``version`` (see :func:`newest_first`).
 
-    ``null_keys='keep'`` passes every null-key row through untouched (they never match, so none replaces
-    another); ``null_keys='group'`` treats null as one more key value. Null-key rows are split off before
-    the shuffle either way, so they never pile up in the one partition that null hashes to.
+    ``null_keys='keep'`` passes every null-key row through (they never match, so none replaces another);
+    ``null_keys='group'`` treats null as one more key value.
 
-    The plan is a hash shuffle on the key with a partial ``WindowGroupLimit`` before it, so each map task
-    already drops the older rows of the keys it holds.
+    The plan is one scan and one hash shuffle on the key, with a partial ``WindowGroupLimit`` before
+    the shuffle, so each map task already drops the older rows of the keys it holds. Kept null-key rows
+    each form a group of their own, so they spread over all partitions instead of meeting in one.
     """
     order = newest_first(version, [c for c in tie_columns if c not in (key, version)])
+    if null_keys == "keep":
+        spread = df.withColumn("_null_group", _null_key_spread(key))
+        rank = F.row_number().over(Window.partitionBy(key, "_null_group").orderBy(*order))
+        return spread.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank", "_null_group")
+    if null_keys != "group":
+        raise ValueError("null_keys must be 'keep' or 'group'")
     keyed = df.where(F.col(key).isNotNull())
     rank = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     newest = keyed.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
-    nulls = df.where(F.col(key).isNull())
-    if null_keys == "group":
-        # All null-key rows form one group. Its newest row is a top-1 (TakeOrderedAndProject): every
-        # task keeps its own best row and only those meet, so no task receives every null-key row.
-        nulls = nulls.orderBy(*order).limit(1)
-    elif null_keys != "keep":
-        raise ValueError("null_keys must be 'keep' or 'group'")
+    # All null-key rows form one group. Its newest row is a top-1 (TakeOrderedAndProject): every task
+    # keeps its own best row and only those meet, so no task receives every null-key row.
+    nulls = df.where(F.col(key).isNull()).orderBy(*order).limit(1)
     return newest.unionByName(nulls)
 
 
+# Partitions the null-key rows of an upsert are spread over.
+NULL_KEY_SPREAD = 1024
+
+
 def upsert(target: DataFrame | None, source: DataFrame, key: str, version: str,
            update_columns: Sequence[str] | None = None) -> DataFrame:
     """Merge ``source`` (at most one row per non-null key) into ``target`` by ``key``, newer wins.
 
     For a key on both sides the listed ``update_columns`` (default: every non-key column) take the
     source's values only when the source's ``version`` is strictly greater; an equal or null version
-    never updates. Unmatched rows of both sides are kept and nothing is deleted. Null keys never match:
-    those rows of both sides are appended without entering the join.
+    never updates. Unmatched rows of both sides are kept and nothing is deleted. Null keys never match.
 
-    Plan: one full outer join of the keyed rows on ``key`` with a presence flag per side.
+    Plan: one full outer join on (key, spread) with a presence flag per side, where ``spread`` is 0 for
+    keyed rows and scatters null-key rows (which match nothing anyway) over many partitions.
     """
     if target is None:
         return source
@@ -93,11 +111,12 @@ def upsert(target: DataFrame | None, source: DataFrame, key: str, version: str,
     if missing:
         raise ValueError(f"source lacks columns {missing}")
     updates = [c for c in (update_columns or columns) if c != key]
-    t = target.where(F.col(key).isNotNull()).select(
-        *[F.col(c).alias(f"t_{c}") for c in columns], F.lit(True).alias("_t"))
-    s = source.where(F.col(key).isNotNull()).select(
-        *[F.col(c).alias(f"s_{c}") for c in columns], F.lit(True).alias("_s"))
-    joined = t.join(s, F.col(f"t_{key}") == F.col(f"s_{key}"), "full_outer")
+    t = target.select(*[F.col(c).alias(f"t_{c}") for c in columns], F.lit(True).alias("_t"),
+                      _null_key_spread(key, NULL_KEY_SPREAD).alias("_t_spread"))
+    s = source.select(*[F.col(c).alias(f"s_{c}") for c in columns], F.lit(True).alias("_s"),
+                      _null_key_spread(key, NULL_KEY_SPREAD).alias("_s_spread"))
+    on = (F.col(f"t_{key}") == F.col(f"s_{key}")) & (F.col("_t_spread") == F.col("_s_spread"))
+    joined = t.join(s, on, "full_outer")
     in_t = F.coalesce(F.col("_t"), F.lit(False))
     in_s = F.coalesce(F.col("_s"), F.lit(False))
     newer = F.coalesce(F.col(f"s_{version}") > F.col(f"t_{version}"), F.lit(False))
@@ -105,15 +124,12 @@ def upsert(target: DataFrame | None, source: DataFrame, key: str, version: str,
     out = []
     for c in columns:
         if c == key:
-            out.append(F.coalesce(F.col(f"t_{c}"), F.col(f"s_{c}")).alias(c))
+            out.append(F.when(in_t, F.col(f"t_{c}")).otherwise(F.col(f"s_{c}")).alias(c))
         elif c in updates:
             out.append(F.when(take_source, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c))
         else:
             out.append(F.when(in_t, F.col(f"t_{c}")).otherwise(F.col(f"s_{c}")).alias(c))
-    merged = joined.select(*out)
-    null_rows = (target.where(F.col(key).isNull())
-                 .unionByName(source.select(*columns).where(F.col(key).isNull())))
-    return merged.unionByName(null_rows)
+    return joined.select(*out)
 
 
 def upsert_actions(target: DataFrame | None, source: DataFrame, key: str, version: str) -> DataFrame:
