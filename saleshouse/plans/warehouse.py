@@ -155,9 +155,12 @@ class Warehouse:
         self.database = database
 
     @classmethod
-    def for_source(cls, spark: SparkSession, bronze_dir: str) -> "Warehouse":
-        """The warehouse fed from the bronze tables in ``bronze_dir``, kept in the shared folder."""
-        root = workspace_for(spark, "warehouse", bronze_dir)
+    def for_source(cls, spark: SparkSession, bronze_dir: str, label: str = "warehouse") -> "Warehouse":
+        """The warehouse fed from the bronze tables in ``bronze_dir``, kept in the shared folder.
+
+        ``label`` tells apart several warehouses fed from the same bronze tables.
+        """
+        root = workspace_for(spark, label, bronze_dir)
         return cls(spark, root, bronze_dir, database="saleshouse_" + root.rsplit("-", 1)[-1])
 
     def table(self, name: str) -> StoredTable:
