@@ -93,16 +93,40 @@ def latest_per_key(df: DataFrame, key: str, version: str, tie_columns: Sequence[
 NULL_KEY_SPREAD = 1024
 
 
+def _merged_columns(columns: Sequence[str], key: str, version: str, updates: Sequence[str],
+                    in_t: Column, in_s: Column) -> list[Column]:
+    newer = F.coalesce(F.col(f"s_{version}") > F.col(f"t_{version}"), F.lit(False))
+    take_source = in_s & (~in_t | newer)
+    out = []
+    for c in columns:
+        if c == key:
+            out.append(F.when(in_t, F.col(f"t_{c}")).otherwise(F.col(f"s_{c}")).alias(c))
+        elif c in updates:
+            out.append(F.when(take_source, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c))
+        else:
+            out.append(F.when(in_t, F.col(f"t_{c}")).otherwise(F.col(f"s_{c}")).alias(c))
+    return out
+
+
 def upsert(target: DataFrame | None, source: DataFrame, key: str, version: str,
-           update_columns: Sequence[str] | None = None) -> DataFrame:
+           update_columns: Sequence[str] | None = None,
+           broadcast_bytes: int | None = None) -> DataFrame:
     """Merge ``source`` (at most one row per non-null key) into ``target`` by ``key``, newer wins.
 
     For a key on both sides the listed ``update_columns`` (default: every non-key column) take the
     source's values only when the source's ``version`` is strictly greater; an equal or null version
     never updates. Unmatched rows of both sides are kept and nothing is deleted. Null keys never match.
 
-    Plan: one full outer join on (key, spread) with a presence flag per side, where ``spread`` is 0 for
-    keyed rows and scatters null-key rows (which match nothing anyway) over many partitions.
+    Two plans, chosen by the source's checked size:
+
+    - a batch estimated under ``broadcast_bytes`` is broadcast: every target row streams past it
+      (no shuffle of the target), and the batch rows to insert are those whose key a key-only semi-join
+      of the target did not find;
+    - a larger batch meets the target in one full outer join on (key, spread) with a presence flag per
+      side, ``spread`` being 0 for keyed rows and scattering null-key rows (which match nothing anyway)
+      over many partitions.
+
+    ``broadcast_bytes=None`` uses the shuffled plan without measuring the source.
     """
     if target is None:
         return source
@@ -111,25 +135,27 @@ def upsert(target: DataFrame | None, source: DataFrame, key: str, version: str,
     if missing:
         raise ValueError(f"source lacks columns {missing}")
     updates = [c for c in (update_columns or columns) if c != key]
+    source = source.select(*columns)
+    s = source.select(*[F.col(c).alias(f"s_{c}") for c in columns], F.lit(True).alias("_s"))
+    if broadcast_bytes is not None:
+        from saleshouse.operators.joins import estimated_bytes
+        if estimated_bytes(source) <= broadcast_bytes:
+            t = target.select(*[F.col(c).alias(f"t_{c}") for c in columns])
+            kept = t.join(F.broadcast(s), F.col(f"t_{key}") == F.col(f"s_{key}"), "left")
+            merged = kept.select(*_merged_columns(columns, key, version, updates, F.lit(True),
+                                                  F.coalesce(F.col("_s"), F.lit(False))))
+            found = (target.select(key).where(F.col(key).isNotNull())
+                     .join(F.broadcast(source.select(key).where(F.col(key).isNotNull())), key, "left_semi"))
+            inserts = source.join(F.broadcast(found), key, "left_anti")
+            return merged.unionByName(inserts)
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in columns], F.lit(True).alias("_t"),
                       _null_key_spread(key, NULL_KEY_SPREAD).alias("_t_spread"))
-    s = source.select(*[F.col(c).alias(f"s_{c}") for c in columns], F.lit(True).alias("_s"),
-                      _null_key_spread(key, NULL_KEY_SPREAD).alias("_s_spread"))
+    s = s.withColumn("_s_spread", _null_key_spread(f"s_{key}", NULL_KEY_SPREAD))
     on = (F.col(f"t_{key}") == F.col(f"s_{key}")) & (F.col("_t_spread") == F.col("_s_spread"))
     joined = t.join(s, on, "full_outer")
-    in_t = F.coalesce(F.col("_t"), F.lit(False))
-    in_s = F.coalesce(F.col("_s"), F.lit(False))
-    newer = F.coalesce(F.col(f"s_{version}") > F.col(f"t_{version}"), F.lit(False))
-    take_source = in_s & (~in_t | newer)
-    out = []
-    for c in columns:
-        if c == key:
-            out.append(F.when(in_t, F.col(f"t_{c}")).otherwise(F.col(f"s_{c}")).alias(c))
-        elif c in updates:
-            out.append(F.when(take_source, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c))
-        else:
-            out.append(F.when(in_t, F.col(f"t_{c}")).otherwise(F.col(f"s_{c}")).alias(c))
-    return joined.select(*out)
+    return joined.select(*_merged_columns(columns, key, version, updates,
+                                          F.coalesce(F.col("_t"), F.lit(False)),
+                                          F.coalesce(F.col("_s"), F.lit(False))))
 
 
 def upsert_actions(target: DataFrame | None, source: DataFrame, key: str, version: str) -> DataFrame:

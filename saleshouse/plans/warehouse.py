@@ -18,7 +18,8 @@ from saleshouse.functions.columns import english_weekday, ntz_literal
 from saleshouse.operators.incremental import (high_water_mark, latest_per_key, newer_than, upsert,
                                               valid_sales)
 from saleshouse.sources.feeds import CUSTOMERS, FEEDS, PROCESSED_AT, PRODUCTS, SALES, Feed, read_bronze
-from saleshouse.sources.tables import StoredTable, _hadoop_path, register, workspace_for
+from saleshouse.operators.joins import BROADCAST_BYTES
+from saleshouse.sources.tables import StoredTable, _hadoop_path, register, shared_folder, workspace_for
 
 DIM_CUSTOMER_COLUMNS = ("customer_id", "name", "age", "gender", "marital_status", "city", "state")
 DIM_PRODUCT_COLUMNS = ("product_id", "product_name", "category", "unit_price")
@@ -42,11 +43,16 @@ def silver_batch(feed: Feed, bronze: DataFrame, mark=None) -> DataFrame:
     return latest_per_key(batch, feed.key, PROCESSED_AT, feed.silver_columns, null_keys="keep")
 
 
-def load_silver(feed: Feed, bronze: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Incrementally load ``bronze`` into the silver table ``current`` (None on the first load)."""
+def load_silver(feed: Feed, bronze: DataFrame, current: DataFrame | None = None,
+                broadcast_bytes: int | None = BROADCAST_BYTES) -> DataFrame:
+    """Incrementally load ``bronze`` into the silver table ``current`` (None on the first load).
+
+    A batch under ``broadcast_bytes`` is merged without shuffling the stored table (see
+    :func:`~saleshouse.operators.incremental.upsert`).
+    """
     mark = high_water_mark(current, PROCESSED_AT)
     batch = silver_batch(feed, bronze, mark)
-    return upsert(current, batch, feed.key, PROCESSED_AT)
+    return upsert(current, batch, feed.key, PROCESSED_AT, broadcast_bytes=broadcast_bytes)
 
 
 # ---------------------------------------------------------------------------------------------------
@@ -191,7 +197,12 @@ class Warehouse:
         if current is not None and newer_than(bronze, mark, PROCESSED_AT).isEmpty():
             register(self.spark, table.name, table.current_path())
             return current
-        merged = upsert(current, silver_batch(feed, bronze, mark), feed.key, PROCESSED_AT)
+        batch = silver_batch(feed, bronze, mark)
+        if current is not None:
+            # The batch is read twice (its size check and the merge): write it once to the shared folder.
+            shared_folder(self.spark)
+            batch = batch.checkpoint(eager=True)
+        merged = upsert(current, batch, feed.key, PROCESSED_AT, broadcast_bytes=BROADCAST_BYTES)
         table.write(merged, tag=fingerprint)
         return table.read()
 

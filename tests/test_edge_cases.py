@@ -19,14 +19,16 @@ T1, T2, T3 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
 ROW = "k bigint, v string, processed_at timestamp_ntz"
 
 
-def test_upsert_newer_wins_and_null_keys(spark):
+@pytest.mark.parametrize("broadcast_bytes", [None, 1 << 30], ids=["shuffled", "broadcast"])
+def test_upsert_newer_wins_and_null_keys(spark, broadcast_bytes):
     target = spark.createDataFrame(
         [(1, "a", T2), (2, "a", T2), (3, "a", T2), (4, "a", T2), (6, "a", T2), (7, "a", None), (None, "a", T2)],
         ROW)
     source = spark.createDataFrame(
         [(1, "b", T3), (2, "b", T2), (3, "b", T1), (5, "b", T1), (6, None, T3), (7, "b", T3), (None, "b", T3)],
         ROW)
-    got = sorted(upsert(target, source, "k", "processed_at").collect(), key=lambda r: (r.k is None, r.k or 0, r.v))
+    merged = upsert(target, source, "k", "processed_at", broadcast_bytes=broadcast_bytes)
+    got = sorted(merged.collect(), key=lambda r: (r.k is None, r.k or 0, r.v or ""))
     assert [tuple(r) for r in got] == [
         (1, "b", T3), (2, "a", T2), (3, "a", T2), (4, "a", T2), (5, "b", T1), (6, None, T3), (7, "a", None),
         (None, "a", T2), (None, "b", T3)]

@@ -47,3 +47,14 @@ def test_no_single_partition_window_over_sales(spark, sf01):
                 analysis.box_outliers):
         plan = plan_of(job(spark, sf01))
         assert "SinglePartition" not in plan, job.__name__
+
+
+def test_small_batch_merge_does_not_shuffle_the_target(spark, sf01):
+    from saleshouse.functions.columns import ntz_literal
+    from saleshouse.operators.incremental import upsert
+    from pyspark.sql import functions as F
+    bronze = read_bronze(spark, sf01, SALES)
+    target = warehouse.silver_batch(SALES, bronze.where(F.col("processed_at") <= ntz_literal("2025-12-01 00:00:00")))
+    batch = warehouse.silver_batch(SALES, bronze.where(F.col("processed_at") > ntz_literal("2025-12-01 00:00:00")))
+    plan = plan_of(upsert(target, batch, "order_id", "processed_at", broadcast_bytes=1 << 30))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

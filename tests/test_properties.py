@@ -18,13 +18,14 @@ from tests.compare import assert_same, rows_of
 from tests.conftest import duck
 
 
+@pytest.mark.parametrize("broadcast_bytes", [None, 1 << 30], ids=["shuffled", "broadcast"])
 @pytest.mark.parametrize("feed", [SALES, CUSTOMERS, PRODUCTS], ids=lambda f: f.name)
-def test_batchwise_loads_equal_one_load(spark, data_root, tmp_path, feed):
+def test_batchwise_loads_equal_one_load(spark, data_root, tmp_path, feed, broadcast_bytes):
     bronze = read_bronze(spark, f"{data_root}/odd", feed)
     table = StoredTable(spark, str(tmp_path / feed.name))
     for cutoff in ("2024-06-30", "2024-12-31", "2025-06-30", "2099-01-01"):
         upto = bronze.where(F.col("processed_at") < F.lit(cutoff).cast("timestamp_ntz"))
-        table.write(warehouse.load_silver(feed, upto, table.read()))
+        table.write(warehouse.load_silver(feed, upto, table.read(), broadcast_bytes=broadcast_bytes))
     whole = warehouse.load_silver(feed, bronze)
     assert rows_of(table.read()) == rows_of(whole)
 
