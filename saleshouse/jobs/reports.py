@@ -179,6 +179,18 @@ STATE_PRODUCT_REVENUE_BODY = f"SELECT state, product_id, {_MONEY} AS revenue FRO
 STATE_PRODUCT_REVENUE_SQL = _WITH_STAR + STATE_PRODUCT_REVENUE_BODY
 
 
+def state_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which product categories sell best in which customer states."""
+    return reports.state_category_revenue(_fact(spark, source_dir), _customers(spark, source_dir),
+                                          _products(spark, source_dir))
+
+
+STATE_CATEGORY_REVENUE_SQL = _WITH_STAR + (
+    f"SELECT c.state, p.category, {_MONEY} AS revenue, CAST(sum(quantity) AS BIGINT) AS units "
+    "FROM fact JOIN customers c ON fact.customer_id = c.customer_id "
+    "JOIN products p ON fact.product_id = p.product_id GROUP BY 1, 2")
+
+
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.top_customers_by_revenue(_fact(spark, source_dir))
 

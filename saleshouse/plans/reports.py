@@ -151,6 +151,18 @@ def state_product_revenue(fact: DataFrame, customers: DataFrame) -> DataFrame:
             .agg(F.sum("_revenue").cast("double").alias("revenue")))
 
 
+def state_category_revenue(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue and units per customer state and product category, for sales of known customers and
+    products. The fact is first reduced to one row per (customer, product), so the joins see at most
+    that many rows however many sales a customer has."""
+    per_pair = _revenue_per(fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()),
+                            "customer_id", "product_id")
+    joined = (per_pair.join(customers.select("customer_id", "state"), "customer_id")
+              .join(products.select("product_id", "category"), "product_id"))
+    return (joined.groupBy("state", "category")
+            .agg(F.sum("_revenue").cast("double").alias("revenue"), F.sum("_units").cast("bigint").alias("units")))
+
+
 def top_customers_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
     per_customer = (fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                     .agg(money_sum("amount").alias("revenue"),
