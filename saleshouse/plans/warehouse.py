@@ -185,26 +185,33 @@ class Warehouse:
         Takes only bronze rows newer than the stored table's greatest ``processed_at``; the first load
         (no stored table) takes all. The merged table is written as a new version and registered.
         """
+        self._refresh_silver(feed)
+        return self._read(self.table(SILVER_TABLES[feed.name]))
+
+    def _refresh_silver(self, feed: Feed) -> str:
+        """Location of the silver table of ``feed`` after bringing it up to date."""
         table = self.table(SILVER_TABLES[feed.name])
         bronze_path = f"{self.bronze_dir}/{feed.bronze_table}.parquet"
         fingerprint = input_fingerprint(self.spark, bronze_path)
         if table.current_tag() == fingerprint:
-            register(self.spark, table.name, table.current_path())
-            return table.read()
+            return table.current_path()
         current = table.read()
         bronze = self.bronze(feed)
         mark = high_water_mark(current, PROCESSED_AT)
         if current is not None and newer_than(bronze, mark, PROCESSED_AT).isEmpty():
-            register(self.spark, table.name, table.current_path())
-            return current
+            return table.current_path()
         batch = silver_batch(feed, bronze, mark)
         if current is not None:
             # The batch is read twice (its size check and the merge): write it once to the shared folder.
             shared_folder(self.spark)
             batch = batch.checkpoint(eager=True)
         merged = upsert(current, batch, feed.key, PROCESSED_AT, broadcast_bytes=BROADCAST_BYTES)
-        table.write(merged, tag=fingerprint)
-        return table.read()
+        return table.write(merged, tag=fingerprint)
+
+    def _read(self, table: StoredTable) -> DataFrame:
+        """The current version through its catalog name (Spark caches the resolved file listing)."""
+        register(self.spark, table.name, table.current_path())
+        return self.spark.table(table.name)
 
     def refresh_silver(self) -> dict[str, DataFrame]:
         return {name: self.load_silver(feed) for name, feed in FEEDS.items()}
@@ -216,13 +223,12 @@ class Warehouse:
         path = table.path_for_tag(tag)
         if path is None:
             path = table.write(build(), evolve=evolve, tag=tag)
-        else:
-            register(self.spark, table.name, path)
+        if path == table.current_path():
+            return self._read(table)
         return self.spark.read.parquet(path)
 
     def _silver_path(self, feed: Feed) -> str:
-        self.load_silver(feed)
-        return self.table(SILVER_TABLES[feed.name]).current_path()
+        return self._refresh_silver(feed)
 
     def dim_customer(self, at) -> DataFrame:
         source = self._silver_path(CUSTOMERS)

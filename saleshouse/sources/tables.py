@@ -61,6 +61,10 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
+# Committed versions per table folder, with the folder's modification time when they were listed.
+_LISTINGS: dict[str, tuple[int, list[tuple[int, str, str]]]] = {}
+
+
 class StoredTable:
     """A table stored as numbered Parquet versions under ``root``, optionally named in the catalog."""
 
@@ -71,12 +75,33 @@ class StoredTable:
 
     # -- versions -------------------------------------------------------------------------------
     def _committed(self) -> list[tuple[int, str, str]]:
-        out = []
-        for folder in list_folders(self.spark, self.root):
-            m = _VERSION.match(folder)
-            if m and path_exists(self.spark, f"{self.root}/{folder}/_SUCCESS"):
-                out.append((int(m.group(1)), m.group(2) or "", folder))
-        return sorted(out)
+        """(number, tag, folder) of every committed version, oldest first.
+
+        The listing is remembered per table folder together with the folder's modification time, which
+        changes when a version folder is added; a listing whose newest folder is not committed yet (a
+        write in progress) is not remembered.
+        """
+        fs, hpath = _hadoop_path(self.spark, self.root)
+        if not fs.exists(hpath):
+            return []
+        stamp = fs.getFileStatus(hpath).getModificationTime()
+        remembered = _LISTINGS.get(self.root)
+        if remembered is not None and remembered[0] == stamp:
+            return remembered[1]
+        found, pending = [], False
+        for status in fs.listStatus(hpath):
+            folder = status.getPath().getName()
+            m = _VERSION.match(folder) if status.isDirectory() else None
+            if not m:
+                continue
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append((int(m.group(1)), m.group(2) or "", folder))
+            else:
+                pending = True
+        found.sort()
+        if not pending:
+            _LISTINGS[self.root] = (stamp, found)
+        return found
 
     def current_path(self) -> str | None:
         """Location of the newest committed version, or None before the first write."""
@@ -119,6 +144,7 @@ class StoredTable:
         folder = f"v{number:06d}" + (f"-{tag}" if tag else "")
         path = f"{self.root}/{folder}"
         df.write.mode("errorifexists").parquet(path)
+        _LISTINGS.pop(self.root, None)
         if self.name:
             register(self.spark, self.name, path)
         return path
