@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saleshouse.jobs import settings
 from saleshouse.jobs.reports import STATE_PRODUCT_REVENUE_BODY, _WITH_STAR, _customers, _fact
-from saleshouse.jobs.warehouse import FACT_SALES_HISTORY_SQL
+from saleshouse.jobs.warehouse import FACT_SALES_HISTORY_SQL, warehouse
 from saleshouse.plans import analysis, models
 
 
@@ -123,8 +123,18 @@ INDEX_CATEGORIES_SQL = (
     "ORDER BY frequency DESC, label) - 1 AS INT) AS index FROM c")
 
 
-def _ticket_model(spark: SparkSession, source_dir: str) -> models.TicketModel:
-    return models.TicketModel.fit(ticket_training_set(spark, source_dir))
+# Fitted ticket models of this process, by the stored fact and customer versions they were fitted on.
+_TICKET_MODELS: dict[tuple[str, str], models.TicketModel] = {}
+
+
+def _ticket_model(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> models.TicketModel:
+    """The ticket model of the current star; fitted once per stored fact and customer version."""
+    wh = warehouse(spark, source_dir)
+    fact, customers = wh.fact_sales_history(at), wh.dim_customer(at)
+    key = (wh.table("fact_sales_history").current_path(), wh.table("dim_customer").current_path())
+    if key not in _TICKET_MODELS:
+        _TICKET_MODELS[key] = models.TicketModel.fit(models.ticket_training_set(fact, customers))
+    return _TICKET_MODELS[key]
 
 
 def index_categories(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -170,10 +180,11 @@ CUSTOMER_FEATURE_VECTORS_SQL = (
     f"FROM ({CUSTOMER_FEATURES_SQL})")
 
 
-def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.segment_customers(customer_features(spark, source_dir))
+def customer_segments(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> DataFrame:
+    """Four k-means customer segments, stored in the warehouse and reused until the star changes."""
+    return warehouse(spark, source_dir).customer_segments(
+        at, lambda fact, customers: models.segment_customers(models.customer_features(fact, customers)))
 
 
 def segment_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    features = customer_features(spark, source_dir)
-    return models.segment_profiles(models.segment_customers(features), features)
+    return models.segment_profiles(customer_segments(spark, source_dir), customer_features(spark, source_dir))

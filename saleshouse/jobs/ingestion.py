@@ -102,7 +102,8 @@ def export_sale_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write bronze sales back out as CSV deliveries, one folder per delivery file; read them back."""
     target = run_folder(spark, "export-sales") + "/sales"
     bronze = read_bronze(spark, source_dir, SALES)
-    delivery_files.export_deliveries(bronze.select(*SALES.bronze_columns, "source_file"), target)
+    delivery_files.export_deliveries(bronze.select(*SALES.bronze_columns, "source_file"), target,
+                                     order_within=("order_id",))
     return delivery_files.read_exported_sales(spark, target)
 
 

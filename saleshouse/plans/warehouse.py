@@ -127,6 +127,7 @@ CATALOG_NAMES = {
     "dim_time": "tb_gd_dim_time",
     "fact_sales": "tb_gd_fact_sales",
     "fact_sales_history": "tb_gd_fact_sales_history",
+    "customer_segments": "tb_gd_customer_segments",
 }
 
 
@@ -257,6 +258,15 @@ class Warehouse:
                           lambda: fact_sales(self.spark.read.parquet(source), at, full_history=True),
                           [source], at)
 
+    def customer_segments(self, at, segment) -> DataFrame:
+        """The stored customer segmentation, recomputed only when the fact or the customers change.
+
+        ``segment`` maps (fact, customers) to (customer_id, segment).
+        """
+        fact, customers = self.fact_sales_history(at), self.dim_customer(at)
+        inputs = [self.table("fact_sales_history").current_path(), self.table("dim_customer").current_path()]
+        return self._gold("customer_segments", lambda: segment(fact, customers), inputs, at)
+
     def refresh(self, at, as_of) -> dict[str, DataFrame]:
         """Run every load in order: silver before gold, dimensions before the fact."""
         silver = self.refresh_silver()
