@@ -123,15 +123,15 @@ INDEX_CATEGORIES_SQL = (
     "ORDER BY frequency DESC, label) - 1 AS INT) AS index FROM c")
 
 
-# Fitted ticket models of this process, by the stored fact and customer versions they were fitted on.
+# Fitted ticket models of this process, by the silver loads of sales and customers they were fitted on.
 _TICKET_MODELS: dict[tuple[str, str], models.TicketModel] = {}
 
 
 def _ticket_model(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> models.TicketModel:
-    """The ticket model of the current star; fitted once per stored fact and customer version."""
+    """The ticket model of the current star; fitted once per silver load of sales and customers."""
     wh = warehouse(spark, source_dir)
-    fact, customers = wh.fact_sales_history(at), wh.dim_customer(at)
-    key = (wh.table("fact_sales_history").current_path(), wh.table("dim_customer").current_path())
+    fact, customers = wh.fact_view(at), wh.dim_customer(at)
+    key = wh.star_version()
     if key not in _TICKET_MODELS:
         _TICKET_MODELS[key] = models.TicketModel.fit(models.ticket_training_set(fact, customers))
     return _TICKET_MODELS[key]

@@ -16,7 +16,8 @@ from saleshouse.sources.feeds import SALES, read_bronze
 
 
 def _fact(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> DataFrame:
-    return warehouse(spark, source_dir).fact_sales_history(at)
+    """The full-history fact of the refreshed warehouse (a projection of current silver sales)."""
+    return warehouse(spark, source_dir).fact_view(at)
 
 
 def _customers(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> DataFrame:
@@ -240,13 +241,13 @@ AGE_VS_TICKET_SQL = _WITH_STAR + (
 # -- star views ---------------------------------------------------------------------------------------
 def star_sales_view(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> DataFrame:
     wh = warehouse(spark, source_dir)
-    return star.star_sales_view(wh.fact_sales_history(at), wh.dim_customer(at), wh.dim_product(at),
+    return star.star_sales_view(wh.fact_view(at), wh.dim_customer(at), wh.dim_product(at),
                                 wh.dim_time())
 
 
 def orphan_sales(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> DataFrame:
     wh = warehouse(spark, source_dir)
-    return star.orphan_sales(wh.fact_sales_history(at), wh.dim_customer(at), wh.dim_product(at))
+    return star.orphan_sales(wh.fact_view(at), wh.dim_customer(at), wh.dim_product(at))
 
 
 ORPHAN_SALES_SQL = _WITH_STAR + (

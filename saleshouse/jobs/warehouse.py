@@ -139,8 +139,12 @@ def register_warehouse_tables(spark: SparkSession, source_dir: str, at: str = se
     counts = None
     for name in ("silver_customers", "silver_products", "silver_sales", "dim_customer", "dim_product",
                  "dim_time", "fact_sales"):
-        table = wh.table(name)
-        register(spark, table.name, table.current_path())
+        if name.startswith("silver_"):
+            table = wh.silver_table(FEEDS[name.split("_", 1)[1]])
+            table.register()
+        else:
+            table = wh.table(name)
+            register(spark, table.name, table.current_path())
         c = (spark.table(table.name).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(CATALOG_NAMES[name]).alias("table_name"), "rows"))
         counts = c if counts is None else counts.unionByName(c)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -19,7 +20,8 @@ from saleshouse.operators.incremental import (high_water_mark, latest_per_key, n
                                               valid_sales)
 from saleshouse.sources.feeds import CUSTOMERS, FEEDS, PROCESSED_AT, PRODUCTS, SALES, Feed, read_bronze
 from saleshouse.operators.joins import BROADCAST_BYTES
-from saleshouse.sources.tables import StoredTable, _hadoop_path, register, shared_folder, workspace_for
+from saleshouse.sources.tables import (KeyRangeTable, StoredTable, _hadoop_path, register, shared_folder,
+                                      workspace_for)
 
 DIM_CUSTOMER_COLUMNS = ("customer_id", "name", "age", "gender", "marital_status", "city", "state")
 DIM_PRODUCT_COLUMNS = ("product_id", "product_name", "category", "unit_price")
@@ -92,7 +94,8 @@ def month_start(as_of) -> dt.date:
     return day.replace(day=1)
 
 
-def fact_sales(silver_sales: DataFrame, at, as_of=None, full_history: bool = False) -> DataFrame:
+def fact_sales(silver_sales: DataFrame, at, as_of=None, full_history: bool = False,
+               null_key_rows: DataFrame | None = None) -> DataFrame:
     """The sales fact: silver sales with their sale date and the load stamp ``at``.
 
     Without ``full_history`` only sales dated on or after the first day of ``as_of``'s month are kept
@@ -101,17 +104,24 @@ def fact_sales(silver_sales: DataFrame, at, as_of=None, full_history: bool = Fal
 
     Rows equal in every column appear once. Silver holds one row per non-null order id, so only the
     null-id rows can repeat: only they go through a distinct, and the keyed rows are not shuffled.
+    When the caller has the null-id rows apart (``null_key_rows``, e.g. a partition of their own),
+    ``silver_sales`` holds the keyed rows only and neither side needs a filter on the order id.
     """
-    rows = silver_sales
-    if not full_history:
-        start = month_start(as_of or dt.date.today())
-        rows = rows.where(F.col("sold_at") >= ntz_literal(dt.datetime.combine(start, dt.time())))
-    shaped = rows.select("order_id", "customer_id", "product_id", "sold_at",
-                         F.to_date("sold_at").alias("sale_date"), "quantity", "unit_price", "amount",
-                         PROCESSED_AT, ntz_literal(at).alias("loaded_at"))
-    keyed = shaped.where(F.col("order_id").isNotNull())
-    unkeyed = shaped.where(F.col("order_id").isNull()).distinct()
-    return keyed.unionByName(unkeyed)
+
+    def shape(rows: DataFrame) -> DataFrame:
+        if not full_history:
+            start = month_start(as_of or dt.date.today())
+            rows = rows.where(F.col("sold_at") >= ntz_literal(dt.datetime.combine(start, dt.time())))
+        return rows.select("order_id", "customer_id", "product_id", "sold_at",
+                           F.to_date("sold_at").alias("sale_date"), "quantity", "unit_price", "amount",
+                           PROCESSED_AT, ntz_literal(at).alias("loaded_at"))
+
+    if null_key_rows is None:
+        keyed = shape(silver_sales).where(F.col("order_id").isNotNull())
+        unkeyed = shape(silver_sales).where(F.col("order_id").isNull())
+    else:
+        keyed, unkeyed = shape(silver_sales), shape(null_key_rows)
+    return keyed.unionByName(unkeyed.distinct())
 
 
 # ---------------------------------------------------------------------------------------------------
@@ -146,33 +156,50 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return _digest(*sorted(seen))
 
 
+# Business keys per silver partition.
+SILVER_KEY_RANGE = 1_000_000
+
+
 class Warehouse:
     """The stored silver and gold tables of one warehouse, under ``root``, named in ``database``.
 
-    Silver versions are tagged with a fingerprint of the bronze input they have taken in, and gold
-    versions with the silver versions and parameters they were built from. A refresh whose inputs are
-    unchanged therefore costs no Spark job, and rerunning a stage that is already current reuses its
-    stored version.
+    Silver tables are partitioned by ranges of their business key, and a load rewrites only the ranges
+    its batch touches (see :class:`~saleshouse.sources.tables.KeyRangeTable`); each completed load
+    records a tag of the bronze files it has taken in, so a refresh with unchanged bronze runs no Spark
+    job. Gold tables are versions tagged with the silver loads and parameters they were built from, and
+    are rebuilt only when those change.
+
+    Reports read the fact as a projection of silver (:meth:`fact_view`), so they never wait for, or
+    depend on, a full copy of the sales.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bronze_dir: str, database: str = "saleshouse"):
+    def __init__(self, spark: SparkSession, root: str, bronze_dir: str, database: str = "saleshouse",
+                 key_range_width: int = SILVER_KEY_RANGE):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze_dir = bronze_dir.rstrip("/")
         self.database = database
+        self.key_range_width = key_range_width
 
     @classmethod
-    def for_source(cls, spark: SparkSession, bronze_dir: str, label: str = "warehouse") -> "Warehouse":
+    def for_source(cls, spark: SparkSession, bronze_dir: str, label: str = "warehouse",
+                   key_range_width: int = SILVER_KEY_RANGE) -> "Warehouse":
         """The warehouse fed from the bronze tables in ``bronze_dir``, kept in the shared folder.
 
         ``label`` tells apart several warehouses fed from the same bronze tables.
         """
         root = workspace_for(spark, label, bronze_dir)
-        return cls(spark, root, bronze_dir, database="saleshouse_" + root.rsplit("-", 1)[-1])
+        return cls(spark, root, bronze_dir, database="saleshouse_" + root.rsplit("-", 1)[-1],
+                   key_range_width=key_range_width)
 
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.root}/{name}", f"{self.database}.{CATALOG_NAMES[name]}")
 
+    def silver_table(self, feed: Feed) -> KeyRangeTable:
+        name = SILVER_TABLES[feed.name]
+        return KeyRangeTable(self.spark, f"{self.root}/{name}", f"{self.database}.{CATALOG_NAMES[name]}",
+                             feed.key, self.key_range_width)
+
     def catalog_name(self, name: str) -> str:
         return f"{self.database}.{CATALOG_NAMES[name]}"
 
@@ -183,41 +210,60 @@ class Warehouse:
     def load_silver(self, feed: Feed) -> DataFrame:
         """Bring the silver table of ``feed`` up to date with bronze and return it.
 
-        Takes only bronze rows newer than the stored table's greatest ``processed_at``; the first load
-        (no stored table) takes all. The merged table is written as a new version and registered.
+        Takes only bronze rows newer than the table's committed high-water mark (the greatest
+        ``processed_at`` it holds); the first load (no stored table) takes all. The batch is merged into
+        the key ranges it touches, newer wins, and the table is registered by name.
         """
         self._refresh_silver(feed)
-        return self._read(self.table(SILVER_TABLES[feed.name]))
+        return self._silver(feed)
+
+    def _silver(self, feed: Feed) -> DataFrame:
+        return self.silver_table(feed).read(feed.silver_columns)
 
     def _refresh_silver(self, feed: Feed) -> str:
-        """Location of the silver table of ``feed`` after bringing it up to date."""
-        table = self.table(SILVER_TABLES[feed.name])
-        bronze_path = f"{self.bronze_dir}/{feed.bronze_table}.parquet"
-        fingerprint = input_fingerprint(self.spark, bronze_path)
-        if table.current_tag() == fingerprint:
-            return table.current_path()
-        current = table.read()
-        bronze = self.bronze(feed)
-        mark = high_water_mark(current, PROCESSED_AT)
-        if current is not None and newer_than(bronze, mark, PROCESSED_AT).isEmpty():
-            return table.current_path()
-        batch = silver_batch(feed, bronze, mark)
-        if current is not None:
-            # The batch is read twice (its size check and the merge): write it once to the shared folder.
-            shared_folder(self.spark)
-            batch = batch.checkpoint(eager=True)
-        merged = upsert(current, batch, feed.key, PROCESSED_AT, broadcast_bytes=BROADCAST_BYTES)
-        return table.write(merged, tag=fingerprint)
+        """Bring silver up to date; returns an identifier of its newest completed load."""
+        table = self.silver_table(feed)
+        fingerprint = input_fingerprint(self.spark, f"{self.bronze_dir}/{feed.bronze_table}.parquet")
+        last = table.last_commit()
+        if last is not None and last[2] == fingerprint:
+            return f"{last[0]}.{last[2]}"
+        mark = None if last is None else last[1]
+        fresh = newer_than(self.bronze(feed), mark, PROCESSED_AT)
+        taken = valid_sales(fresh) if feed is SALES else fresh
+        newest = taken.agg(F.max(PROCESSED_AT).alias("m")).first()["m"]
+        if last is not None and newest is None:
+            table.replace_nothing(mark, fingerprint)
+            table.register()
+        else:
+            new_mark = newest if mark is None else max(newest, _as_datetime(mark))
+            batch = silver_batch(feed, fresh)
+            if last is None:
+                table.replace(batch, None, new_mark, fingerprint, staging=None)
+            else:
+                # The batch is read several times (ranges, size check, merge): write it once.
+                shared_folder(self.spark)
+                batch = batch.checkpoint(eager=True)
+                touched = [r[0] for r in batch.select(table.range_of(F.col(feed.key))).distinct().collect()]
+                current = table.read_ranges(feed.silver_columns, touched)
+                # Null-key rows never match, so a redone load would add them twice. Stored null-key rows
+                # newer than the committed mark can only come from an interrupted attempt of this load.
+                current = current.where(F.col(feed.key).isNotNull()
+                                        | (F.col(PROCESSED_AT) <= ntz_literal(mark)))
+                merged = upsert(current, batch, feed.key, PROCESSED_AT, broadcast_bytes=BROADCAST_BYTES)
+                staging = f"{shared_folder(self.spark)}/saleshouse/staging/{uuid.uuid4().hex}"
+                table.replace(merged, touched, new_mark, fingerprint, staging=staging)
+        last = table.last_commit()
+        return f"{last[0]}.{last[2]}"
 
+    def refresh_silver(self) -> dict[str, DataFrame]:
+        return {name: self.load_silver(feed) for name, feed in FEEDS.items()}
+
+    # -- gold -------------------------------------------------------------------------------------
     def _read(self, table: StoredTable) -> DataFrame:
         """The current version through its catalog name (Spark caches the resolved file listing)."""
         register(self.spark, table.name, table.current_path())
         return self.spark.table(table.name)
 
-    def refresh_silver(self) -> dict[str, DataFrame]:
-        return {name: self.load_silver(feed) for name, feed in FEEDS.items()}
-
-    # -- gold -------------------------------------------------------------------------------------
     def _gold(self, name: str, build, inputs: list[str], params, evolve: bool = False) -> DataFrame:
         table = self.table(name)
         tag = _digest(*inputs, params)
@@ -228,44 +274,51 @@ class Warehouse:
             return self._read(table)
         return self.spark.read.parquet(path)
 
-    def _silver_path(self, feed: Feed) -> str:
-        return self._refresh_silver(feed)
-
     def dim_customer(self, at) -> DataFrame:
-        source = self._silver_path(CUSTOMERS)
-        return self._gold("dim_customer", lambda: dim_customer(self.spark.read.parquet(source), at),
-                          [source], at)
+        source = self._refresh_silver(CUSTOMERS)
+        return self._gold("dim_customer", lambda: dim_customer(self._silver(CUSTOMERS), at), [source], at)
 
     def dim_product(self, at) -> DataFrame:
         """Stored with schema evolution: columns the stored table has and new rows lack stay, as nulls."""
-        source = self._silver_path(PRODUCTS)
-        return self._gold("dim_product", lambda: dim_product(self.spark.read.parquet(source), at),
-                          [source], at, evolve=True)
+        source = self._refresh_silver(PRODUCTS)
+        return self._gold("dim_product", lambda: dim_product(self._silver(PRODUCTS), at), [source], at,
+                          evolve=True)
 
     def dim_time(self) -> DataFrame:
-        source = self._silver_path(SALES)
-        return self._gold("dim_time", lambda: dim_time(self.spark.read.parquet(source)), [source], "")
+        source = self._refresh_silver(SALES)
+        return self._gold("dim_time", lambda: dim_time(self._silver(SALES)), [source], "")
+
+    def _sales_fact(self, at, as_of=None, full_history: bool = False) -> DataFrame:
+        keyed, unkeyed = self.silver_table(SALES).read_split(SALES.silver_columns)
+        return fact_sales(keyed, at, as_of=as_of, full_history=full_history, null_key_rows=unkeyed)
 
     def fact_sales(self, at, as_of) -> DataFrame:
-        source = self._silver_path(SALES)
-        return self._gold("fact_sales",
-                          lambda: fact_sales(self.spark.read.parquet(source), at, as_of=as_of),
-                          [source], (at, month_start(as_of)))
+        source = self._refresh_silver(SALES)
+        return self._gold("fact_sales", lambda: self._sales_fact(at, as_of=as_of), [source],
+                          (at, month_start(as_of)))
 
     def fact_sales_history(self, at) -> DataFrame:
-        source = self._silver_path(SALES)
-        return self._gold("fact_sales_history",
-                          lambda: fact_sales(self.spark.read.parquet(source), at, full_history=True),
-                          [source], at)
+        """The stored full-history fact."""
+        source = self._refresh_silver(SALES)
+        return self._gold("fact_sales_history", lambda: self._sales_fact(at, full_history=True), [source], at)
+
+    def fact_view(self, at) -> DataFrame:
+        """The full-history fact as a projection of current silver sales (nothing is copied)."""
+        self._refresh_silver(SALES)
+        return self._sales_fact(at, full_history=True)
+
+    def star_version(self) -> tuple[str, str]:
+        """Identifiers of the silver loads the star currently reflects (sales, customers)."""
+        return self._refresh_silver(SALES), self._refresh_silver(CUSTOMERS)
 
     def customer_segments(self, at, segment) -> DataFrame:
-        """The stored customer segmentation, recomputed only when the fact or the customers change.
+        """The stored customer segmentation, recomputed only when sales or customers change.
 
         ``segment`` maps (fact, customers) to (customer_id, segment).
         """
-        fact, customers = self.fact_sales_history(at), self.dim_customer(at)
-        inputs = [self.table("fact_sales_history").current_path(), self.table("dim_customer").current_path()]
-        return self._gold("customer_segments", lambda: segment(fact, customers), inputs, at)
+        customers = self.dim_customer(at)
+        return self._gold("customer_segments", lambda: segment(self.fact_view(at), customers),
+                          list(self.star_version()), at)
 
     def refresh(self, at, as_of) -> dict[str, DataFrame]:
         """Run every load in order: silver before gold, dimensions before the fact."""
@@ -279,3 +332,7 @@ class Warehouse:
             "dim_time": self.dim_time(),
             "fact_sales": self.fact_sales(at, as_of),
         }
+
+
+def _as_datetime(text: str) -> dt.datetime:
+    return dt.datetime.fromisoformat(text)

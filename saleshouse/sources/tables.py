@@ -11,6 +11,7 @@ Only one writer per table is supported (one load job per feed).
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import re
 import tempfile
@@ -190,3 +191,118 @@ def catalog_location(spark: SparkSession, name: str) -> str | None:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {quoted}").collect()
     found = [r["data_type"] for r in rows if r["col_name"] == "Location"]
     return found[0] if found else None
+
+
+class KeyRangeTable:
+    """A table partitioned by ranges of a numeric business key; a load replaces only the ranges it
+    touches.
+
+    Data lives in ``<root>/data/key_range=<n>/`` with ``n = floor(key / width)``; rows with a null key are
+    in the null partition. A load stages its merged rows in the shared folder first and then replaces the
+    touched partitions with a dynamic partition overwrite, so a batch that touches a few key ranges
+    rewrites only those, however large the table grows. Keys that grow over time (order and customer ids)
+    put new rows in the newest ranges; a correction rewrites the range of the corrected key.
+
+    Each completed load leaves a commit marker ``<root>/_commits/c<seq>.<mark>.<tag>`` holding the
+    table's high-water mark (the greatest ingestion time it has taken in) and a tag of its input. The
+    next load starts after the committed mark, not after whatever the data holds: a load interrupted
+    between partition replacements is simply done again, and redoing it changes nothing that was
+    already replaced (an equal ingestion time never updates a row).
+    """
+
+    RANGE = "key_range"
+
+    def __init__(self, spark: SparkSession, root: str, name: str | None, key: str, width: int):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.name = name
+        self.key = key
+        self.width = width
+        self.data = f"{self.root}/data"
+        self.commits = f"{self.root}/_commits"
+
+    def range_of(self, key_column) -> "F.Column":
+        return F.floor(key_column / F.lit(self.width)).cast("bigint")
+
+    # -- commits --------------------------------------------------------------------------------
+    def _commit_names(self) -> list[str]:
+        fs, hpath = _hadoop_path(self.spark, self.commits)
+        if not fs.exists(hpath):
+            return []
+        return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("c"))
+
+    def last_commit(self) -> tuple[int, str | None, str] | None:
+        """(sequence, mark as 'yyyy-MM-dd HH:mm:ss.ffffff' or None, tag) of the newest completed load."""
+        names = self._commit_names()
+        if not names:
+            return None
+        seq, mark, tag = names[-1][1:].split(".", 2)
+        if mark == "none":
+            return int(seq), None, tag
+        text = f"{mark[0:4]}-{mark[4:6]}-{mark[6:8]} {mark[8:10]}:{mark[10:12]}:{mark[12:14]}.{mark[14:20]}"
+        return int(seq), text, tag
+
+    def _commit(self, mark, tag: str) -> None:
+        last = self.last_commit()
+        seq = 1 if last is None else last[0] + 1
+        code = "none" if mark is None else mark.strftime("%Y%m%d%H%M%S%f")
+        fs, hpath = _hadoop_path(self.spark, f"{self.commits}/c{seq:06d}.{code}.{tag}")
+        fs.mkdirs(hpath.getParent())
+        fs.createNewFile(hpath)
+
+    def exists(self) -> bool:
+        return self.last_commit() is not None
+
+    # -- reads ----------------------------------------------------------------------------------
+    def read(self, columns) -> DataFrame | None:
+        """The committed table with ``columns`` (the range column is hidden); None before any load."""
+        if not self.exists():
+            return None
+        return self.spark.read.parquet(self.data).select(*columns)
+
+    def read_split(self, columns) -> tuple[DataFrame, DataFrame]:
+        """(rows with a key, rows without), each read from its own partitions only."""
+        df = self.spark.read.parquet(self.data)
+        return (df.where(F.col(self.RANGE).isNotNull()).select(*columns),
+                df.where(F.col(self.RANGE).isNull()).select(*columns))
+
+    def read_ranges(self, columns, ranges: list) -> DataFrame:
+        """Only the partitions of the given key ranges (None: the null-key partition)."""
+        df = self.spark.read.parquet(self.data)
+        keep = F.col(self.RANGE).isin([r for r in ranges if r is not None])
+        if None in ranges:
+            keep = keep | F.col(self.RANGE).isNull()
+        return df.where(keep).select(*columns)
+
+    # -- writes ---------------------------------------------------------------------------------
+    def replace_nothing(self, mark: str | None, tag: str) -> None:
+        """Record that the input tagged ``tag`` brought nothing newer than ``mark``."""
+        self._commit(None if mark is None else dt.datetime.fromisoformat(mark), tag)
+
+    def replace(self, rows: DataFrame, ranges: list | None, mark, tag: str, staging: str | None) -> None:
+        """Write ``rows`` as the full contents of the key ranges ``ranges`` (None: the whole table)."""
+        shaped = rows.withColumn(self.RANGE, self.range_of(F.col(self.key)))
+        if ranges is None:
+            shaped.write.mode("overwrite").partitionBy(self.RANGE).parquet(self.data)
+        else:
+            shaped.write.mode("errorifexists").parquet(staging)
+            (self.spark.read.parquet(staging).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(self.RANGE).parquet(self.data))
+        self._commit(mark, tag)
+        self.register()
+
+    def register(self) -> None:
+        """Bind the catalog name to the data folder and make the catalog see every partition."""
+        if not self.name:
+            return
+        quoted = ".".join(f"`{p}`" for p in self.name.split("."))
+        if not self.spark.catalog.tableExists(self.name):
+            database = self.name.split(".", 1)[0] if "." in self.name else None
+            if database:
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+            location = self.data.replace("'", "\\'")
+            # Partitioning is inferred from the folders; the catalog only lists partitions it has been
+            # told about, hence the recovery after every load.
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING parquet LOCATION '{location}'")
+        self.spark.catalog.recoverPartitions(self.name)
+        self.spark.sql(f"REFRESH TABLE {quoted}")

@@ -33,6 +33,8 @@ def test_reports_read_only_the_columns_they_need(spark, sf01):
     plan = plan_of(reports.revenue_by_age_band(spark, sf01))
     assert "ReadSchema: struct<customer_id:bigint,amount:double>" in plan
     assert "partial_sum" in plan
+    # The null-id rows of the fact come from their own partition of silver, not a scan of all of it.
+    assert "PartitionFilters: [isnull(key_range" in plan and "PartitionFilters: [isnotnull(key_range" in plan
 
 
 def test_no_python_evaluation_in_report_plans(spark, sf01):
