@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from saleshouse.operators.incremental import sale_rejection_reason, valid_sales
+from saleshouse.operators.incremental import sale_rejection_reason
 from saleshouse.operators.ranking import continue_keys
-from saleshouse.sources.feeds import CUSTOMERS, PRODUCTS, SALES, Feed
+from saleshouse.sources.feeds import CUSTOMERS, SALES, Feed
 
 
 def bronze_file_counts(feeds: dict[Feed, DataFrame]) -> DataFrame:
@@ -40,10 +40,6 @@ def rejected_sales(sales: DataFrame) -> DataFrame:
     return sales.where(reason.isNotNull()).withColumn("reason", reason)
 
 
-def accepted_sales(sales: DataFrame) -> DataFrame:
-    return valid_sales(sales)
-
-
 def bronze_duplicate_rows(bronze: DataFrame) -> DataFrame:
     """Groups of rows equal in every column (nulls equal to nulls) with more than one member."""
     return (bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("copies"))
@@ -135,6 +131,3 @@ def assign_customer_ids(lines: DataFrame, existing_customers: DataFrame, chunk_l
     numbered = continue_keys(records, int(start), ["landed_at", "file_name", "_chunk"], ["line_no"],
                              "new_customer_id")
     return numbered.select("file_name", "line_no", "new_customer_id")
-
-
-FEED_TABLES = (CUSTOMERS, PRODUCTS, SALES)

@@ -25,8 +25,6 @@ from saleshouse.sources.tables import (KeyRangeTable, StoredTable, _hadoop_path,
 
 DIM_CUSTOMER_COLUMNS = ("customer_id", "name", "age", "gender", "marital_status", "city", "state")
 DIM_PRODUCT_COLUMNS = ("product_id", "product_name", "category", "unit_price")
-FACT_COLUMNS = ("order_id", "customer_id", "product_id", "sold_at", "sale_date", "quantity", "unit_price",
-                "amount", "processed_at", "loaded_at")
 
 
 # ---------------------------------------------------------------------------------------------------

@@ -68,11 +68,6 @@ class Feed:
     silver_columns: tuple[str, ...]
     comment: str                  # description carried by the named bronze table
 
-    @property
-    def silver_attributes(self) -> tuple[str, ...]:
-        """Silver columns other than the key and the ingestion stamp."""
-        return tuple(c for c in self.silver_columns if c not in (self.key, PROCESSED_AT))
-
     def bronze_schema(self) -> T.StructType:
         fields = {f.name: f for f in self.file_schema.fields}
         out = [fields[c] for c in self.bronze_columns]

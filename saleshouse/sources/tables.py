@@ -49,19 +49,6 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_path(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path``; empty when it does not exist."""
-    fs, hpath = _hadoop_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-
-
 # Committed versions per table folder, with the folder's modification time when they were listed.
 _LISTINGS: dict[str, tuple[int, list[tuple[int, str, str]]]] = {}
 

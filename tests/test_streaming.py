@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
+
 
 from saleshouse.jobs import ingestion
 from saleshouse.plans import audits
