@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -319,17 +320,30 @@ class Warehouse:
                           list(self.star_version()), at)
 
     def refresh(self, at, as_of) -> dict[str, DataFrame]:
-        """Run every load in order: silver before gold, dimensions before the fact."""
-        silver = self.refresh_silver()
-        return {
-            "silver_customers": silver["customers"],
-            "silver_products": silver["products"],
-            "silver_sales": silver["sales"],
-            "dim_customer": self.dim_customer(at),
-            "dim_product": self.dim_product(at),
-            "dim_time": self.dim_time(),
-            "fact_sales": self.fact_sales(at, as_of),
+        """Run every load: each feed's silver before the gold tables built from it.
+
+        The three feeds are independent (customers feed the customer dimension, products the product
+        dimension, sales the time dimension and the fact), so their pipelines are submitted at once and
+        Spark runs their jobs side by side; within a pipeline the order is silver, then gold.
+        """
+        pipelines = {
+            "customers": lambda: {"silver_customers": self.load_silver(CUSTOMERS),
+                                  "dim_customer": self.dim_customer(at)},
+            "products": lambda: {"silver_products": self.load_silver(PRODUCTS),
+                                 "dim_product": self.dim_product(at)},
+            "sales": lambda: {"silver_sales": self.load_silver(SALES), "dim_time": self.dim_time(),
+                              "fact_sales": self.fact_sales(at, as_of)},
         }
+        shared_folder(self.spark)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        with ThreadPoolExecutor(max_workers=len(pipelines)) as pool:
+            done = {name: pool.submit(run) for name, run in pipelines.items()}
+            stored = {}
+            for future in done.values():
+                stored.update(future.result())
+        order = ("silver_customers", "silver_products", "silver_sales", "dim_customer", "dim_product",
+                 "dim_time", "fact_sales")
+        return {name: stored[name] for name in order}
 
 
 def _as_datetime(text: str) -> dt.datetime:
