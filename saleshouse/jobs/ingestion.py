@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from saleshouse.plans import audits
 from saleshouse.sources import delivery_files
 from saleshouse.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALE_FILE_SCHEMA, SALES, read_bronze
-from saleshouse.sources.tables import StoredTable, shared_folder
+from saleshouse.plans.warehouse import SILVER_KEY_RANGE
+from saleshouse.sources.tables import KeyRangeTable, shared_folder
 from saleshouse.streaming import ingest
 
 
@@ -67,10 +68,10 @@ def ingest_named_bronze_tables(spark: SparkSession, landing: str, database: str
 
 
 def stream_silver_sales_upsert(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
-                               bronze_path: str | None = None) -> DataFrame:
+                               bronze_path: str | None = None, key_range_width: int = SILVER_KEY_RANGE) -> DataFrame:
     """Keep a silver sales table current from a stream of the bronze sales table; return the table."""
     run = run_folder(spark, "silver-stream")
-    table = StoredTable(spark, f"{run}/silver_sales")
+    table = KeyRangeTable(spark, f"{run}/silver_sales", None, SALES.key, key_range_width, SALES.silver_schema())
     reader = spark.readStream.schema(SALES.bronze_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -78,7 +79,9 @@ def stream_silver_sales_upsert(spark: SparkSession, source_dir: str, max_files_p
     bronze = reader.parquet(bronze_path or f"{source_dir.rstrip('/')}/{{{SALES.bronze_table}.parquet}}")
     query = ingest.silver_sales_stream(spark, bronze, table, f"{run}/checkpoint")
     query.awaitTermination()
-    return table.read()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return table.read(SALES.silver_columns)
 
 
 # -- batch reads of landed files ---------------------------------------------------------------------

@@ -157,6 +157,29 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
 
 # Business keys per silver partition.
 SILVER_KEY_RANGE = 1_000_000
+# Version of the stored layout; part of the warehouse folder name, so a layout change starts afresh
+# instead of reading tables written in an older layout.
+STORAGE_LAYOUT = "layout3"
+
+
+def merge_into_ranges(table: KeyRangeTable, feed: Feed, batch: DataFrame, mark, tag: str,
+                      first: bool = False) -> None:
+    """Merge a cleaned batch (at most one row per non-null key) into the key ranges it touches.
+
+    The batch is written once to the shared folder (it is read for its ranges, its size check and the
+    merge); the touched partitions are read, merged newer-wins, staged, and replaced.
+    """
+    spark = batch.sparkSession
+    if first:
+        table.replace(batch, None, mark, tag, staging=None)
+        return
+    shared = shared_folder(spark)
+    batch = batch.checkpoint(eager=True)
+    keyed = batch.where(F.col(feed.key).isNotNull())
+    touched = [r[0] for r in keyed.select(table.range_of(F.col(feed.key))).distinct().collect()]
+    current = table.read_ranges(feed.silver_columns, touched)
+    merged = upsert(current, batch, feed.key, PROCESSED_AT, broadcast_bytes=BROADCAST_BYTES)
+    table.replace(merged, touched, mark, tag, staging=f"{shared}/saleshouse/staging/{uuid.uuid4().hex}")
 
 
 class Warehouse:
@@ -187,7 +210,7 @@ class Warehouse:
 
         ``label`` tells apart several warehouses fed from the same bronze tables.
         """
-        root = workspace_for(spark, label, bronze_dir)
+        root = workspace_for(spark, f"{label}-{STORAGE_LAYOUT}", bronze_dir)
         return cls(spark, root, bronze_dir, database="saleshouse_" + root.rsplit("-", 1)[-1],
                    key_range_width=key_range_width)
 
@@ -197,7 +220,7 @@ class Warehouse:
     def silver_table(self, feed: Feed) -> KeyRangeTable:
         name = SILVER_TABLES[feed.name]
         return KeyRangeTable(self.spark, f"{self.root}/{name}", f"{self.database}.{CATALOG_NAMES[name]}",
-                             feed.key, self.key_range_width)
+                             feed.key, self.key_range_width, feed.silver_schema())
 
     def catalog_name(self, name: str) -> str:
         return f"{self.database}.{CATALOG_NAMES[name]}"
@@ -231,26 +254,11 @@ class Warehouse:
         taken = valid_sales(fresh) if feed is SALES else fresh
         newest = taken.agg(F.max(PROCESSED_AT).alias("m")).first()["m"]
         if last is not None and newest is None:
-            table.replace_nothing(mark, fingerprint)
+            table.record(mark, fingerprint)
             table.register()
         else:
             new_mark = newest if mark is None else max(newest, _as_datetime(mark))
-            batch = silver_batch(feed, fresh)
-            if last is None:
-                table.replace(batch, None, new_mark, fingerprint, staging=None)
-            else:
-                # The batch is read several times (ranges, size check, merge): write it once.
-                shared_folder(self.spark)
-                batch = batch.checkpoint(eager=True)
-                touched = [r[0] for r in batch.select(table.range_of(F.col(feed.key))).distinct().collect()]
-                current = table.read_ranges(feed.silver_columns, touched)
-                # Null-key rows never match, so a redone load would add them twice. Stored null-key rows
-                # newer than the committed mark can only come from an interrupted attempt of this load.
-                current = current.where(F.col(feed.key).isNotNull()
-                                        | (F.col(PROCESSED_AT) <= ntz_literal(mark)))
-                merged = upsert(current, batch, feed.key, PROCESSED_AT, broadcast_bytes=BROADCAST_BYTES)
-                staging = f"{shared_folder(self.spark)}/saleshouse/staging/{uuid.uuid4().hex}"
-                table.replace(merged, touched, new_mark, fingerprint, staging=staging)
+            merge_into_ranges(table, feed, silver_batch(feed, fresh), new_mark, fingerprint, first=last is None)
         last = table.last_commit()
         return f"{last[0]}.{last[2]}"
 

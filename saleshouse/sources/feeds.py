@@ -68,6 +68,11 @@ class Feed:
     silver_columns: tuple[str, ...]
     comment: str                  # description carried by the named bronze table
 
+    def silver_schema(self) -> T.StructType:
+        fields = {f.name: f for f in self.file_schema.fields}
+        fields[PROCESSED_AT] = T.StructField(PROCESSED_AT, T.TimestampNTZType(), True)
+        return T.StructType([fields[c] for c in self.silver_columns])
+
     def bronze_schema(self) -> T.StructType:
         fields = {f.name: f for f in self.file_schema.fields}
         out = [fields[c] for c in self.bronze_columns]

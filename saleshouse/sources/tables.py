@@ -17,6 +17,7 @@ import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6,})(?:-(.*))?$")
 
@@ -184,27 +185,29 @@ class KeyRangeTable:
     """A table partitioned by ranges of a numeric business key; a load replaces only the ranges it
     touches.
 
-    Data lives in ``<root>/data/key_range=<n>/`` with ``n = floor(key / width)``; rows with a null key are
-    in the null partition. A load stages its merged rows in the shared folder first and then replaces the
-    touched partitions with a dynamic partition overwrite, so a batch that touches a few key ranges
-    rewrites only those, however large the table grows. Keys that grow over time (order and customer ids)
-    put new rows in the newest ranges; a correction rewrites the range of the corrected key.
+    Rows with a key live in ``<root>/data/key_range=<n>/`` with ``n = floor(key / width)`` (keys are not
+    negative). Rows without a key never match anything, so each load puts its own in a partition of
+    their own, ``key_range = -<load number>``. A load stages its merged rows in the shared folder and then
+    replaces the partitions it wrote with a dynamic partition overwrite, so a batch that touches a few
+    key ranges rewrites only those, however large the table grows. Keys that grow over time (order and
+    customer ids) put new rows in the newest ranges; a correction rewrites the range of the corrected key.
 
     Each completed load leaves a commit marker ``<root>/_commits/c<seq>.<mark>.<tag>`` holding the
     table's high-water mark (the greatest ingestion time it has taken in) and a tag of its input. The
-    next load starts after the committed mark, not after whatever the data holds: a load interrupted
-    between partition replacements is simply done again, and redoing it changes nothing that was
-    already replaced (an equal ingestion time never updates a row).
+    next load starts after the committed mark. A load interrupted before its marker is done again under
+    the same load number: it rewrites the same partitions with the same rows, so nothing is doubled.
     """
 
     RANGE = "key_range"
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None, key: str, width: int):
+    def __init__(self, spark: SparkSession, root: str, name: str | None, key: str, width: int,
+                 schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
         self.key = key
         self.width = width
+        self.schema = schema
         self.data = f"{self.root}/data"
         self.commits = f"{self.root}/_commits"
 
@@ -229,9 +232,13 @@ class KeyRangeTable:
         text = f"{mark[0:4]}-{mark[4:6]}-{mark[6:8]} {mark[8:10]}:{mark[10:12]}:{mark[12:14]}.{mark[14:20]}"
         return int(seq), text, tag
 
-    def _commit(self, mark, tag: str) -> None:
+    def _next_seq(self) -> int:
         last = self.last_commit()
-        seq = 1 if last is None else last[0] + 1
+        return 1 if last is None else last[0] + 1
+
+    def _commit(self, seq: int, mark, tag: str) -> None:
+        if isinstance(mark, str):
+            mark = dt.datetime.fromisoformat(mark)
         code = "none" if mark is None else mark.strftime("%Y%m%d%H%M%S%f")
         fs, hpath = _hadoop_path(self.spark, f"{self.commits}/c{seq:06d}.{code}.{tag}")
         fs.mkdirs(hpath.getParent())
@@ -241,41 +248,46 @@ class KeyRangeTable:
         return self.last_commit() is not None
 
     # -- reads ----------------------------------------------------------------------------------
+    def _scan(self) -> DataFrame:
+        schema = T.StructType(self.schema.fields + [T.StructField(self.RANGE, T.LongType())])
+        return self.spark.read.schema(schema).parquet(self.data)
+
     def read(self, columns) -> DataFrame | None:
         """The committed table with ``columns`` (the range column is hidden); None before any load."""
         if not self.exists():
             return None
-        return self.spark.read.parquet(self.data).select(*columns)
+        return self._scan().select(*columns)
 
     def read_split(self, columns) -> tuple[DataFrame, DataFrame]:
         """(rows with a key, rows without), each read from its own partitions only."""
-        df = self.spark.read.parquet(self.data)
-        return (df.where(F.col(self.RANGE).isNotNull()).select(*columns),
-                df.where(F.col(self.RANGE).isNull()).select(*columns))
+        df = self._scan()
+        return (df.where(F.col(self.RANGE) >= 0).select(*columns),
+                df.where(F.col(self.RANGE) < 0).select(*columns))
 
     def read_ranges(self, columns, ranges: list) -> DataFrame:
-        """Only the partitions of the given key ranges (None: the null-key partition)."""
-        df = self.spark.read.parquet(self.data)
-        keep = F.col(self.RANGE).isin([r for r in ranges if r is not None])
-        if None in ranges:
-            keep = keep | F.col(self.RANGE).isNull()
-        return df.where(keep).select(*columns)
+        """Only the partitions of the given key ranges."""
+        return self._scan().where(F.col(self.RANGE).isin(list(ranges))).select(*columns)
 
     # -- writes ---------------------------------------------------------------------------------
-    def replace_nothing(self, mark: str | None, tag: str) -> None:
-        """Record that the input tagged ``tag`` brought nothing newer than ``mark``."""
-        self._commit(None if mark is None else dt.datetime.fromisoformat(mark), tag)
+    def record(self, mark, tag: str) -> None:
+        """Record a load that brought nothing new: the mark stays, the input tag is remembered."""
+        self._commit(self._next_seq(), mark, tag)
 
     def replace(self, rows: DataFrame, ranges: list | None, mark, tag: str, staging: str | None) -> None:
-        """Write ``rows`` as the full contents of the key ranges ``ranges`` (None: the whole table)."""
-        shaped = rows.withColumn(self.RANGE, self.range_of(F.col(self.key)))
+        """Write ``rows``: the full contents of the key ranges ``ranges`` plus this load's keyless rows.
+
+        ``ranges=None`` writes the whole table (the first load).
+        """
+        seq = self._next_seq()
+        part = F.when(F.col(self.key).isNull(), F.lit(-seq).cast("bigint")).otherwise(self.range_of(F.col(self.key)))
+        shaped = rows.withColumn(self.RANGE, part)
         if ranges is None:
             shaped.write.mode("overwrite").partitionBy(self.RANGE).parquet(self.data)
         else:
             shaped.write.mode("errorifexists").parquet(staging)
             (self.spark.read.parquet(staging).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(self.RANGE).parquet(self.data))
-        self._commit(mark, tag)
+        self._commit(seq, mark, tag)
         self.register()
 
     def register(self) -> None:

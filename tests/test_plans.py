@@ -3,6 +3,8 @@ partial aggregation, and no single-task window over sales rows."""
 
 from __future__ import annotations
 
+import re
+
 from saleshouse.jobs import analysis, reports, warehouse as jobs
 from saleshouse.plans import warehouse
 from saleshouse.sources.feeds import SALES, read_bronze
@@ -33,8 +35,9 @@ def test_reports_read_only_the_columns_they_need(spark, sf01):
     plan = plan_of(reports.revenue_by_age_band(spark, sf01))
     assert "ReadSchema: struct<customer_id:bigint,amount:double>" in plan
     assert "partial_sum" in plan
-    # The null-id rows of the fact come from their own partition of silver, not a scan of all of it.
-    assert "PartitionFilters: [isnull(key_range" in plan and "PartitionFilters: [isnotnull(key_range" in plan
+    # Keyed and keyless sales come from their own partitions of silver, not from scans of all of it.
+    assert re.search(r"PartitionFilters: \[isnotnull\(key_range#\d+L?\), \(key_range#\d+L? >= 0\)\]", plan)
+    assert re.search(r"PartitionFilters: \[isnotnull\(key_range#\d+L?\), \(key_range#\d+L? < 0\)\]", plan)
 
 
 def test_no_python_evaluation_in_report_plans(spark, sf01):

@@ -146,5 +146,5 @@ def test_silver_stream_over_many_batches(spark, data_root, tmp_path):
                             & (F.col("processed_at") < F.lit(hi).cast("timestamp_ntz")))
         part.coalesce(1).write.parquet(f"{folder}/batch{i}")
     got = ingestion.stream_silver_sales_upsert(spark, source, max_files_per_trigger=1,
-                                               bronze_path=f"{folder}/*/*.parquet")
+                                               bronze_path=f"{folder}/*/*.parquet", key_range_width=1000)
     assert_same(got, duck(source).execute(jobs.SILVER_SALES_SQL).fetchall())
