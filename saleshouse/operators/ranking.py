@@ -23,10 +23,12 @@ def complete_domain(spark: SparkSession, aggregate: DataFrame, position: str, la
     """One row per label of a fixed domain, numbered from 1, with the aggregate's columns or nulls.
 
     ``aggregate`` has at most one row per ``position``; positions without a row get null measures (not
-    zero). The result is ordered by position.
+    zero). The result is ordered by position. The labels are a literal array, and the aggregate, with
+    at most ``len(labels)`` rows, is the broadcast side.
     """
-    domain = spark.createDataFrame([(i + 1, label) for i, label in enumerate(labels)],
-                                   f"{position} int, {label_column} string")
+    names = F.array(*[F.lit(label) for label in labels])
+    domain = spark.range(1, len(labels) + 1).select(
+        F.col("id").cast("int").alias(position), F.element_at(names, F.col("id").cast("int")).alias(label_column))
     measures = [c for c in aggregate.columns if c != position]
     return (domain.join(F.broadcast(aggregate), position, "left")
             .select(position, label_column, *measures).orderBy(position))

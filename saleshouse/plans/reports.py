@@ -77,8 +77,11 @@ def weekday_hour_revenue(fact: DataFrame) -> DataFrame:
             .orderBy("position", "hour"))
 
 
-def daily_buyers_approx(fact: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per sale date (HyperLogLog++, mergeable partial sketches)."""
+def daily_buyers_approx(fact: DataFrame, relative_error: float = 0.02) -> DataFrame:
+    """Estimated distinct buying customers per sale date (HyperLogLog++, mergeable partial sketches).
+
+    A relative standard error of 2 % gives Spark's sketch 4,096 registers (1.7 % in fact).
+    """
     return (fact.groupBy("sale_date")
             .agg(F.approx_count_distinct("customer_id", rsd=relative_error).alias("buyers"))
             .orderBy("sale_date"))
