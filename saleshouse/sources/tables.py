@@ -1,10 +1,14 @@
-"""Stored tables: versioned Parquet folders with catalog names.
+"""Stored tables with catalog names, in two layouts.
 
-Parquet has no transactions, and overwriting a folder that the same plan reads destroys the data. A
-stored table is therefore a folder of numbered versions, ``<root>/v000001``, ``v000002``, ...; a version
-counts once Spark's committer has written its ``_SUCCESS`` marker. Writing a table writes the next
-version and then re-points the table's catalog name at it, so readers of the old version are never cut
-off, and a failed write leaves the previous version current.
+Parquet has no transactions, and overwriting a folder that the same plan reads destroys the data.
+
+- :class:`StoredTable` (gold tables) is a folder of numbered versions, ``<root>/v000001``,
+  ``v000002``, ...; a version counts once Spark's committer has written its ``_SUCCESS`` marker. Writing
+  writes the next version and then re-points the catalog name at it, so readers of the old version are
+  never cut off, and a failed write leaves the previous version current.
+- :class:`KeyRangeTable` (silver tables) is partitioned by ranges of the business key, and a load
+  replaces only the partitions it touches, staged first and then swapped in with a dynamic partition
+  overwrite; commit markers record each completed load.
 
 Only one writer per table is supported (one load job per feed).
 """
