@@ -35,10 +35,16 @@ BUCKETS_PER_OCTAVE = 256
 
 
 def value_bucket(value: str | Column) -> Column:
-    """An order-preserving bucket number for a double: negative values below 0, 0 for zero, then positive."""
+    """An order-preserving bucket number for a double: negative values below 0, 0 for zero, then positive.
+
+    Finite magnitudes map to at most ±(1,000,000 + 1024 × 256); infinities get the two end buckets.
+    """
     v = F.col(value) if isinstance(value, str) else value
     magnitude = F.floor(F.log2(F.abs(v)) * BUCKETS_PER_OCTAVE)
-    return (F.when(v > 0, F.lit(1_000_000) + magnitude)
+    infinity = F.lit(float("inf"))
+    return (F.when(v == infinity, F.lit(2_000_000).cast("bigint"))
+            .when(v == -infinity, F.lit(-2_000_000).cast("bigint"))
+            .when(v > 0, F.lit(1_000_000) + magnitude)
             .when(v < 0, F.lit(-1_000_000) - magnitude)
             .otherwise(F.lit(0).cast("bigint")))
 

@@ -151,6 +151,15 @@ def test_box_summary_example(spark):
     assert [r.v for r in out.collect()] == [100.0]
 
 
+def test_buckets_keep_order_at_the_extremes(spark):
+    import sys
+    values = [float("-inf"), -1e300, -3.5, -sys.float_info.min, 0.0, 5e-324, 1.0, 1.0000001, 2.0, 1e300,
+              float("inf")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.b for r in df.select(dist.value_bucket("v").alias("b")).collect()]
+    assert got == sorted(got)
+
+
 def test_quantiles_against_numpy_on_spread_values(spark):
     import numpy as np
     rng = np.random.default_rng(7)
