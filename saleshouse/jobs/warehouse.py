@@ -196,11 +196,28 @@ def silver_sales_changes(spark: SparkSession, source_dir: str,
     return upsert_actions(silver_batch(SALES, before), silver_batch(SALES, after), SALES.key, "processed_at")
 
 
+def silver_customer_changes(spark: SparkSession, source_dir: str,
+                            cutoff: str = settings.SALES_UPSERT_CUTOFF) -> DataFrame:
+    """What the upsert of the customer batch after ``cutoff`` does to each customer: insert, update or
+    keep; an audit of re-delivered customers (changed age, status, city or e-mail)."""
+    before, after = _split_at(read_bronze(spark, source_dir, CUSTOMERS), cutoff)
+    return upsert_actions(silver_batch(CUSTOMERS, before), silver_batch(CUSTOMERS, after), CUSTOMERS.key,
+                          "processed_at")
+
+
 UPSERT_SALES_COLUMNS_SQL = SILVER_SALES_SQL
 UPSERT_PRODUCTS_ALL_SQL = SILVER_PRODUCTS_SQL
 
 _BEFORE = _silver_sql(SALES, f"processed_at <= TIMESTAMP '{settings.SALES_UPSERT_CUTOFF}'")
 _AFTER = _silver_sql(SALES, f"processed_at > TIMESTAMP '{settings.SALES_UPSERT_CUTOFF}'")
+_CUSTOMERS_BEFORE = _silver_sql(CUSTOMERS, f"processed_at <= TIMESTAMP '{settings.SALES_UPSERT_CUTOFF}'")
+_CUSTOMERS_AFTER = _silver_sql(CUSTOMERS, f"processed_at > TIMESTAMP '{settings.SALES_UPSERT_CUTOFF}'")
+SILVER_CUSTOMER_CHANGES_SQL = (
+    f"SELECT s.customer_id, CASE WHEN t.customer_id IS NULL THEN 'insert' "
+    f"WHEN s.processed_at > t.processed_at THEN 'update' ELSE 'keep' END AS action "
+    f"FROM ({_CUSTOMERS_AFTER}) s LEFT JOIN ({_CUSTOMERS_BEFORE}) t ON s.customer_id = t.customer_id "
+    "WHERE s.customer_id IS NOT NULL")
+
 SILVER_SALES_CHANGES_SQL = (
     f"SELECT s.order_id, CASE WHEN t.order_id IS NULL THEN 'insert' "
     f"WHEN s.processed_at > t.processed_at THEN 'update' ELSE 'keep' END AS action "

@@ -21,6 +21,7 @@ CASES = {
     "upsert_sales_columns": (warehouse.upsert_sales_columns, warehouse.UPSERT_SALES_COLUMNS_SQL),
     "upsert_products_all": (warehouse.upsert_products_all, warehouse.UPSERT_PRODUCTS_ALL_SQL),
     "silver_sales_changes": (warehouse.silver_sales_changes, warehouse.SILVER_SALES_CHANGES_SQL),
+    "silver_customer_changes": (warehouse.silver_customer_changes, warehouse.SILVER_CUSTOMER_CHANGES_SQL),
     "feed_high_water_marks": (warehouse.feed_high_water_marks, warehouse.FEED_HIGH_WATER_MARKS_SQL),
     "rejected_sales": (warehouse.rejected_sales, warehouse.REJECTED_SALES_SQL),
     "bronze_duplicate_rows": (warehouse.bronze_duplicate_rows, warehouse.BRONZE_DUPLICATE_ROWS_SQL),
