@@ -108,9 +108,6 @@ class StoredTable:
         versions = self._committed()
         return versions[-1][1] if versions else None
 
-    def has_tag(self, tag: str) -> bool:
-        return any(t == tag for _, t, _ in self._committed())
-
     def path_for_tag(self, tag: str) -> str | None:
         found = [f for _, t, f in self._committed() if t == tag]
         return f"{self.root}/{found[-1]}" if found else None
