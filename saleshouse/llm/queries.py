@@ -9,7 +9,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from saleshouse.llm import archives, exact_dedup, hosts, near_dedup, packing, secrets, subwords, toxicity
+from saleshouse.llm import archives, exact_dedup, hosts, matrices, near_dedup, packing, secrets, storage, subwords, toxicity
 
 #: Verdict, host and beginning of the path.
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
@@ -68,6 +68,13 @@ def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def matrix_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write all documents as matrices of token ids; returns where each piece of a document lies."""
+    placed = matrices.write_matrices(_table(spark, source_dir, "documents"), storage.new_folder(spark, "matrices"),
+                                     tokenizer_file("byte_bpe_50k.json"), END_ID)
+    return storage.stored(placed, "matrix-pieces")
+
+
 def piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:
     """SentencePiece ids of every document and the text they decode to, as digests, with the bytes they span."""
     encoded = subwords.encode_documents(_table(spark, source_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))

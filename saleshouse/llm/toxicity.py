@@ -69,31 +69,35 @@ def _slots(codes: np.ndarray, length: int) -> np.ndarray:
     return rows.astype(np.int64) * 64 + codes
 
 
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """Smaller batches: the arrays made for each are several times its size."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _count(batches: Iterator[pa.RecordBatch], examples) -> Iterator[pa.RecordBatch]:
     """Part 0: for (two characters, next one), a mask of the characters seen before them, in all texts.
     Part 1 + 2 * order + class: how often a class has a character after a context."""
     ids, classes = examples.value
     seen = np.zeros(64 ** 4, bool)
     counts: dict[int, np.ndarray] = {}
-    for batch in batches:
+    for batch in _slices(batches):
         texts = utf8(batch.column(1))
-        for at in range(0, len(texts), 500):
-            codes, _ = fold(texts[at:at + 500])
-            three = _context(codes, 3).astype(np.int64)
-            seen[((three >> 6) * 64 + codes) * 64 + (three & 63)] = True
+        codes, _ = fold(texts)
+        three = _context(codes, 3).astype(np.int64)
+        seen[((three >> 6) * 64 + codes) * 64 + (three & 63)] = True
         if not len(ids):
             continue
         keys = batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False)
         found = np.minimum(np.searchsorted(ids, keys), len(ids) - 1)
         label = np.where((ids[found] == keys) & batch.column(0).is_valid().to_numpy(zero_copy_only=False),
                          classes[found], -1)
-        for toxic in (0, 1):
-            own = [texts[i] for i in np.flatnonzero(label == toxic)]
-            for at in range(0, len(own), 500):
-                codes, _ = fold(own[at:at + 500])
-                for order, length in enumerate(CONTEXTS):
-                    table = counts.setdefault(1 + 2 * order + toxic, np.zeros(SLOTS, np.int32))
-                    np.add.at(table, _slots(codes, length), 1)
+        for toxic in np.unique(label[label >= 0]):
+            codes, _ = fold([texts[i] for i in np.flatnonzero(label == toxic)])
+            for order, length in enumerate(CONTEXTS):
+                table = counts.setdefault(1 + 2 * order + int(toxic), np.zeros(SLOTS, np.int32))
+                np.add.at(table, _slots(codes, length), 1)
     masks = np.packbits(seen.reshape(-1, 64), axis=1, bitorder="little").view(np.int64).ravel()
     for part, table in [(0, masks), *counts.items()]:
         full = np.flatnonzero(table)
@@ -161,10 +165,8 @@ def _logistic(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 def _values(batches: Iterator[pa.RecordBatch], model, curve) -> Iterator[pa.RecordBatch]:
     """The worst word's value of each text in the last column, or its score if there is a curve."""
-    for batch in batches:
-        texts = utf8(batch.columns[-1])
-        parts = [worst_word(texts[at:at + 500], model.value) for at in range(0, len(texts), 500)]
-        x = np.concatenate(parts) if parts else np.zeros(0)
+    for batch in _slices(batches):
+        x = worst_word(utf8(batch.columns[-1]), model.value)
         if curve:
             x = 1 / (1 + np.exp(-np.clip(curve[0] * x + curve[1], -500, 500)))
         yield pa.record_batch([*batch.columns[:-1], pa.array(x)], names=[*batch.schema.names[:-1], "score"])
@@ -197,7 +199,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: Sequence[str]
 
     examples = spark.sparkContext.broadcast((counted.doc_id.to_numpy(np.int64), counted.toxic.to_numpy(np.int64)))
     found = (texts.mapInArrow(lambda b: _count(b, examples), COUNTS_SCHEMA).groupBy("part", "slot")
-             .agg(F.bit_or("value").alias("mask"), F.sum("value").alias("total"))
+             .agg(F.bit_or("value").alias("mask"), F.sum(F.when(F.col("part") > 0, F.col("value"))).alias("total"))
              .select("part", "slot", F.when(F.col("part") == 0, F.col("mask")).otherwise(F.col("total")).alias("value"))).toArrow()
     part, slot, value = (found.column(i).to_numpy() for i in range(3))
     tables = [np.zeros(64 ** 3 if p == 0 else SLOTS, np.int64) for p in range(1 + 2 * len(CONTEXTS))]
