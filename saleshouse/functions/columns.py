@@ -6,7 +6,8 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql import types as T
 
 # Money is added exactly, in cents: summing doubles depends on the order of the additions.
-CENTS = T.DecimalType(20, 2)
+# 26 digits before the point; sums keep 36.
+CENTS = T.DecimalType(28, 2)
 
 # Weekday labels in Portuguese, Sunday first (Spark's dayofweek numbers Sunday as 1).
 WEEKDAY_LABELS = ("Dom", "Seg", "Ter", "Qua", "Qui", "Sex", "Sáb")
@@ -24,7 +25,7 @@ def col(c: str | Column) -> Column:
 
 
 def cents(c: str | Column) -> Column:
-    """A money value as an exact decimal with two places (null when it cannot be represented)."""
+    """A money value as an exact decimal with two places (null, and so left out of sums, when it is not finite)."""
     return col(c).try_cast(CENTS)
 
 

@@ -123,15 +123,15 @@ INDEX_CATEGORIES_SQL = (
     "ORDER BY frequency DESC, label) - 1 AS INT) AS index FROM c")
 
 
-# Fitted ticket models of this process, by the silver loads of sales and customers they were fitted on.
-_TICKET_MODELS: dict[tuple[str, str], models.TicketModel] = {}
+# Fitted ticket models, by Spark application and the silver loads of sales and customers they were fitted on.
+_TICKET_MODELS: dict[tuple[str, ...], models.TicketModel] = {}
 
 
 def _ticket_model(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> models.TicketModel:
     """The ticket model of the current star; fitted once per silver load of sales and customers."""
     wh = warehouse(spark, source_dir)
     fact, customers = wh.fact_view(at), wh.dim_customer(at)
-    key = wh.star_version()
+    key = (spark.sparkContext.applicationId, *wh.star_version())
     if key not in _TICKET_MODELS:
         _TICKET_MODELS[key] = models.TicketModel.fit(models.ticket_training_set(fact, customers))
     return _TICKET_MODELS[key]
@@ -159,7 +159,7 @@ def score_ticket_per_sale(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- customer segmentation ---------------------------------------------------------------------------
 def customer_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return models.customer_features(_fact(spark, source_dir), _customers(spark, source_dir))
+    return models.customer_features(_fact(spark, source_dir), _customers(spark, source_dir), repeated_ids=False)
 
 
 CUSTOMER_FEATURES_SQL = _WITH_STAR + (
@@ -183,7 +183,7 @@ CUSTOMER_FEATURE_VECTORS_SQL = (
 def customer_segments(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> DataFrame:
     """Four k-means customer segments, stored in the warehouse and reused until the star changes."""
     return warehouse(spark, source_dir).customer_segments(
-        at, lambda fact, customers: models.segment_customers(models.customer_features(fact, customers)))
+        at, lambda fact, customers: models.segment_customers(models.customer_features(fact, customers, repeated_ids=False)))
 
 
 def segment_profiles(spark: SparkSession, source_dir: str) -> DataFrame:

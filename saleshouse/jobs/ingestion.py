@@ -68,7 +68,7 @@ def ingest_named_bronze_tables(spark: SparkSession, landing: str, database: str
 
 
 def stream_silver_sales_upsert(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
-                               bronze_path: str | None = None, key_range_width: int = SILVER_KEY_RANGE) -> DataFrame:
+                               bronze_path: str | None = None, key_range_width: int | None = SILVER_KEY_RANGE) -> DataFrame:
     """Keep a silver sales table current from a stream of the bronze sales table; return the table."""
     run = run_folder(spark, "silver-stream")
     table = KeyRangeTable(spark, f"{run}/silver_sales", None, SALES.key, key_range_width, SALES.silver_schema())

@@ -45,7 +45,7 @@ MONTHLY_REVENUE_SQL = _WITH_FACT + (
 
 
 def daily_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.daily_orders(_fact(spark, source_dir))
+    return reports.daily_orders(_fact(spark, source_dir), repeated_ids=False)
 
 
 DAILY_ORDERS_SQL = _WITH_FACT + (
@@ -193,7 +193,7 @@ STATE_CATEGORY_REVENUE_SQL = _WITH_STAR + (
 
 
 def top_customers_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_customers_by_revenue(_fact(spark, source_dir))
+    return reports.top_customers_by_revenue(_fact(spark, source_dir), repeated_ids=False)
 
 
 TOP_CUSTOMERS_BY_REVENUE_SQL = _WITH_FACT + (
@@ -212,7 +212,7 @@ CUSTOMER_RECENCY_SQL = _WITH_FACT + (
 
 
 def customer_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.customer_frequency(_fact(spark, source_dir))
+    return reports.customer_frequency(_fact(spark, source_dir), repeated_ids=False)
 
 
 CUSTOMER_FREQUENCY_SQL = _WITH_FACT + (
@@ -220,7 +220,7 @@ CUSTOMER_FREQUENCY_SQL = _WITH_FACT + (
 
 
 def customer_rfm(spark: SparkSession, source_dir: str, as_of: str = settings.RECENCY_AS_OF) -> DataFrame:
-    return reports.customer_rfm(_fact(spark, source_dir), as_of)
+    return reports.customer_rfm(_fact(spark, source_dir), as_of, repeated_ids=False)
 
 
 CUSTOMER_RFM_SQL = _WITH_FACT + (

@@ -60,4 +60,4 @@ def recency_density(spark: SparkSession, fact: DataFrame, as_of, points: int = 2
 
 
 def frequency_histogram(spark: SparkSession, fact: DataFrame, bins: int = 20) -> DataFrame:
-    return dist.histogram(spark, customer_frequency(fact), "frequency", bins)
+    return dist.histogram(spark, customer_frequency(fact, repeated_ids=False), "frequency", bins)

@@ -79,8 +79,12 @@ _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def _csv_field_count(text: Column) -> Column:
-    """Number of fields of a CSV line: commas outside quoted sections, plus one."""
-    unquoted = F.regexp_replace(text, r'"([^"]|"")*"', "")
+    """Number of fields of a CSV line: commas outside quoted sections, plus one.
+
+    Only a quote at the start of a field opens a section; without a closing quote it runs to the line's end.
+    Possessive repeats keep the matcher from recursing on long fields.
+    """
+    unquoted = F.regexp_replace(text, r'(^|,)"[^"]*+(?:""[^"]*+)*+("|$)', "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from saleshouse.functions.columns import (MONTH_LABELS, WEEKDAY_LABELS, age_band, cents, date_literal,
                                           money_sum, ratio, weekday_position, year_month)
@@ -28,15 +28,20 @@ def _revenue_per(fact: DataFrame, *keys: str) -> DataFrame:
 
 
 # -- calendar ---------------------------------------------------------------------------------------
+def order_count(repeated_ids: bool) -> Column:
+    """Distinct orders. The warehouse's fact has each order id once, so counting them needs no shuffle of sales."""
+    return F.count_distinct("order_id") if repeated_ids else F.count("order_id")
+
+
 def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Revenue per yyyy-MM of the sale time, oldest first; a null sale time forms a null month."""
     return (fact.groupBy(year_month("sold_at").alias("year_month"))
             .agg(money_sum("amount").alias("revenue")).orderBy("year_month"))
 
 
-def daily_orders(fact: DataFrame) -> DataFrame:
+def daily_orders(fact: DataFrame, repeated_ids: bool = True) -> DataFrame:
     """Distinct non-null order ids per sale date, oldest first."""
-    return (fact.groupBy("sale_date").agg(F.count_distinct("order_id").alias("orders"))
+    return (fact.groupBy("sale_date").agg(order_count(repeated_ids).alias("orders"))
             .orderBy("sale_date"))
 
 
@@ -166,10 +171,10 @@ def state_category_revenue(fact: DataFrame, customers: DataFrame, products: Data
             .agg(F.sum("_revenue").cast("double").alias("revenue"), F.sum("_units").cast("bigint").alias("units")))
 
 
-def top_customers_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
+def top_customers_by_revenue(fact: DataFrame, k: int = 10, repeated_ids: bool = True) -> DataFrame:
     per_customer = (fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                     .agg(money_sum("amount").alias("revenue"),
-                         F.count_distinct("order_id").alias("orders")))
+                         order_count(repeated_ids).alias("orders")))
     return top_k(per_customer, "revenue", ["customer_id"], k)
 
 
@@ -180,16 +185,16 @@ def customer_recency(fact: DataFrame, as_of) -> DataFrame:
     return last.withColumn("recency_days", days.cast("int"))
 
 
-def customer_frequency(fact: DataFrame) -> DataFrame:
+def customer_frequency(fact: DataFrame, repeated_ids: bool = True) -> DataFrame:
     """Distinct non-null order ids per customer id (null is a group)."""
-    return fact.groupBy("customer_id").agg(F.count_distinct("order_id").alias("frequency"))
+    return fact.groupBy("customer_id").agg(order_count(repeated_ids).alias("frequency"))
 
 
-def customer_rfm(fact: DataFrame, as_of) -> DataFrame:
+def customer_rfm(fact: DataFrame, as_of, repeated_ids: bool = True) -> DataFrame:
     """Recency, frequency and monetary value per non-null customer id, in one aggregation."""
     per_customer = (fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                     .agg(F.max("sold_at").alias("_last"),
-                         F.count_distinct("order_id").alias("frequency"),
+                         order_count(repeated_ids).alias("frequency"),
                          money_sum("amount").alias("monetary")))
     days = F.datediff(date_literal(as_of), F.to_date("_last")).cast("int")
     return per_customer.select("customer_id", days.alias("recency_days"), "frequency", "monetary")

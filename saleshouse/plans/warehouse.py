@@ -144,26 +144,26 @@ def _digest(*parts) -> str:
     return hashlib.sha1("|".join(str(p) for p in parts).encode("utf-8")).hexdigest()[:16]
 
 
-def input_fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the names, sizes and modification times of the files under ``path`` (no Spark job)."""
-    fs, hpath = _hadoop_path(spark, path)
-    files = fs.listFiles(hpath, True)
-    seen = []
-    while files.hasNext():
-        status = files.next()
-        seen.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return _digest(*sorted(seen))
-
-
-# Business keys per silver partition.
-SILVER_KEY_RANGE = 1_000_000
+def input_files(spark: SparkSession, path: str) -> DataFrame:
+    """Name, length and modification time of every file under ``path``; Spark lists them, none is opened."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+            .select(F.regexp_extract("path", "[^/]+$", 0).alias("name"), "length", "modificationTime"))
+
+
+def input_fingerprint(files: DataFrame) -> str:
+    """A digest of a file listing."""
+    return _digest(*files.agg(F.count("*"), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first())
+
+
+# Business keys per silver partition; None fits them to the first load.
+SILVER_KEY_RANGE = None
 # Version of the stored layout; part of the warehouse folder name, so a layout change starts afresh
 # instead of reading tables written in an older layout.
-STORAGE_LAYOUT = "layout3"
+STORAGE_LAYOUT = "layout4"
 
 
 def merge_into_ranges(table: KeyRangeTable, feed: Feed, batch: DataFrame, mark, tag: str,
-                      first: bool = False) -> None:
+                      first: bool = False, keys: DataFrame | None = None) -> None:
     """Merge a cleaned batch (at most one row per non-null key) into the key ranges it touches.
 
     The batch is written once to the shared folder (it is read for its ranges, its size check and the
@@ -171,7 +171,7 @@ def merge_into_ranges(table: KeyRangeTable, feed: Feed, batch: DataFrame, mark,
     """
     spark = batch.sparkSession
     if first:
-        table.replace(batch, None, mark, tag, staging=None)
+        table.replace(batch, None, mark, tag, staging=None, keys=keys)
         return
     shared = shared_folder(spark)
     batch = batch.checkpoint(eager=True)
@@ -196,7 +196,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, bronze_dir: str, database: str = "saleshouse",
-                 key_range_width: int = SILVER_KEY_RANGE):
+                 key_range_width: int | None = SILVER_KEY_RANGE):
         self.spark = spark
         self.root = root.rstrip("/")
         self.bronze_dir = bronze_dir.rstrip("/")
@@ -205,7 +205,7 @@ class Warehouse:
 
     @classmethod
     def for_source(cls, spark: SparkSession, bronze_dir: str, label: str = "warehouse",
-                   key_range_width: int = SILVER_KEY_RANGE) -> "Warehouse":
+                   key_range_width: int | None = SILVER_KEY_RANGE) -> "Warehouse":
         """The warehouse fed from the bronze tables in ``bronze_dir``, kept in the shared folder.
 
         ``label`` tells apart several warehouses fed from the same bronze tables.
@@ -234,7 +234,8 @@ class Warehouse:
 
         Takes only bronze rows newer than the table's committed high-water mark (the greatest
         ``processed_at`` it holds); the first load (no stored table) takes all. The batch is merged into
-        the key ranges it touches, newer wins, and the table is registered by name.
+        the key ranges it touches, newer wins, and the table is registered by name. If bronze files that were
+        taken in have changed or gone, or new ones hold older rows, the table is built anew from all rows.
         """
         self._refresh_silver(feed)
         return self._silver(feed)
@@ -245,23 +246,38 @@ class Warehouse:
     def _refresh_silver(self, feed: Feed) -> str:
         """Bring silver up to date; returns an identifier of its newest completed load."""
         table = self.silver_table(feed)
-        fingerprint = input_fingerprint(self.spark, f"{self.bronze_dir}/{feed.bronze_table}.parquet")
+        files = input_files(self.spark, f"{self.bronze_dir}/{feed.bronze_table}.parquet")
+        fingerprint = input_fingerprint(files)
         last = table.last_commit()
         if last is not None and last[2] == fingerprint:
             return f"{last[0]}.{last[2]}"
+        if last is not None and self._history_changed(feed, files, last[2], last[1]):
+            last = None
+        files.write.mode("overwrite").parquet(f"{table.root}/_taken/{fingerprint}")
         mark = None if last is None else last[1]
         fresh = newer_than(self.bronze(feed), mark, PROCESSED_AT)
         taken = valid_sales(fresh) if feed is SALES else fresh
         newest = taken.agg(F.max(PROCESSED_AT).alias("m")).first()["m"]
         if last is not None and newest is None:
             table.record(mark, fingerprint)
-            table.register()
+            table.register([])
         else:
             new_mark = newest if mark is None else max(newest, _as_datetime(mark))
-            merge_into_ranges(table, feed, silver_batch(feed, fresh), new_mark, fingerprint, first=last is None)
+            merge_into_ranges(table, feed, silver_batch(feed, fresh), new_mark, fingerprint, first=last is None, keys=taken)
         last = table.last_commit()
         return f"{last[0]}.{last[2]}"
 
+    def _history_changed(self, feed: Feed, files: DataFrame, taken_tag: str, mark: str | None) -> bool:
+        """Whether taking only rows after ``mark`` would miss something."""
+        taken = self.spark.read.parquet(f"{self.silver_table(feed).root}/_taken/{taken_tag}")
+        if not taken.join(files, files.columns, "left_anti").isEmpty():
+            return True
+        added = files.join(taken, files.columns, "left_anti").select("name")
+        if mark is None or added.isEmpty():
+            return False
+        old = self.bronze(feed).where(F.col(PROCESSED_AT) <= ntz_literal(mark)).select(F.col("_metadata.file_name").alias("name"))
+        return not old.join(added, "name", "left_semi").isEmpty()
+
     def refresh_silver(self) -> dict[str, DataFrame]:
         return {name: self.load_silver(feed) for name, feed in FEEDS.items()}
 
@@ -274,12 +290,10 @@ class Warehouse:
     def _gold(self, name: str, build, inputs: list[str], params, evolve: bool = False) -> DataFrame:
         table = self.table(name)
         tag = _digest(*inputs, params)
-        path = table.path_for_tag(tag)
-        if path is None:
-            path = table.write(build(), evolve=evolve, tag=tag)
-        if path == table.current_path():
-            return self._read(table)
-        return self.spark.read.parquet(path)
+        if table.current_tag() != tag:
+            # An older version with this tag would leave the name and the stored table at another build.
+            table.write(build(), evolve=evolve, tag=tag)
+        return self._read(table)
 
     def dim_customer(self, at) -> DataFrame:
         source = self._refresh_silver(CUSTOMERS)

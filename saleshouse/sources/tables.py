@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import re
 import tempfile
 
@@ -29,8 +30,8 @@ _VERSION = re.compile(r"^v(\d{6,})(?:-(.*))?$")
 def shared_folder(spark: SparkSession) -> str:
     """The folder shared by the cluster for durable intermediate data.
 
-    This is the session's ``spark.checkpoint.dir``. Only when none is configured (a local session, as in
-    tests) does the library pick a private temporary folder and make it the session's checkpoint folder.
+    This is the session's ``spark.checkpoint.dir``. Only a local session without one gets a private
+    temporary folder; on a cluster each executor would write to its own disk there, so that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -41,6 +42,8 @@ def shared_folder(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="saleshouse-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
@@ -144,7 +147,7 @@ class StoredTable:
 
 
 # Locations this process has bound names to; saves a catalog round trip when nothing changed.
-_BOUND: dict[tuple[int, str], str] = {}
+_BOUND: dict[tuple[str, str], str] = {}
 
 
 def register(spark: SparkSession, name: str, path: str) -> None:
@@ -153,7 +156,7 @@ def register(spark: SparkSession, name: str, path: str) -> None:
     ``name`` may be qualified with a database, which is created when missing. Registering the same
     location again changes nothing.
     """
-    memo = (id(spark), name)
+    memo = (spark.sparkContext.applicationId, name)
     if _BOUND.get(memo) == path and spark.catalog.tableExists(name):
         return
     if "." in name:
@@ -189,28 +192,33 @@ class KeyRangeTable:
     """A table partitioned by ranges of a numeric business key; a load replaces only the ranges it
     touches.
 
-    Rows with a key live in ``<root>/data/key_range=<n>/`` with ``n = floor(key / width)`` (keys are not
-    negative). Rows without a key never match anything, so each load puts its own in a partition of
-    their own, ``key_range = -<load number>``. A load stages its merged rows in the shared folder and then
+    Rows with a key live in ``<root>/data/keyless_load=0/key_range=<n>/`` with ``n = floor(key / width)``.
+    Rows without a key never match anything, so each load puts its own in ``keyless_load=<load number>``.
+    Unless given, the width comes from the first load: about ``ROWS_PER_RANGE`` rows a range where most
+    keys lie, and at most four times as many ranges as that makes over all keys, so ids that are spread
+    out don't scatter the table. A load stages its merged rows in the shared folder and then
     replaces the partitions it wrote with a dynamic partition overwrite, so a batch that touches a few
     key ranges rewrites only those, however large the table grows. Keys that grow over time (order and
     customer ids) put new rows in the newest ranges; a correction rewrites the range of the corrected key.
 
-    Each completed load leaves a commit marker ``<root>/_commits/c<seq>.<mark>.<tag>`` holding the
+    Each completed load leaves a commit marker ``<root>/_commits/c<seq>.<mark>.<width>.<tag>`` holding the
     table's high-water mark (the greatest ingestion time it has taken in) and a tag of its input. The
     next load starts after the committed mark. A load interrupted before its marker is done again under
     the same load number: it rewrites the same partitions with the same rows, so nothing is doubled.
     """
 
-    RANGE = "key_range"
+    RANGE, KEYLESS = "key_range", "keyless_load"
+    ROWS_PER_RANGE, FILES_PER_RANGE = 5_000_000, 8
+    # Most intervals of key ranges that a merge reads by; with more, neighbours are read as one.
+    MOST_INTERVALS = 100
 
-    def __init__(self, spark: SparkSession, root: str, name: str | None, key: str, width: int,
+    def __init__(self, spark: SparkSession, root: str, name: str | None, key: str, width: int | None,
                  schema: T.StructType):
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
         self.key = key
-        self.width = width
+        self.width = self.fixed_width = width
         self.schema = schema
         self.data = f"{self.root}/data"
         self.commits = f"{self.root}/_commits"
@@ -230,7 +238,8 @@ class KeyRangeTable:
         names = self._commit_names()
         if not names:
             return None
-        seq, mark, tag = names[-1][1:].split(".", 2)
+        seq, mark, width, tag = names[-1][1:].split(".", 3)
+        self.width = int(width)
         if mark == "none":
             return int(seq), None, tag
         text = f"{mark[0:4]}-{mark[4:6]}-{mark[6:8]} {mark[8:10]}:{mark[10:12]}:{mark[12:14]}.{mark[14:20]}"
@@ -244,7 +253,7 @@ class KeyRangeTable:
         if isinstance(mark, str):
             mark = dt.datetime.fromisoformat(mark)
         code = "none" if mark is None else mark.strftime("%Y%m%d%H%M%S%f")
-        fs, hpath = _hadoop_path(self.spark, f"{self.commits}/c{seq:06d}.{code}.{tag}")
+        fs, hpath = _hadoop_path(self.spark, f"{self.commits}/c{seq:06d}.{code}.{self.width}.{tag}")
         fs.mkdirs(hpath.getParent())
         fs.createNewFile(hpath)
 
@@ -253,7 +262,7 @@ class KeyRangeTable:
 
     # -- reads ----------------------------------------------------------------------------------
     def _scan(self) -> DataFrame:
-        schema = T.StructType(self.schema.fields + [T.StructField(self.RANGE, T.LongType())])
+        schema = T.StructType(self.schema.fields + [T.StructField(c, T.LongType()) for c in (self.KEYLESS, self.RANGE)])
         return self.spark.read.schema(schema).parquet(self.data)
 
     def read(self, columns) -> DataFrame | None:
@@ -265,39 +274,69 @@ class KeyRangeTable:
     def read_split(self, columns) -> tuple[DataFrame, DataFrame]:
         """(rows with a key, rows without), each read from its own partitions only."""
         df = self._scan()
-        return (df.where(F.col(self.RANGE) >= 0).select(*columns),
-                df.where(F.col(self.RANGE) < 0).select(*columns))
+        return (df.where(F.col(self.KEYLESS) == 0).select(*columns),
+                df.where(F.col(self.KEYLESS) > 0).select(*columns))
 
     def read_ranges(self, columns, ranges: list) -> DataFrame:
-        """Only the partitions of the given key ranges."""
-        return self._scan().where(F.col(self.RANGE).isin(list(ranges))).select(*columns)
+        """The rows with a key in the given key ranges, and in those between them if there are very many.
+
+        Writing all of them back changes nothing in the ranges between.
+        """
+        ordered = sorted(ranges)
+        gaps = sorted(zip(ordered, ordered[1:]), key=lambda pair: pair[0] - pair[1])[:self.MOST_INTERVALS - 1]
+        cuts = sorted(pair for pair in gaps if pair[1] - pair[0] > 1)
+        starts, ends = ordered[:1] + [b for _, b in cuts], [a for a, _ in cuts] + ordered[-1:]
+        inside = F.lit(False)
+        for low, high in zip(starts, ends):
+            inside = inside | F.col(self.RANGE).between(low, high)
+        return self._scan().where((F.col(self.KEYLESS) == 0) & inside).select(*columns)
+
+    def _fit_width(self, rows: DataFrame) -> int:
+        """Keys per range, from where the keys of the first load lie."""
+        key = F.col(self.key)
+        count, low, most, high = rows.agg(F.count(key), F.min(key), F.percentile_approx(key, 0.99), F.max(key)).first()
+        if not count:
+            return self.ROWS_PER_RANGE
+        ranges = math.ceil(count / self.ROWS_PER_RANGE)
+        return max(1, math.ceil((most - low + 1) / ranges), math.ceil((high - low + 1) / (4 * ranges)))
 
     # -- writes ---------------------------------------------------------------------------------
     def record(self, mark, tag: str) -> None:
         """Record a load that brought nothing new: the mark stays, the input tag is remembered."""
         self._commit(self._next_seq(), mark, tag)
 
-    def replace(self, rows: DataFrame, ranges: list | None, mark, tag: str, staging: str | None) -> None:
+    def replace(self, rows: DataFrame, ranges: list | None, mark, tag: str, staging: str | None,
+                keys: DataFrame | None = None) -> None:
         """Write ``rows``: the full contents of the key ranges ``ranges`` plus this load's keyless rows.
 
-        ``ranges=None`` writes the whole table (the first load).
+        ``ranges=None`` writes the whole table (the first load); ``keys`` may then give rows that have about
+        the same keys and are cheaper to read twice.
         """
         seq = self._next_seq()
-        part = F.when(F.col(self.key).isNull(), F.lit(-seq).cast("bigint")).otherwise(self.range_of(F.col(self.key)))
-        shaped = rows.withColumn(self.RANGE, part)
+        if ranges is None and self.fixed_width is None:
+            self.width = self._fit_width(rows if keys is None else keys)
+        keyless = F.col(self.key).isNull()
+        shaped = rows.withColumns({
+            self.KEYLESS: F.when(keyless, F.lit(seq)).otherwise(F.lit(0)).cast("bigint"),
+            self.RANGE: F.when(keyless, F.lit(0).cast("bigint")).otherwise(self.range_of(F.col(self.key)))})
+        # The rows of a range meet in a few tasks, so it gets few files however many tasks write.
+        spread = F.pmod(F.xxhash64(*rows.columns), F.lit(self.FILES_PER_RANGE))
+        shaped = shaped.repartition(self.KEYLESS, self.RANGE, spread)
         if ranges is None:
-            shaped.write.mode("overwrite").partitionBy(self.RANGE).parquet(self.data)
+            shaped.write.mode("overwrite").partitionBy(self.KEYLESS, self.RANGE).parquet(self.data)
         else:
             shaped.write.mode("errorifexists").parquet(staging)
-            (self.spark.read.parquet(staging).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(self.RANGE).parquet(self.data))
+            (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(self.KEYLESS, self.RANGE).parquet(self.data))
         self._commit(seq, mark, tag)
-        self.register()
+        self.register(None if ranges is None else [(0, n) for n in ranges] + [(seq, 0)])
 
-    def register(self) -> None:
-        """Bind the catalog name to the data folder and make the catalog see every partition."""
+    def register(self, written: list[tuple[int, int]] | None = None) -> None:
+        """Bind the catalog name to the data folder and make the catalog see the partitions just written,
+        or all of them if the name is new or the whole table was written."""
         if not self.name:
             return
+        known = self.spark.catalog.tableExists(self.name)
         quoted = ".".join(f"`{p}`" for p in self.name.split("."))
         if not self.spark.catalog.tableExists(self.name):
             database = self.name.split(".", 1)[0] if "." in self.name else None
@@ -307,5 +346,12 @@ class KeyRangeTable:
             # Partitioning is inferred from the folders; the catalog only lists partitions it has been
             # told about, hence the recovery after every load.
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING parquet LOCATION '{location}'")
-        self.spark.catalog.recoverPartitions(self.name)
+        if known and written is not None:
+            fs, _ = _hadoop_path(self.spark, self.data)
+            parts = [f"PARTITION ({self.KEYLESS}={load}, {self.RANGE}={n})" for load, n in written
+                     if load == 0 or fs.exists(_hadoop_path(self.spark, f"{self.data}/{self.KEYLESS}={load}")[1])]
+            if parts:
+                self.spark.sql(f"ALTER TABLE {quoted} ADD IF NOT EXISTS {' '.join(parts)}")
+        else:
+            self.spark.catalog.recoverPartitions(self.name)
         self.spark.sql(f"REFRESH TABLE {quoted}")

@@ -228,3 +228,25 @@ def test_category_codes_and_planted_regression(spark):
     curve = model.predict(spark.createDataFrame([(18, "b", "s"), (80, "b", "s")], "age int, gender string, "
                                                 "marital_status string")).orderBy("age").collect()
     assert [round(r.prediction, 6) for r in curve] == [41.0, 165.0]
+
+
+def test_quotes_in_landed_lines(spark):
+    """Made-up lines: a very long quoted field, a quote inside a field, and one that is never closed."""
+    from saleshouse.plans.audits import quarantine_malformed_lines
+
+    good = "1,2,3,4,5.0,6.0,2025-01-01 10:00:00"
+    bad = {2: good, 3: '"' + "a" * 100_000 + '",2,3,4,5.0,6.0,2025-01-01 10:00:00', 4: '6"a,b"c,2,3,4,5.0,6.0,2025-01-01 10:00:00',
+           5: '1,2,"3,4,5.0,6.0,2025-01-01 10:00:00', 6: '"1","2",3,4,5.0,6.0,"2025-01-01 10:00:00"',
+           7: '"' + '""' * 50_000 + ',",2,3,4,5.0,6.0,2025-01-01 10:00:00'}
+    lines = spark.createDataFrame([("f", "sales", n, line) for n, line in bad.items()], "file_name string, feed string, line_no int, line string")
+    found = {r.line_no: r.reason for r in quarantine_malformed_lines(lines).collect()}
+    assert found == {3: "bad_value", 4: "field_count", 5: "field_count", 7: "bad_value"}
+
+
+def test_clustering_goes_on_past_its_iteration_limit(spark):
+    from saleshouse.plans.models import segment_customers
+
+    rows = spark.createDataFrame([(i, 20 + i % 50, i * i % 17, float(i * 37 % 101)) for i in range(300)],
+                                 "customer_id long, age int, frequency long, avg_ticket double")
+    short, long = (sorted(map(tuple, segment_customers(rows, max_iter=n, restarts=2).collect())) for n in (1, 200))
+    assert short == long

@@ -36,8 +36,8 @@ def test_reports_read_only_the_columns_they_need(spark, sf01):
     assert "ReadSchema: struct<customer_id:bigint,amount:double>" in plan
     assert "partial_sum" in plan
     # Keyed and keyless sales come from their own partitions of silver, not from scans of all of it.
-    assert re.search(r"PartitionFilters: \[isnotnull\(key_range#\d+L?\), \(key_range#\d+L? >= 0\)\]", plan)
-    assert re.search(r"PartitionFilters: \[isnotnull\(key_range#\d+L?\), \(key_range#\d+L? < 0\)\]", plan)
+    assert re.search(r"PartitionFilters: \[isnotnull\(keyless_load#\d+L?\), \(keyless_load#\d+L? = 0\)\]", plan)
+    assert re.search(r"PartitionFilters: \[isnotnull\(keyless_load#\d+L?\), \(keyless_load#\d+L? > 0\)\]", plan)
 
 
 def test_no_python_evaluation_in_report_plans(spark, sf01):

@@ -32,9 +32,9 @@ def test_batchwise_loads_equal_one_load(spark, data_root, tmp_path, feed, broadc
 def test_rerun_with_nothing_newer_changes_nothing(spark, sf01):
     wh = jobs.warehouse(spark, sf01)
     wh.load_silver(SALES)
-    before = wh.table("silver_sales").current_path()
+    before = wh.silver_table(SALES).last_commit()
     wh.load_silver(SALES)
-    assert wh.table("silver_sales").current_path() == before
+    assert before is not None and wh.silver_table(SALES).last_commit() == before
 
 
 def test_refresh_counts_match_queries(spark, sf01):

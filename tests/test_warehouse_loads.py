@@ -31,7 +31,7 @@ def _grow(spark, source, folder, feed, upto=None, after=None):
 
 def _data_files(wh, feed):
     table = wh.silver_table(feed)
-    return {f: os.path.getmtime(f) for f in glob.glob(f"{table.data}/*/*.parquet")}
+    return {f: os.path.getmtime(f) for f in glob.glob(f"{table.data}/*/*/*.parquet")}
 
 
 @pytest.mark.parametrize("feed", [SALES, CUSTOMERS], ids=lambda f: f.name)
@@ -81,3 +81,51 @@ def test_interrupted_load_is_redone(spark, data_root, tmp_path):
     os.remove(newest)  # the test removes the marker its own load wrote, as if the load had stopped
     wh.load_silver(SALES)
     assert_same(wh.load_silver(SALES), duck(source).execute(jobs.SILVER_SALES_SQL).fetchall())
+
+
+# The sales below are made up.
+def _sales(spark, folder, rows, mode="append"):
+    """Bronze sales from (order_id, amount, processed_at)."""
+    table = spark.createDataFrame(rows, "order_id long, amount double, at string").select(
+        "order_id", F.lit(1).cast("long").alias("customer_id"), F.lit(1).cast("long").alias("product_id"), F.lit(1).alias("quantity"),
+        F.col("amount").alias("unit_price"), "amount", F.lit("2025-01-01").cast("timestamp_ntz").alias("sold_at"),
+        F.col("at").cast("timestamp_ntz").alias("processed_at"), F.lit("f").alias("source_file"))
+    table.coalesce(1).write.mode(mode).parquet(f"{folder}/sale_feed.parquet")
+
+
+def _amounts(wh):
+    return sorted(((r.order_id, r.amount) for r in wh.load_silver(SALES).collect()), key=str)
+
+
+def test_negative_and_missing_keys_over_two_loads(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), str(tmp_path), database="negative_test", key_range_width=1)
+    _sales(spark, tmp_path, [(-1, 1.0, "2025-01-01"), (None, 2.0, "2025-01-01"), (-2, 3.0, "2025-01-01")])
+    wh.load_silver(SALES)
+    _sales(spark, tmp_path, [(-2, 4.0, "2025-01-02"), (None, 5.0, "2025-01-02")])
+    assert _amounts(wh) == [(-1, 1.0), (-2, 4.0), (None, 2.0), (None, 5.0)]
+    assert spark.table("negative_test.tb_sv_sales").count() == 4
+
+
+def test_changed_or_late_bronze_rebuilds_silver(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), str(tmp_path), database="changed_test")
+    _sales(spark, tmp_path, [(1, 1.0, "2025-01-01"), (2, 2.0, "2025-01-05")])
+    wh.load_silver(SALES)
+    _sales(spark, tmp_path, [(3, 3.0, "2025-01-03")])
+    assert _amounts(wh) == [(1, 1.0), (2, 2.0), (3, 3.0)]
+    _sales(spark, tmp_path, [(1, 10.0, "2025-01-01")], mode="overwrite")
+    assert _amounts(wh) == [(1, 10.0)]
+
+
+def test_spread_out_keys_make_few_partitions(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), str(tmp_path), database="spread_test")
+    _sales(spark, tmp_path, [(i * 1_000_003, 1.0, "2025-01-01") for i in range(20_000)] + [(10 ** 15, 1.0, "2025-01-01")])
+    assert wh.load_silver(SALES).count() == 20_001
+    files = _data_files(wh, SALES)
+    assert len({os.path.dirname(f) for f in files}) <= 4 and len(files) <= 32
+
+
+def test_requested_build_becomes_current(spark, sf01):
+    wh = jobs.warehouse(spark, sf01)
+    counts = [wh.fact_sales("2026-01-01 00:00:00", day).count() for day in ("2025-12-15", "2025-06-15", "2025-12-15")]
+    assert counts[0] == counts[2] < counts[1]
+    assert spark.table(wh.catalog_name("fact_sales")).count() == wh.table("fact_sales").read().count() == counts[0]
