@@ -265,3 +265,16 @@ STAR_SALES_VIEW_SQL = _WITH_STAR + (
     "strftime(f.sold_at, '%a') AS weekday FROM fact f "
     "LEFT JOIN customers c ON f.customer_id = c.customer_id "
     "LEFT JOIN products p ON f.product_id = p.product_id")
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_retention(_fact(spark, source_dir))
+
+
+CUSTOMER_RETENTION_SQL = _WITH_FACT + (
+    ", m AS (SELECT DISTINCT customer_id, year(sold_at) * 12 + month(sold_at) - 1 AS month FROM fact "
+    "WHERE customer_id IS NOT NULL AND sold_at IS NOT NULL), "
+    "c AS (SELECT month, min(month) OVER (PARTITION BY customer_id) AS first FROM m), "
+    "g AS (SELECT first, CAST(month - first AS INT) AS months_since, count(*) AS customers FROM c GROUP BY 1, 2) "
+    "SELECT printf('%04d-%02d', first // 12, first % 12 + 1) AS cohort_month, months_since, customers, "
+    "customers / max(customers) FILTER (months_since = 0) OVER (PARTITION BY first) AS retention FROM g")

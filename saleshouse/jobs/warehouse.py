@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from saleshouse.jobs import settings
 from saleshouse.operators.incremental import newer_than, upsert, upsert_actions
-from saleshouse.plans import audits
+from saleshouse.plans import audits, warehouse as plans
 from saleshouse.plans.warehouse import CATALOG_NAMES, Warehouse, silver_batch
 from saleshouse.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALES, read_bronze
 from saleshouse.sources.tables import register
@@ -57,6 +57,14 @@ DIM_CUSTOMER_SQL = (
     f"TIMESTAMP '{settings.RUN_AT}' AS inserted_at FROM ("
     + _newest_per_key_sql(list(CUSTOMERS.silver_columns), "customer_id", f"({SILVER_CUSTOMERS_SQL})", "group")
     + ")")
+_ATTRIBUTES = "name, age, gender, marital_status, city, state"
+_TIES = ", ".join(f"{c} DESC NULLS LAST" for c in CUSTOMERS.silver_columns if c not in ("customer_id", "processed_at"))
+DIM_CUSTOMER_HISTORY_SQL = (
+    f"WITH one AS (SELECT *, row_number() OVER (PARTITION BY customer_id, processed_at ORDER BY {_TIES}) AS n FROM customer_feed "
+    f"WHERE customer_id IS NOT NULL), v AS (SELECT customer_id, {_ATTRIBUTES}, processed_at, row({_ATTRIBUTES}) IS DISTINCT FROM "
+    f"lag(row({_ATTRIBUTES})) OVER (PARTITION BY customer_id ORDER BY processed_at) AS changed FROM one WHERE n = 1) "
+    f"SELECT customer_id, {_ATTRIBUTES}, processed_at AS valid_from, lead(processed_at) OVER (PARTITION BY customer_id "
+    "ORDER BY processed_at) AS valid_to FROM v WHERE changed")
 DIM_PRODUCT_SQL = (
     "SELECT product_id, product_name, category, unit_price, "
     f"TIMESTAMP '{settings.RUN_AT}' AS inserted_at FROM ("
@@ -103,6 +111,16 @@ def build_dim_customer(spark: SparkSession, source_dir: str, at: str = settings.
     return warehouse(spark, source_dir).dim_customer(at)
 
 
+def build_dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each customer with its period of validity, stored and registered by name."""
+    return warehouse(spark, source_dir).dim_customer_history()
+
+
+def conform_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver customers with one spelling of each attribute value."""
+    return plans.conform_customers(warehouse(spark, source_dir).load_silver(CUSTOMERS))
+
+
 def build_dim_product(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> DataFrame:
     return warehouse(spark, source_dir).dim_product(at)
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from saleshouse.functions.columns import (MONTH_LABELS, WEEKDAY_LABELS, age_band, cents, date_literal,
                                           money_sum, ratio, weekday_position, year_month)
@@ -209,3 +209,19 @@ def age_vs_ticket(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value)[:10])
+
+
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """For each month of first purchases, how many of its customers buy again so many months later.
+
+    A customer becomes one row with the set of months they bought in, which has one entry a month at most, so
+    one shuffle of partly reduced rows gives both the first month and the later ones.
+    """
+    month = F.year("sold_at") * 12 + F.month("sold_at") - 1
+    bought = (fact.where(F.col("customer_id").isNotNull() & F.col("sold_at").isNotNull())
+              .groupBy("customer_id").agg(F.collect_set(month).alias("months")))
+    later = bought.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
+    counts = later.groupBy("first", (F.col("month") - F.col("first")).alias("months_since")).agg(F.count("*").alias("customers"))
+    whole = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("first"))
+    return counts.select(F.format_string("%04d-%02d", F.floor(F.col("first") / 12), F.col("first") % 12 + 1).alias("cohort_month"),
+                         "months_since", "customers", (F.col("customers") / whole).alias("retention"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import unicodedata
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from saleshouse.functions.columns import english_weekday, ntz_literal
 from saleshouse.operators.incremental import (high_water_mark, latest_per_key, newer_than, upsert,
@@ -73,6 +74,56 @@ def dim_customer(silver_customers: DataFrame, at) -> DataFrame:
             .select(*DIM_CUSTOMER_COLUMNS, ntz_literal(at).alias("inserted_at")))
 
 
+def dim_customer_history(bronze_customers: DataFrame) -> DataFrame:
+    """Every version of every customer with its period of validity; ``valid_to`` is null for the current one.
+
+    A delivery starts a version if it changes name, age, gender, marital status, city or state. Of rows of one
+    customer with the same ingestion time, the one that silver would take counts. One shuffle by customer serves
+    all steps.
+    """
+    attributes = [c for c in DIM_CUSTOMER_COLUMNS if c != "customer_id"]
+    ties = [F.col(c).desc_nulls_last() for c in CUSTOMERS.silver_columns if c not in ("customer_id", PROCESSED_AT)]
+    rows = bronze_customers.where(F.col("customer_id").isNotNull()).select(*CUSTOMERS.silver_columns).repartition("customer_id")
+    first = F.row_number().over(Window.partitionBy("customer_id", PROCESSED_AT).orderBy(*ties))
+    in_time = Window.partitionBy("customer_id").orderBy(PROCESSED_AT)
+    own = F.struct(*attributes)
+    versions = (rows.withColumn("_first", first).where("_first = 1")
+                .withColumn("_changed", ~own.eqNullSafe(F.lag(own).over(in_time))).where("_changed"))
+    return versions.select("customer_id", *attributes, F.col(PROCESSED_AT).alias("valid_from"),
+                           F.lead(PROCESSED_AT).over(in_time).alias("valid_to"))
+
+
+def _plain(text: Column) -> Column:
+    """Lower case without accents, composed or not."""
+    letters = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in range(0xC0, 0x250)}
+    accented = {a: b for a, b in letters.items() if a != b}
+    return F.lower(F.translate(F.regexp_replace(text, r"\p{M}", ""), "".join(accented), "".join(accented.values())))
+
+
+def conform_customers(silver_customers: DataFrame) -> DataFrame:
+    """Silver customers with one spelling of each gender, marital status and state, so that no group is split.
+
+    All text is trimmed. E-mails become lower case, and tax ids of eleven digits lose their punctuation. Values
+    that are none of the known labels stay as trimmed.
+    """
+    blank = r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$"
+    trimmed = silver_customers.select(*[
+        F.regexp_replace(f.name, blank, "").alias(f.name) if f.dataType.typeName() == "string" else F.col(f.name)
+        for f in silver_customers.schema])
+
+    def label(column: str, labels: tuple[str, ...]) -> Column:
+        plain = _plain(F.col(column))
+        return F.coalesce(*[F.when(plain == _plain(F.lit(name)), name) for name in labels], F.col(column))
+
+    digits = F.regexp_replace("tax_id", r"(?U)[.\-\s\p{Z}]", "")
+    return trimmed.withColumns({
+        "gender": label("gender", ("Masculino", "Feminino")),
+        "marital_status": label("marital_status", ("Solteiro", "Casado", "Divorciado", "Viúvo")),
+        "state": F.when(F.col("state").rlike("^[A-Za-z]{2}$"), F.upper("state")).otherwise(F.col("state")),
+        "email": F.lower("email"),
+        "tax_id": F.when(digits.rlike("^[0-9]{11}$"), digits).otherwise(F.col("tax_id"))})
+
+
 def dim_product(silver_products: DataFrame, at) -> DataFrame:
     """Product dimension: name, category and price per product, and the insertion stamp ``at``."""
     return (_current_per_key(silver_products, "product_id")
@@ -132,6 +183,7 @@ CATALOG_NAMES = {
     "silver_products": "tb_sv_products",
     "silver_sales": "tb_sv_sales",
     "dim_customer": "tb_gd_dim_customer",
+    "dim_customer_history": "tb_gd_dim_customer_history",
     "dim_product": "tb_gd_dim_product",
     "dim_time": "tb_gd_dim_time",
     "fact_sales": "tb_gd_fact_sales",
@@ -299,6 +351,10 @@ class Warehouse:
         source = self._refresh_silver(CUSTOMERS)
         return self._gold("dim_customer", lambda: dim_customer(self._silver(CUSTOMERS), at), [source], at)
 
+    def dim_customer_history(self) -> DataFrame:
+        source = self._refresh_silver(CUSTOMERS)
+        return self._gold("dim_customer_history", lambda: dim_customer_history(self.bronze(CUSTOMERS)), [source], "")
+
     def dim_product(self, at) -> DataFrame:
         """Stored with schema evolution: columns the stored table has and new rows lack stay, as nulls."""
         source = self._refresh_silver(PRODUCTS)

@@ -250,3 +250,17 @@ def test_clustering_goes_on_past_its_iteration_limit(spark):
                                  "customer_id long, age int, frequency long, avg_ticket double")
     short, long = (sorted(map(tuple, segment_customers(rows, max_iter=n, restarts=2).collect())) for n in (1, 200))
     assert short == long
+
+
+def test_conformed_customers(spark):
+    """Made-up attributes in odd spellings; conforming again changes nothing."""
+    from saleshouse.plans.warehouse import conform_customers
+
+    rows = [(" Ana\u00a0", " masculino", "VIU\u0301VO ", "sp", "A@B.C", "123.456.789-01"), ("\t", "Outro", "vi\u00favo", "S\u00e3", None, "12-3"),
+            (None, "FEMININO", "Viuvo", "sao", " x ", "123 456 789 01 ")]
+    table = spark.createDataFrame(rows, "name string, gender string, marital_status string, state string, email string, tax_id string")
+    once = conform_customers(table)
+    assert list(map(tuple, once.collect())) == [
+        ("Ana", "Masculino", "Vi\u00favo", "SP", "a@b.c", "12345678901"), ("", "Outro", "Vi\u00favo", "S\u00e3", None, "12-3"),
+        (None, "Feminino", "Vi\u00favo", "sao", "x", "12345678901")]
+    assert conform_customers(once).collect() == once.collect()

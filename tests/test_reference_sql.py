@@ -43,6 +43,8 @@ CASES = {
     "top_states_by_revenue": (reports.top_states_by_revenue, reports.TOP_STATES_BY_REVENUE_SQL),
     "state_product_revenue": (reports.state_product_revenue, reports.STATE_PRODUCT_REVENUE_SQL),
     "state_category_revenue": (reports.state_category_revenue, reports.STATE_CATEGORY_REVENUE_SQL),
+    "customer_retention": (reports.customer_retention, reports.CUSTOMER_RETENTION_SQL),
+    "build_dim_customer_history": (warehouse.build_dim_customer_history, warehouse.DIM_CUSTOMER_HISTORY_SQL),
     "top_customers_by_revenue": (reports.top_customers_by_revenue, reports.TOP_CUSTOMERS_BY_REVENUE_SQL),
     "customer_recency": (reports.customer_recency, reports.CUSTOMER_RECENCY_SQL),
     "customer_frequency": (reports.customer_frequency, reports.CUSTOMER_FREQUENCY_SQL),
