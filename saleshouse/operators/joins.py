@@ -5,8 +5,9 @@ shuffled join every row of a key meets in one task, so such a key turns one task
 :func:`join_dimension` therefore:
 
 1. broadcasts the dimension when its estimated size is under a limit (the size is checked, not assumed);
-2. otherwise finds the hot keys, those holding at least ``hot_share`` of the fact's rows. There are at
-   most ``1 / hot_share`` of them, so that list is safe to broadcast. Fact rows of hot keys get a salt
+2. otherwise finds the hot keys, those holding at least ``hot_share`` of the fact's rows, or more rows
+   than one task should get (``HOT_ROWS``). They are few, at most one for so many rows of the fact, so
+   that list is safe to broadcast. Fact rows of hot keys get a salt
    (a hash of the row, modulo ``salts``), the dimension rows of hot keys are copied once per salt, and
    the join runs on (key, salt). A hot key is spread over ``salts`` tasks; other keys keep salt 0.
 
@@ -26,14 +27,16 @@ from pyspark.sql import types as T
 BROADCAST_BYTES = 64 * 1024 * 1024
 # A key is hot when it holds at least this share of the fact's rows.
 HOT_SHARE = 0.001
+# ... or so many rows, however large the fact is.
+HOT_ROWS = 20_000_000
 # Number of tasks a hot key is spread over.
 SALTS = 64
 
 
 def _width(kind: T.DataType) -> int:
-    """Bytes a value of ``kind`` takes in a broadcast hash relation, roughly (strings: 32 bytes)."""
+    """Bytes a value of ``kind`` takes in a broadcast hash relation, roughly; strings without their text."""
     if isinstance(kind, (T.StringType, T.BinaryType)):
-        return 32
+        return 16
     if isinstance(kind, T.DecimalType):
         return 16
     if isinstance(kind, (T.ArrayType, T.MapType, T.StructType)):
@@ -42,15 +45,18 @@ def _width(kind: T.DataType) -> int:
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Row count times an estimated row width: one counting job over ``df``."""
+    """Row count times the width of a row's fixed parts, plus the measured length of all text: one job."""
     width = sum(_width(f.dataType) for f in df.schema.fields) + 16
-    return df.count() * width
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields
+             if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    rows, text = df.agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(0)).cast("bigint"))).first()
+    return rows * width + (text or 0)
 
 
 def hot_keys(fact: DataFrame, key: str, hot_share: float = HOT_SHARE) -> DataFrame:
-    """Keys holding at least ``hot_share`` of the fact's rows: at most ``1 / hot_share`` rows."""
+    """Keys holding at least ``hot_share`` of the fact's rows, or ``HOT_ROWS`` of them."""
     total = fact.count()
-    threshold = max(1, math.ceil(total * hot_share))
+    threshold = max(1, min(math.ceil(total * hot_share), HOT_ROWS))
     return (fact.where(F.col(key).isNotNull()).groupBy(key).count()
             .where(F.col("count") >= threshold).select(key))
 
