@@ -11,10 +11,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from saleshouse.plans import audits
+from saleshouse.jobs import settings
+from saleshouse.plans import audits, star
 from saleshouse.sources import delivery_files
-from saleshouse.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALE_FILE_SCHEMA, SALES, read_bronze
-from saleshouse.plans.warehouse import SILVER_KEY_RANGE
+from saleshouse.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALE_FILE_SCHEMA, SALES, bronze_path, read_bronze
+from saleshouse.plans.warehouse import SILVER_KEY_RANGE, Warehouse
 from saleshouse.sources.tables import KeyRangeTable, shared_folder
 from saleshouse.streaming import ingest
 
@@ -30,22 +31,42 @@ def feed_landing(landing: str, feed_name: str) -> str:
 
 # -- streaming into bronze ---------------------------------------------------------------------------
 def drain_into_bronze(spark: SparkSession, landing: str, feed_name: str, table_path: str,
-                      checkpoint: str) -> None:
+                      checkpoint: str, one_stamp: bool = True) -> None:
     """Take every delivery landed so far (and not taken before) into the bronze table, then stop."""
     feed = FEEDS[feed_name]
-    query = ingest.append_stream(ingest.stream_feed(spark, feed, feed_landing(landing, feed_name)),
-                                 table_path, checkpoint)
+    query = ingest.append_deliveries(ingest.stream_feed(spark, feed, feed_landing(landing, feed_name)), feed,
+                                     table_path, checkpoint, one_stamp=one_stamp)
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
 
 
+def bronze_rows(spark: SparkSession, table_path: str, feed_name: str) -> DataFrame:
+    """The rows of a bronze table filled by :func:`drain_into_bronze`."""
+    schema = FEEDS[feed_name].bronze_schema()
+    return spark.read.schema(schema).parquet(table_path).select(*schema.names)
+
+
 def stream_bronze(spark: SparkSession, landing: str, feed_name: str) -> DataFrame:
     """Ingest a feed's landed deliveries as a stream into a new bronze table and return its rows."""
     run = run_folder(spark, f"bronze-{feed_name}")
-    table, checkpoint = f"{run}/table", f"{run}/checkpoint"
-    drain_into_bronze(spark, landing, feed_name, table, checkpoint)
-    return spark.read.schema(FEEDS[feed_name].bronze_schema()).parquet(table)
+    drain_into_bronze(spark, landing, feed_name, f"{run}/table", f"{run}/checkpoint")
+    return bronze_rows(spark, f"{run}/table", feed_name)
+
+
+def landing_to_gold(spark: SparkSession, landing: str, bronze_dir: str, checkpoints: str,
+                    at: str = settings.RUN_AT) -> DataFrame:
+    """Carry newly landed deliveries through the whole warehouse; returns every sale with its attributes.
+
+    The deliveries of each feed are appended to its bronze table in ``bronze_dir``, silver takes the new rows, and
+    the dimensions and the full-history fact are built from silver. Run it again whenever more deliveries have
+    landed: only those are read. ``checkpoints`` holds one checkpoint per feed.
+    """
+    for feed in FEEDS.values():
+        drain_into_bronze(spark, landing, feed.name, bronze_path(bronze_dir, feed), f"{checkpoints}/{feed.name}",
+                          one_stamp=False)
+    wh = Warehouse.for_source(spark, bronze_dir)
+    return star.star_sales_view(wh.fact_sales_history(at), wh.dim_customer(at), wh.dim_product(at), wh.dim_time())
 
 
 def ingest_named_bronze_tables(spark: SparkSession, landing: str, database: str | None = None) -> DataFrame:

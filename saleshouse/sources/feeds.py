@@ -118,6 +118,10 @@ SALES = Feed(
 FEEDS = {feed.name: feed for feed in (CUSTOMERS, PRODUCTS, SALES)}
 
 
+def bronze_path(source_dir: str, feed: Feed) -> str:
+    return f"{source_dir.rstrip('/')}/{feed.bronze_table}.parquet"
+
+
 def read_bronze(spark, source_dir: str, feed: Feed):
     """The stored bronze table of a feed, ``<source_dir>/<bronze_table>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{feed.bronze_table}.parquet")
+    return spark.read.parquet(bronze_path(source_dir, feed))

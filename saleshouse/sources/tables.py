@@ -343,9 +343,10 @@ class KeyRangeTable:
             if database:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
             location = self.data.replace("'", "\\'")
-            # Partitioning is inferred from the folders; the catalog only lists partitions it has been
-            # told about, hence the recovery after every load.
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} USING parquet LOCATION '{location}'")
+            # The schema is stated, since a table without rows has no file to take it from.
+            fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} ({fields}, {self.KEYLESS} bigint, {self.RANGE} bigint) USING parquet "
+                           f"PARTITIONED BY ({self.KEYLESS}, {self.RANGE}) LOCATION '{location}'")
         if known and written is not None:
             fs, _ = _hadoop_path(self.spark, self.data)
             parts = [f"PARTITION ({self.KEYLESS}={load}, {self.RANGE}={n})" for load, n in written

@@ -76,6 +76,55 @@ def test_restart_takes_each_file_once(spark, tmp_path):
     assert stamps["sales_20260102_000_0.csv"] > stamps["sales_20260101_000_0.csv"]
 
 
+def _part(landing, delivery, part, write, order_ids):
+    """Write one part file of a made-up sales delivery, named as Spark names the files of one write."""
+    folder = os.path.join(landing, "sales", f"file_name={delivery}")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, f"part-{part:05d}-{write * 8}-{write * 4}-{write * 4}-{write * 4}-{write * 12}.c000.txt"), "w") as f:
+        f.write("\n".join([HEADER] + [f"{n},1,1,1,1.0,1.0,2026-01-01 08:00:00" for n in order_ids]) + "\n")
+
+
+def test_a_delivery_folder_landed_again_is_not_taken_twice(spark, tmp_path):
+    landing, table, checkpoint = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "checkpoint")
+
+    def taken():
+        ingestion.drain_into_bronze(spark, landing, "sales", table, checkpoint)
+        return sorted(r.order_id for r in ingestion.bronze_rows(spark, table, "sales").collect())
+
+    _part(landing, "a.csv", 0, "a", [1, 2])
+    assert taken() == [1, 2]
+    _part(landing, "a.csv", 0, "b", [1, 2])
+    _part(landing, "b.csv", 0, "c", [3])
+    assert taken() == [1, 2, 3]
+    _part(landing, "b.csv", 1, "c", [4, 4])
+    assert taken() == [1, 2, 3, 4, 4]
+    assert taken() == [1, 2, 3, 4, 4]
+
+
+def test_landing_to_gold_takes_in_each_round(spark, tmp_path):
+    """Made-up deliveries in two rounds, the first with two catalogues that disagree on a price."""
+    landing, bronze, checkpoints = str(tmp_path / "landing"), str(tmp_path / "bronze"), str(tmp_path / "checkpoints")
+    catalogue, people = "product_id,product_name,category,unit_price,brand", "customer_id,name,age,gender,marital_status,city,state"
+
+    def land(feed, name, lines, at):
+        _land(landing, feed, name, lines, folder=False)
+        os.utime(os.path.join(landing, feed, name), (at, at))
+
+    def star():
+        rows = ingestion.landing_to_gold(spark, landing, bronze, checkpoints)
+        return sorted((r.order_id, r.quantity, r.state, r.catalogue_price) for r in rows.collect())
+
+    land("products", "z.csv", [catalogue, "1,Lamp,casa,10.0,Lux"], 1_767_300_000)
+    land("products", "a.csv", [catalogue, "1,Lamp,casa,12.0,Lux"], 1_767_300_060)
+    land("sales", "s1.csv", [HEADER, "1,7,1,1,10.0,10.0,2026-01-01 08:00:00", "2,7,1,1,10.0,10.0,2026-01-01 09:00:00"], 1_767_300_000)
+    assert star() == [(1, 1, None, 12.0), (2, 1, None, 12.0)]
+    land("customers", "c.csv", [people, "7,Ana,30,Feminino,Casado,Rio,RJ"], 1_767_400_000)
+    land("sales", "s2.csv", [HEADER, "2,7,1,3,10.0,30.0,2026-01-01 09:00:00", "1,7,1,0,10.0,0.0,2026-01-01 08:00:00"], 1_767_400_000)
+    second = star()
+    assert second == [(1, 1, "RJ", 12.0), (2, 3, "RJ", 12.0)]
+    assert star() == second
+
+
 def test_named_tables_keep_their_comment_and_brand(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(landing, "customers", "customers_20260101000000_000.csv", [
