@@ -12,7 +12,7 @@ from saleshouse.jobs import settings
 from saleshouse.jobs.warehouse import (DIM_CUSTOMER_SQL, DIM_PRODUCT_SQL, FACT_SALES_HISTORY_SQL,
                                        warehouse)
 from saleshouse.plans import reports, star
-from saleshouse.sources.feeds import SALES, read_bronze
+from saleshouse.sources.feeds import PRODUCTS, SALES, read_bronze
 
 
 def _fact(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> DataFrame:
@@ -245,6 +245,20 @@ def star_sales_view(spark: SparkSession, source_dir: str, at: str = settings.RUN
                                 wh.dim_time())
 
 
+def sale_discounts(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> DataFrame:
+    """Every sale with the catalogue price of its time and the discount given."""
+    return reports.sale_discounts(warehouse(spark, source_dir).fact_view(at), read_bronze(spark, source_dir, PRODUCTS))
+
+
+SALE_DISCOUNTS_SQL = _WITH_FACT + (
+    ", versions AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id, processed_at ORDER BY product_name DESC "
+    "NULLS LAST, category DESC NULLS LAST, unit_price DESC NULLS LAST) AS n FROM product_feed WHERE product_id IS NOT NULL) "
+    "WHERE n = 1), priced AS (SELECT f.*, CASE WHEN v.unit_price > 0 THEN v.unit_price END AS list_price FROM fact f "
+    "ASOF LEFT JOIN versions v ON f.product_id = v.product_id AND f.sold_at >= v.processed_at) "
+    "SELECT order_id, product_id, sold_at, quantity, unit_price, list_price, "
+    "round((list_price - unit_price) * quantity, 2) AS discount FROM priced")
+
+
 def orphan_sales(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> DataFrame:
     wh = warehouse(spark, source_dir)
     return star.orphan_sales(wh.fact_view(at), wh.dim_customer(at), wh.dim_product(at))

@@ -169,6 +169,15 @@ def register_warehouse_tables(spark: SparkSession, source_dir: str, at: str = se
     return counts
 
 
+def fact_sales_partitioned(spark: SparkSession, source_dir: str, at: str = settings.RUN_AT) -> DataFrame:
+    """Store the history fact with one folder per month of sale, for reads of a few months; count each folder's rows."""
+    return warehouse(spark, source_dir).fact_sales_by_month(at).groupBy("sale_month").agg(F.count("*").alias("rows"))
+
+
+FACT_SALES_PARTITIONED_SQL = (f"SELECT strftime(sold_at, '%Y-%m') AS sale_month, count(*) AS rows FROM ({FACT_SALES_HISTORY_SQL}) "
+                              "GROUP BY 1")
+
+
 # ---------------------------------------------------------------------------------------------------
 # Incremental batches and upserts
 # ---------------------------------------------------------------------------------------------------

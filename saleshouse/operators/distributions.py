@@ -25,6 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
+from saleshouse.operators.joins import join_dimension
 from saleshouse.sources.tables import shared_folder
 
 VALUE = "value"
@@ -49,16 +50,12 @@ def value_bucket(value: str | Column) -> Column:
             .otherwise(F.lit(0).cast("bigint")))
 
 
-def value_counts(df: DataFrame, group: str, value: str | Column, weight: str | None = None) -> DataFrame:
-    """The multiset of non-null, non-NaN values per non-null group: (group, value, cnt, bucket).
-
-    ``weight`` names a column of row multiplicities, for input that was already pre-aggregated.
-    """
+def value_counts(df: DataFrame, group: str, value: str | Column) -> DataFrame:
+    """The multiset of non-null, non-NaN values per non-null group: (group, value, cnt, bucket)."""
     v = (F.col(value) if isinstance(value, str) else value).cast("double")
-    w = F.col(weight).cast("bigint") if weight else F.lit(1).cast("bigint")
-    rows = df.select(F.col(group), v.alias(VALUE), w.alias("_w"))
+    rows = df.select(F.col(group), v.alias(VALUE))
     rows = rows.where(F.col(group).isNotNull() & F.col(VALUE).isNotNull() & ~F.isnan(VALUE))
-    return (rows.groupBy(group, VALUE).agg(F.sum("_w").alias(COUNT))
+    return (rows.groupBy(group, VALUE).agg(F.count("*").alias(COUNT))
             .withColumn(BUCKET, value_bucket(VALUE)))
 
 
@@ -105,16 +102,11 @@ def quantiles_from_counts(counts: DataFrame, group: str, probs: Sequence[float],
 
 
 def _fences(counts: DataFrame, group: str) -> DataFrame:
+    """Size, quartiles and fences per group, written once: a small table that several steps use."""
     q = quantiles_from_counts(counts, group, (0.25, 0.5, 0.75), ("q1", "median", "q3"))
     iqr = F.col("q3") - F.col("q1")
-    return (q.withColumn("low_fence", F.col("q1") - F.lit(1.5) * iqr)
-            .withColumn("high_fence", F.col("q3") + F.lit(1.5) * iqr))
-
-
-def _fences_per_bucket(counts: DataFrame, group: str, fences: DataFrame) -> DataFrame:
-    """The fences copied onto every occupied (group, bucket): both inputs are small."""
-    occupied = counts.select(group, BUCKET).distinct()
-    return occupied.join(fences.select(group, "low_fence", "high_fence"), group)
+    return _materialized(q.withColumn("low_fence", F.col("q1") - F.lit(1.5) * iqr)
+                         .withColumn("high_fence", F.col("q3") + F.lit(1.5) * iqr))
 
 
 def _materialized(df: DataFrame) -> DataFrame:
@@ -124,21 +116,20 @@ def _materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def box_summary(df: DataFrame, group: str, value: str | Column, weight: str | None = None) -> DataFrame:
-    """Box-plot summary per non-null group of ``value`` (``weight``: optional row multiplicities).
+def box_summary(df: DataFrame, group: str, value: str | Column) -> DataFrame:
+    """Box-plot summary per non-null group of ``value``.
 
     Columns: group, n, q1, median, q3, whisker_low, whisker_high, outliers. The value multiset is
-    materialized once (it is read by the quantile search, the fences and the whiskers).
+    materialized once (it is read by the quantile search and the whiskers).
     """
-    counts = _materialized(value_counts(df, group, value, weight))
+    counts = _materialized(value_counts(df, group, value))
     fences = _fences(counts, group)
-    per_bucket = _fences_per_bucket(counts, group, fences)
     v = F.col(VALUE)
     inside_low = F.min(F.when(v >= F.col("low_fence"), v))
     inside_high = F.max(F.when(v <= F.col("high_fence"), v))
     outside = F.sum(F.when((v < F.col("low_fence")) | (v > F.col("high_fence")), F.col(COUNT))
                     .otherwise(F.lit(0)))
-    edges = (counts.join(per_bucket, [group, BUCKET])
+    edges = (join_dimension(counts, fences.select(group, "low_fence", "high_fence"), group)
              .groupBy(group).agg(inside_low.alias("_wl"), inside_high.alias("_wh"),
                                  outside.alias("outliers")))
     return (fences.join(edges, group)
@@ -149,14 +140,18 @@ def box_summary(df: DataFrame, group: str, value: str | Column, weight: str | No
 
 
 def box_outliers(df: DataFrame, group: str, value: str, keep: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``value`` lies outside its group's box-plot fences: group, keep..., value."""
-    counts = _materialized(value_counts(df, group, value))
-    per_bucket = _fences_per_bucket(counts, group, _fences(counts, group))
-    rows = (df.where(F.col(group).isNotNull() & F.col(value).isNotNull() & ~F.isnan(value))
-            .select(group, *keep, value)
-            .withColumn(BUCKET, value_bucket(F.col(value).cast("double"))))
+    """Rows of ``df`` whose ``value`` lies outside its group's box-plot fences: group, keep..., value.
+
+    Values inside the narrowest fences of all groups are left out first. That filter names only ``value``, so it
+    reaches the scan, and the joins see little more than the outliers.
+    """
+    fences = _fences(value_counts(df, group, value), group).select(group, "low_fence", "high_fence")
+    low, high = fences.agg(F.max("low_fence"), F.min("high_fence")).first()
+    if low is None:
+        return df.select(group, *keep, value).limit(0)
     v = F.col(value)
-    return (rows.join(per_bucket, [group, BUCKET])
+    rows = df.where(((v < low) | (v > high)) & ~F.isnan(value)).where(F.col(group).isNotNull()).select(group, *keep, value)
+    return (join_dimension(rows, fences, group)
             .where((v < F.col("low_fence")) | (v > F.col("high_fence")))
             .select(group, *keep, value))
 
@@ -175,14 +170,17 @@ def approx_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[floa
     return agg.select(group, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 
 
-def _scalar_stats(values: DataFrame) -> dict:
-    return values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-                      F.stddev_samp("v").alias("s")).first().asDict()
-
-
-def _numeric(df: DataFrame, value: str) -> DataFrame:
-    return (df.select(F.col(value).cast("double").alias("v"))
-            .where(F.col("v").isNotNull() & ~F.isnan("v")))
+def _numeric_counts(df: DataFrame, value: str) -> tuple[DataFrame, dict]:
+    """How often each value occurs (v, c), written once, and n, lo, hi, s (sample standard deviation) over all rows."""
+    counts = _materialized(df.select(F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
+                           .groupBy("v").agg(F.count("*").alias("c")))
+    stats = counts.agg(F.sum("c").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
+                       F.try_divide(F.sum(F.col("v") * F.col("c")), F.sum("c")).alias("mean")).first().asDict()
+    squares = None
+    if stats["n"] is not None and stats["n"] > 1:
+        squares = counts.agg(F.sum(F.col("c") * F.pow(F.col("v") - F.lit(stats["mean"]), 2))).first()[0]
+    stats["s"] = None if squares is None else math.sqrt(squares / (stats["n"] - 1))
+    return counts, stats
 
 
 def histogram(spark: SparkSession, df: DataFrame, value: str, bins: int = 20) -> DataFrame:
@@ -191,8 +189,7 @@ def histogram(spark: SparkSession, df: DataFrame, value: str, bins: int = 20) ->
     Bins span [min, max], numbered from 1; the maximum falls in the last bin; empty bins have n = 0.
     A constant column uses the range [v − 0.5, v + 0.5]. Only min and max reach the driver.
     """
-    values = _numeric(df, value)
-    stats = _scalar_stats(values)
+    values, stats = _numeric_counts(df, value)
     lo, hi = stats["lo"], stats["hi"]
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
@@ -202,7 +199,7 @@ def histogram(spark: SparkSession, df: DataFrame, value: str, bins: int = 20) ->
         lo, hi = lo - 0.5, hi + 0.5
     width = (hi - lo) / bins
     slot = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)) + 1, F.lit(bins)).cast("int")
-    counts = values.groupBy(slot.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    counts = values.groupBy(slot.alias("bin")).agg(F.sum("c").alias("n"))
     return (grid.join(counts, "bin", "left")
             .select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
                     (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
@@ -222,14 +219,12 @@ def density(spark: SparkSession, df: DataFrame, value: str, points: int = 200, b
     n < 2 or s = 0. Each distinct value contributes to all points through one array per value, and the
     contributions are summed per point with a map-side aggregate.
     """
-    values = _numeric(df, value)
-    stats = _scalar_stats(values)
+    counts, stats = _numeric_counts(df, value)
     n, s, lo, hi = stats["n"], stats["s"], stats["lo"], stats["hi"]
     if n is None or n < 2 or s is None or s == 0 or math.isnan(s):
         return spark.createDataFrame([], DENSITY_SCHEMA)
     h = s * n ** (-1.0 / 5.0)
     step = (hi - lo) / (points - 1)
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).cast("double").alias("c"))
     kernel = F.transform(
         F.sequence(F.lit(0), F.lit(points - 1)),
         lambda i: F.col("c") * F.exp(F.lit(-0.5) * F.pow((F.lit(lo) + i * F.lit(step) - F.col("v")) / F.lit(h), 2)))

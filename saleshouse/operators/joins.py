@@ -45,10 +45,12 @@ def _width(kind: T.DataType) -> int:
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Row count times the width of a row's fixed parts, plus the measured length of all text: one job."""
+    """Row count times the width of a row's fixed parts, plus the measured length of all text and arrays: one job."""
     width = sum(_width(f.dataType) for f in df.schema.fields) + 16
     texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema.fields
              if isinstance(f.dataType, (T.StringType, T.BinaryType))]
+    texts += [F.coalesce(F.size(f.name), F.lit(0)) * _width(f.dataType.elementType) for f in df.schema.fields
+              if isinstance(f.dataType, T.ArrayType)]
     rows, text = df.agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(0)).cast("bigint"))).first()
     return rows * width + (text or 0)
 

@@ -14,20 +14,14 @@ from saleshouse.plans.reports import customer_frequency, customer_recency, state
 
 
 def _amounts_by(fact: DataFrame, customers: DataFrame, attribute: str) -> DataFrame:
-    """(attribute, amount, copies): the multiset of sale amounts per customer attribute.
-
-    Sales are first counted per (customer, amount) on the map side, so a customer with a huge share of
-    the sales reaches the join as at most one row per distinct amount.
-    """
-    per_customer = (fact.where(F.col("customer_id").isNotNull())
-                    .groupBy("customer_id", "amount").agg(F.count(F.lit(1)).alias("copies")))
-    joined = join_dimension(per_customer, customers.select("customer_id", attribute), "customer_id")
-    return joined.select(attribute, "amount", "copies")
+    """(attribute, amount) of every sale of a known customer."""
+    return join_dimension(fact.select("customer_id", "amount"), customers.select("customer_id", attribute),
+                          "customer_id").select(attribute, "amount")
 
 
 def amount_box(fact: DataFrame, customers: DataFrame, attribute: str) -> DataFrame:
     """Box-plot summary of sale amount per value of a customer attribute, exactly as stored."""
-    return dist.box_summary(_amounts_by(fact, customers, attribute), attribute, "amount", weight="copies")
+    return dist.box_summary(_amounts_by(fact, customers, attribute), attribute, "amount")
 
 
 def product_revenue_box_by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
@@ -45,9 +39,7 @@ def amount_outliers(fact: DataFrame, customers: DataFrame, attribute: str = "gen
 def amount_quartiles_approx(fact: DataFrame, customers: DataFrame, attribute: str = "gender",
                             accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of sale amount per customer attribute, with bounded memory per group."""
-    rows = join_dimension(fact.select("customer_id", "amount"),
-                          customers.select("customer_id", attribute), "customer_id")
-    return dist.approx_quantiles(rows, attribute, "amount", (0.25, 0.5, 0.75), ("q1", "median", "q3"),
+    return dist.approx_quantiles(_amounts_by(fact, customers, attribute), attribute, "amount", (0.25, 0.5, 0.75), ("q1", "median", "q3"),
                                  accuracy)
 
 

@@ -122,6 +122,23 @@ def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
             .orderBy("category"))
 
 
+def sale_discounts(fact: DataFrame, bronze_products: DataFrame) -> DataFrame:
+    """Every sale beside the catalogue price in force when it was made, and what the difference cost.
+
+    A product becomes one row that lists its prices by the time they came into force, so the join keeps one row per
+    sale and a popular product is spread like any hot key. Of catalogue rows with the same ingestion time, the one
+    that silver would take counts. A price that is missing or not above 0 gives none.
+    """
+    version = F.max(F.struct("product_name", "category", "unit_price"))
+    prices = (bronze_products.where(F.col("product_id").isNotNull()).groupBy("product_id", "processed_at").agg(version.alias("v"))
+              .groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct("processed_at", "v.unit_price"))).alias("prices")))
+    joined = join_dimension(fact.select("order_id", "product_id", "sold_at", "quantity", "unit_price"), prices, "product_id", "left")
+    in_force = F.get(F.reverse(F.filter("prices", lambda p: p["processed_at"] <= F.col("sold_at"))), F.lit(0))["unit_price"]
+    priced = joined.withColumn("list_price", F.when(in_force > 0, in_force))
+    return priced.select("order_id", "product_id", "sold_at", "quantity", "unit_price", "list_price",
+                         F.round((F.col("list_price") - F.col("unit_price")) * F.col("quantity"), 2).alias("discount"))
+
+
 def price_orders(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Every sale priced at the current catalogue price: amount it should have, rounded half up."""
     catalogue = products.select("product_id", F.col("unit_price").alias("catalogue_price"))
@@ -153,20 +170,18 @@ def top_states_by_revenue(fact: DataFrame, customers: DataFrame, k: int = 10) ->
 
 def state_product_revenue(fact: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue per customer state and product."""
-    per_pair = _revenue_per(fact.where(F.col("customer_id").isNotNull()), "customer_id", "product_id")
-    joined = per_pair.join(customers.select("customer_id", "state"), "customer_id")
-    return (joined.groupBy("state", "product_id")
-            .agg(F.sum("_revenue").cast("double").alias("revenue")))
+    joined = join_dimension(fact.select("customer_id", "product_id", "amount"), customers.select("customer_id", "state"),
+                            "customer_id")
+    return joined.groupBy("state", "product_id").agg(money_sum("amount").alias("revenue"))
 
 
 def state_category_revenue(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue and units per customer state and product category, for sales of known customers and
-    products. The fact is first reduced to one row per (customer, product), so the joins see at most
-    that many rows however many sales a customer has."""
-    per_pair = _revenue_per(fact.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull()),
-                            "customer_id", "product_id")
-    joined = (per_pair.join(customers.select("customer_id", "state"), "customer_id")
-              .join(products.select("product_id", "category"), "product_id"))
+    products."""
+    per_product = _revenue_per(
+        join_dimension(fact.select("customer_id", "product_id", "amount", "quantity"), customers.select("customer_id", "state"),
+                       "customer_id"), "state", "product_id")
+    joined = join_dimension(per_product, products.select("product_id", "category"), "product_id")
     return (joined.groupBy("state", "category")
             .agg(F.sum("_revenue").cast("double").alias("revenue"), F.sum("_units").cast("bigint").alias("units")))
 

@@ -22,7 +22,7 @@ from saleshouse.operators.incremental import (high_water_mark, latest_per_key, n
                                               valid_sales)
 from saleshouse.sources.feeds import CUSTOMERS, FEEDS, PROCESSED_AT, PRODUCTS, SALES, Feed, read_bronze
 from saleshouse.operators.joins import BROADCAST_BYTES
-from saleshouse.sources.tables import (KeyRangeTable, StoredTable, _hadoop_path, register, shared_folder,
+from saleshouse.sources.tables import (KeyRangeTable, StoredTable, catalog_location, register, register_folders, shared_folder,
                                       workspace_for)
 
 DIM_CUSTOMER_COLUMNS = ("customer_id", "name", "age", "gender", "marital_status", "city", "state")
@@ -188,6 +188,7 @@ CATALOG_NAMES = {
     "dim_time": "tb_gd_dim_time",
     "fact_sales": "tb_gd_fact_sales",
     "fact_sales_history": "tb_gd_fact_sales_history",
+    "fact_sales_by_month": "tb_gd_fact_sales_by_month",
     "customer_segments": "tb_gd_customer_segments",
 }
 
@@ -379,6 +380,18 @@ class Warehouse:
         source = self._refresh_silver(SALES)
         return self._gold("fact_sales_history", lambda: self._sales_fact(at, full_history=True), [source], at)
 
+    def fact_sales_by_month(self, at) -> DataFrame:
+        """The full-history fact with one folder per month of sale (``sale_month``, yyyy-MM; null without a sale time)."""
+        source = self._refresh_silver(SALES)
+        table = self.table("fact_sales_by_month")
+        tag = _digest(source, at)
+        fact = self._sales_fact(at, full_history=True).withColumn("sale_month", F.substring(F.col("sold_at").cast("string"), 1, 7))
+        if table.current_tag() != tag:
+            table.write(fact, tag=tag, folders="sale_month")
+        elif catalog_location(self.spark, table.name) is None:
+            register_folders(self.spark, table.name, table.current_path(), fact.schema, "sale_month")
+        return self.spark.table(table.name)
+
     def fact_view(self, at) -> DataFrame:
         """The full-history fact as a projection of current silver sales (nothing is copied)."""
         self._refresh_silver(SALES)

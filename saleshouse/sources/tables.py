@@ -124,11 +124,12 @@ class StoredTable:
         return None if path is None else self.spark.read.parquet(path)
 
     # -- writes ---------------------------------------------------------------------------------
-    def write(self, df: DataFrame, *, evolve: bool = False, tag: str = "") -> str:
+    def write(self, df: DataFrame, *, evolve: bool = False, tag: str = "", folders: str | None = None) -> str:
         """Replace the table's contents with ``df`` as a new version and return its location.
 
         With ``evolve``, columns that the current version has and ``df`` lacks are kept, null in every
-        new row, and new columns are added at the end.
+        new row, and new columns are added at the end. ``folders`` names a column whose values get a
+        folder each; Spark splits the writing of large ones over several tasks.
         """
         if evolve:
             previous = self.read()
@@ -139,9 +140,14 @@ class StoredTable:
         number = (versions[-1][0] + 1) if versions else 1
         folder = f"v{number:06d}" + (f"-{tag}" if tag else "")
         path = f"{self.root}/{folder}"
-        df.write.mode("errorifexists").parquet(path)
+        if folders:
+            df.hint("rebalance", folders).write.mode("errorifexists").partitionBy(folders).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         _LISTINGS.pop(self.root, None)
-        if self.name:
+        if self.name and folders:
+            register_folders(self.spark, self.name, path, df.schema, folders)
+        elif self.name:
             register(self.spark, self.name, path)
         return path
 
@@ -174,6 +180,21 @@ def register(spark: SparkSession, name: str, path: str) -> None:
     _BOUND[memo] = path
 
 
+def register_folders(spark: SparkSession, name: str, path: str, schema: T.StructType, folders: str) -> None:
+    """Give the catalog name ``name`` to a table at ``path`` that has one folder per value of ``folders``.
+
+    A name that stands for an earlier version is bound anew, because its list of folders belongs to that one. Only the
+    name goes; the files of a table with a stated location stay.
+    """
+    if catalog_location(spark, name) is not None:
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({fields}) USING parquet PARTITIONED BY ({folders}) LOCATION '{location}'")
+    spark.catalog.recoverPartitions(name)
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     fs, hpath = _hadoop_path(spark, path)
     return str(fs.makeQualified(hpath))

@@ -63,3 +63,16 @@ def test_small_batch_merge_does_not_shuffle_the_target(spark, sf01):
     batch = warehouse.silver_batch(SALES, bronze.where(F.col("processed_at") > ntz_literal("2025-12-01 00:00:00")))
     plan = plan_of(upsert(target, batch, "order_id", "processed_at", broadcast_bytes=1 << 30))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_monthly_fact_opens_only_the_months_asked_for(spark, sf01):
+    fact = jobs.warehouse(spark, sf01).fact_sales_by_month("2026-01-01 00:00:00")
+    asked = fact.where("sale_month = '2024-03'")
+    assert asked.select("sale_month").distinct().count() == 1
+    assert re.search(r"PartitionFilters: \[isnotnull\(sale_month", plan_of(asked))
+    history = jobs.build_fact_sales_history(spark, sf01)
+    assert fact.drop("sale_month").exceptAll(history.select(*fact.drop("sale_month").columns)).isEmpty()
+
+
+def test_revenue_by_state_and_product_shuffles_once(spark, sf01):
+    assert plan_of(reports.state_product_revenue(spark, sf01)).count("Exchange hashpartitioning") <= 2

@@ -50,6 +50,8 @@ CASES = {
     "customer_frequency": (reports.customer_frequency, reports.CUSTOMER_FREQUENCY_SQL),
     "customer_rfm": (reports.customer_rfm, reports.CUSTOMER_RFM_SQL),
     "age_vs_ticket": (reports.age_vs_ticket, reports.AGE_VS_TICKET_SQL),
+    "sale_discounts": (reports.sale_discounts, reports.SALE_DISCOUNTS_SQL),
+    "build_fact_sales_by_month": (warehouse.fact_sales_partitioned, warehouse.FACT_SALES_PARTITIONED_SQL),
     "star_sales_view": (reports.star_sales_view, reports.STAR_SALES_VIEW_SQL),
     "orphan_sales": (reports.orphan_sales, reports.ORPHAN_SALES_SQL),
     "amount_box_by_gender": (analysis.amount_box_by_gender, analysis.AMOUNT_BOX_BY_GENDER_SQL),
