@@ -69,6 +69,35 @@ def landing_to_gold(spark: SparkSession, landing: str, bronze_dir: str, checkpoi
     return star.star_sales_view(wh.fact_sales_history(at), wh.dim_customer(at), wh.dim_product(at), wh.dim_time())
 
 
+def withdraw_delivery(spark: SparkSession, bronze_dir: str, delivery: str, at: str = settings.RUN_AT) -> DataFrame:
+    """Take a wrongly delivered sales file back out of the warehouse fed from ``bronze_dir``.
+
+    Its rows leave bronze; silver sales, the time dimension and the history fact are built again from what remains.
+    Returns the orders whose silver row changed: 'restored' with their newest remaining version, or 'removed'.
+    """
+    wh = Warehouse.for_source(spark, bronze_dir)
+    orders = wh.bronze(SALES).where(F.col("source_file") == delivery).select(SALES.key).distinct()
+    before = wh.load_silver(SALES).join(orders, SALES.key, "left_semi").checkpoint()
+    ingest.remove_delivery(spark, SALES, bronze_path(bronze_dir, SALES), delivery, run_folder(spark, "withdrawn"))
+    after = wh.load_silver(SALES)
+    wh.dim_time()
+    wh.fact_sales_history(at)
+    others = [c for c in SALES.silver_columns if c != SALES.key]
+    was = before.select(SALES.key, F.struct(*others).alias("was"))
+    now = after.join(before.select(SALES.key), SALES.key, "left_semi").select(SALES.key, F.struct(*others).alias("now"))
+    return (was.join(now, SALES.key, "left").where(~F.col("was").eqNullSafe(F.col("now")))
+            .select(SALES.key, F.when(F.col("now").isNull(), "removed").otherwise("restored").alias("action"), "now.*"))
+
+
+def withdraw_sale_delivery(spark: SparkSession, source_dir: str, delivery: str | None = None) -> DataFrame:
+    """Copy bronze sales to a warehouse of its own and withdraw ``delivery`` from it (by default the last by name)."""
+    run = run_folder(spark, "withdraw")
+    bronze = read_bronze(spark, source_dir, SALES)
+    delivery = delivery or bronze.agg(F.max("source_file")).first()[0]
+    ingest.start_bronze(bronze, SALES, bronze_path(f"{run}/bronze", SALES), f"{run}/checkpoint")
+    return withdraw_delivery(spark, f"{run}/bronze", delivery or "")
+
+
 def ingest_named_bronze_tables(spark: SparkSession, landing: str, database: str | None = None) -> DataFrame:
     """Stream the three feeds into named, commented bronze tables without stamps; count their rows."""
     run = run_folder(spark, "named-bronze")

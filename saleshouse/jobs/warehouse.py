@@ -51,6 +51,12 @@ def _silver_sql(feed, where: str = "TRUE") -> str:
 SILVER_CUSTOMERS_SQL = _silver_sql(CUSTOMERS)
 SILVER_PRODUCTS_SQL = _silver_sql(PRODUCTS)
 SILVER_SALES_SQL = _silver_sql(SALES)
+# Orders that change when the last sales delivery is withdrawn.
+WITHDRAW_SALE_DELIVERY_SQL = (
+    f"WITH b AS ({SILVER_SALES_SQL}), a AS ({_silver_sql(SALES, 'source_file < (SELECT max(source_file) FROM sale_feed)')}) "
+    "SELECT b.order_id, CASE WHEN a.order_id IS NULL THEN 'removed' ELSE 'restored' END AS action, a.customer_id, a.product_id, "
+    "a.quantity, a.unit_price, a.amount, a.sold_at, a.processed_at FROM b LEFT JOIN a ON a.order_id = b.order_id "
+    "WHERE b.order_id IS NOT NULL AND b IS DISTINCT FROM a")
 
 DIM_CUSTOMER_SQL = (
     "SELECT customer_id, name, age, gender, marital_status, city, state, "

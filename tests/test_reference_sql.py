@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from saleshouse.jobs import analysis, reports, warehouse
+from saleshouse.jobs import analysis, ingestion, reports, warehouse
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -50,6 +50,7 @@ CASES = {
     "customer_frequency": (reports.customer_frequency, reports.CUSTOMER_FREQUENCY_SQL),
     "customer_rfm": (reports.customer_rfm, reports.CUSTOMER_RFM_SQL),
     "age_vs_ticket": (reports.age_vs_ticket, reports.AGE_VS_TICKET_SQL),
+    "withdraw_sale_delivery": (ingestion.withdraw_sale_delivery, warehouse.WITHDRAW_SALE_DELIVERY_SQL),
     "sale_discounts": (reports.sale_discounts, reports.SALE_DISCOUNTS_SQL),
     "build_fact_sales_by_month": (warehouse.fact_sales_partitioned, warehouse.FACT_SALES_PARTITIONED_SQL),
     "star_sales_view": (reports.star_sales_view, reports.STAR_SALES_VIEW_SQL),

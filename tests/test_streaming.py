@@ -125,6 +125,22 @@ def test_landing_to_gold_takes_in_each_round(spark, tmp_path):
     assert star() == second
 
 
+def test_withdrawn_delivery_restores_the_version_before(spark, tmp_path):
+    """Made-up sales: the second delivery corrects order 1 and brings order 3."""
+    landing, bronze = str(tmp_path / "landing"), str(tmp_path / "bronze")
+
+    def take(name, lines):
+        _land(landing, "sales", name, [HEADER, *lines], folder=False)
+        ingestion.drain_into_bronze(spark, landing, "sales", f"{bronze}/sale_feed.parquet", str(tmp_path / "checkpoint"))
+
+    take("s1.csv", ["1,7,1,1,10.0,10.0,2026-01-01 08:00:00", "2,7,1,1,10.0,10.0,2026-01-01 09:00:00"])
+    take("s2.csv", ["1,7,1,5,10.0,50.0,2026-01-01 08:00:00", "3,7,1,1,10.0,10.0,2026-01-02 09:00:00"])
+    changed = ingestion.withdraw_delivery(spark, bronze, "s2.csv").collect()
+    assert sorted((r.order_id, r.action, r.quantity) for r in changed) == [(1, "restored", 1), (3, "removed", None)]
+    assert ingestion.withdraw_delivery(spark, bronze, "s2.csv").count() == 0
+    assert sorted(r.order_id for r in ingestion.bronze_rows(spark, f"{bronze}/sale_feed.parquet", "sales").collect()) == [1, 2]
+
+
 def test_named_tables_keep_their_comment_and_brand(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(landing, "customers", "customers_20260101000000_000.csv", [
