@@ -141,6 +141,23 @@ def test_withdrawn_delivery_restores_the_version_before(spark, tmp_path):
     assert sorted(r.order_id for r in ingestion.bronze_rows(spark, f"{bronze}/sale_feed.parquet", "sales").collect()) == [1, 2]
 
 
+def test_values_of_streamed_customers_and_products(spark, tmp_path):
+    """Made-up deliveries with quoted commas, doubled quotes and values that do not parse."""
+    landing = str(tmp_path / "landing")
+    _land(landing, "customers", "c.csv", [
+        "customer_id,name,age,gender,marital_status,city,state,birth_date,tax_id,email,exported_at",
+        '9,"Silva, Ana",30,Feminino,Viúvo,Rio,RJ,1996-01-31,01234567890,a@b.test,2026-01-01 00:00:00',
+        "x,Bo,old,,,,,31/01/1996,,,", "9,Bo"])
+    _land(landing, "products", "p.csv", [
+        "product_id,product_name,category,unit_price,brand", '1,"Lamp ""Sol"" – Lux",casa,10.50,Lux', '2,Vase,casa,"9,90",Lux'])
+    customers = [tuple(r)[:10] for r in ingestion.stream_bronze(spark, landing, "customers").collect()]
+    assert sorted(customers, key=str) == sorted([
+        (9, "Silva, Ana", 30, "Feminino", "Viúvo", "Rio", "RJ", dt.date(1996, 1, 31), "01234567890", "a@b.test"),
+        (None, "Bo") + (None,) * 8, (9, "Bo") + (None,) * 8], key=str)
+    products = [tuple(r)[:4] + (r.source_file,) for r in ingestion.stream_bronze(spark, landing, "products").collect()]
+    assert sorted(products) == [(1, 'Lamp "Sol" – Lux', "casa", 10.5, "p.csv"), (2, "Vase", "casa", None, "p.csv")]
+
+
 def test_named_tables_keep_their_comment_and_brand(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(landing, "customers", "customers_20260101000000_000.csv", [
