@@ -12,7 +12,7 @@ from saleshouse.operators import distributions as dist
 from saleshouse.operators.incremental import latest_per_key, newer_than, upsert, valid_sales
 from saleshouse.operators.ranking import continue_keys, top_k
 from saleshouse.plans import reports, warehouse
-from saleshouse.plans.models import TicketModel
+from saleshouse.plans.models import TicketModel, prediction_grid, segment_profiles
 from saleshouse.sources.tables import StoredTable
 
 T1, T2, T3 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
@@ -264,3 +264,16 @@ def test_conformed_customers(spark):
         ("Ana", "Masculino", "Vi\u00favo", "SP", "a@b.c", "12345678901"), ("", "Outro", "Vi\u00favo", "S\u00e3", None, "12-3"),
         (None, "Feminino", "Vi\u00favo", "sao", "x", "12345678901")]
     assert conform_customers(once).collect() == once.collect()
+
+
+def test_prediction_grid_covers_each_age_once(spark):
+    rows = [tuple(r) for r in prediction_grid(spark).orderBy("age").collect()]
+    assert rows == [(age, "Masculino", "Solteiro") for age in range(18, 81)]
+
+
+def test_segment_profiles_are_means_per_segment(spark):
+    segments = spark.createDataFrame([(1, 0), (2, 0), (3, 1)], "customer_id bigint, segment int")
+    features = spark.createDataFrame([(1, 20, 1, 10.0), (2, 40, 4, 30.0), (3, 50, 2, 99.5)],
+                                     "customer_id bigint, age int, frequency bigint, avg_ticket double")
+    rows = [tuple(r) for r in segment_profiles(segments, features).collect()]
+    assert rows == [(0, 2, 30.0, 2.5, 20.0), (1, 1, 50.0, 2.0, 99.5)]
