@@ -16,6 +16,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
 PACKED_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 #: How a byte-level BPE splits text before merging: contractions, letters, digits, other signs, white space.
@@ -33,7 +34,7 @@ def load_tokenizer(path: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids, for a byte-level BPE whose ids follow the order of its merges.
 
     The file is one of the tokenizers library. tiktoken does the merging, since it gives the same ids several
-    times as fast.
+    times as fast. It can't split texts with a million blanks in a row; those are left to the library itself.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -41,7 +42,14 @@ def load_tokenizer(path: str) -> Callable[[str], np.ndarray]:
     to_byte = _byte_of_character()
     ranks = {bytes(to_byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in added}
     encoding = tiktoken.Encoding("byte-bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def cut(length: int, capacity: int, waste: float = 0.02) -> list[int]:
