@@ -10,7 +10,7 @@ as many are reported as keeps the expected share of false ones below a limit (Be
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -25,10 +25,22 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 ENCODINGS = ((r"^[0-9]+$", 10, 0.2), (r"^([0-9a-f]+|[0-9A-F]+)$", 16, 0.16), (r"^([a-z]+|[A-Z]+)$", 26, 0.065),
              (r"^[A-Z2-7]+=*$", 32, 0.065), (r"^([a-z0-9]+|[A-Z0-9]+)$", 36, 0.065), ("", 64, 0.065))
 ORDER = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_="
+#: Matches whose places are worked out together.
+CHUNK = 200
 #: Deviations from randomness that still pass, and the finest evidence that is told apart (quarters of a power of ten).
 PASSING, FINEST = 3.3, 80
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once, also where functions inside ``use`` refer to it often."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _chunk_numbers(items: Column) -> Column:
+    """0, 1, ... for the chunks of an array that isn't empty."""
+    return F.sequence(F.lit(0), F.floor((F.size(items) - 1) / CHUNK).cast("int"))
+
+
 def _found(text: Column, pattern: str) -> Column:
     """All matches as array<struct<start, stop, value>>, in code points; the text between them gives the places."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -42,8 +54,15 @@ def _found(text: Column, pattern: str) -> Column:
         return F.struct(stop.alias("at"), F.concat(state.out, F.array(F.struct(
             start.alias("start"), stop.alias("stop"), x.value.alias("value")))).alias("out"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out"))
-    return F.when(text.rlike(pattern), F.aggregate(steps, start, step, lambda s: s.out)).otherwise(F.array().cast(kind))
+    def chunk(steps: Column, i: Column) -> Column:
+        before = F.aggregate(F.slice(steps, 1, i * CHUNK), F.lit(0), lambda at, x: at + x.gap + F.length(x.value))
+        start = F.struct(before.alias("at"), F.array().cast(kind).alias("out"))
+        return F.aggregate(F.slice(steps, i * CHUNK + 1, F.lit(CHUNK)), start, step, lambda s: s.out)
+
+    # Each step copies the list so far, so a long one is made in chunks.
+    chunks = lambda steps: F.transform(_chunk_numbers(steps), lambda i: chunk(steps, i))
+    found = F.flatten(_bound(steps, chunks))
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(kind))
 
 
 def _spans(found: Column, kind: str) -> Column:
@@ -62,9 +81,11 @@ def _evidence(found: Column) -> Column:
             F.aggregate(F.array_distinct(F.split(x.value, "")), F.lit(0.0), lambda s, c: s + F.when(c == "", 0.0).otherwise(
                 F.pow(F.length(x.value) - F.length(F.replace(x.value, c, F.lit(""))), F.lit(2.0)))).alias("squares"))
 
-    def centre(x: Column) -> Column:
-        mean = F.aggregate(x.codes, F.lit(0.0), lambda s, c: s + c) / x.n
-        return x.withField("codes", F.transform(x.codes, lambda c: c - mean))
+    def average(x: Column) -> Column:
+        return x.withField("mean", F.aggregate(x.codes, F.lit(0.0), lambda s, c: s + c) / x.n)
+
+    def centre(x: Column) -> Column:  # a step of its own, or the mean would be taken anew for every character
+        return x.withField("codes", F.transform(x.codes, lambda c: c - x.mean))
 
     def sums(x: Column) -> Column:
         pairs = F.zip_with(F.slice(x.codes, 1, F.size(x.codes) - 1), F.slice(x.codes, 2, F.size(x.codes)),
@@ -89,7 +110,7 @@ def _evidence(found: Column) -> Column:
         return F.struct(x.start.alias("start"), x.stop.alias("stop"), F.floor(F.log2(x.n)).cast("int").alias("size"),
                         F.when(random, F.least(F.floor(4 * tail), F.lit(FINEST))).otherwise(0).cast("int").alias("evidence"))
 
-    for step in (measure, centre, sums, judge):
+    for step in (measure, average, centre, sums, judge):
         found = F.transform(found, step)
     return found
 
@@ -141,11 +162,18 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in text replaced by ``mask``. Spans that overlap get one mask each."""
     text = F.col("text")
 
-    def step(state: Column, s: Column) -> Column:
-        more = F.concat(state.out, F.substring(text, state.at + 1, F.greatest(s.start - state.at, F.lit(0))), F.lit(mask))
-        return F.struct(F.greatest(s.stop, state.at).alias("at"), more.alias("out"))
+    def chunk(i: Column) -> Column:
+        done = lambda n: F.coalesce(F.array_max(F.transform(F.slice("spans", 1, n), lambda s: s.stop)), F.lit(0))
+        return _bound(F.struct(done(i * CHUNK).alias("start"), done((i + 1) * CHUNK).alias("stop")), lambda part: _bound(
+            F.struct(part.start.alias("start"), F.substring(text, part.start + 1, part.stop - part.start).alias("text")),
+            lambda part: F.aggregate(F.slice("spans", i * CHUNK + 1, F.lit(CHUNK)), F.struct(part.start.alias("at"), F.lit("").alias("out")),
+                                     lambda state, s: step(part, state, s), lambda state: state.out)))
+
+    def step(part: Column, state: Column, s: Column) -> Column:
+        gap = F.substring(part.text, state.at - part.start + 1, F.greatest(s.start - state.at, F.lit(0)))
+        return F.struct(F.greatest(s.stop, state.at).alias("at"), F.concat(state.out, gap, F.lit(mask)).alias("out"))
 
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                         lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.length(text))))
+    rest = F.substring(text, F.array_max(F.transform("spans", lambda s: s.stop)) + 1, F.length(text))
+    masked = F.concat(F.array_join(F.transform(_chunk_numbers(F.col("spans")), chunk), ""), rest)
     found = find_secrets(documents)
     return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(text)).select(documents.columns)
