@@ -2,14 +2,15 @@
 
 Two character models, one learned from toxic and one from ordinary labelled texts, give each word a
 log-likelihood. The models differ in their long contexts only; below those both fall back on the same
-continuation counts, taken from the whole corpus, so that a rare or unseen word costs both about the same.
+continuation counts, taken from all different words of the corpus, so that a rare or unseen word costs both
+about the same.
 The difference of the two log-likelihoods, divided by the word's length, says how toxic a word looks, and a
 text is as toxic as its worst word. A logistic curve fitted on labelled texts that the models did not count
 turns that into a score from 0 to 1.
 
 Characters are folded to 64 codes: letters without case, one code for digits, 36 for the bytes of letters
-outside ASCII, and one for everything that separates words. All tables have a fixed size, whatever the size
-of the corpus, which bounds what is gathered on the driver and broadcast.
+outside ASCII, and one for everything that separates words. The words are gathered in a shuffle that grows with
+the corpus; the tables counted from them have a fixed size, which bounds what reaches the driver and is broadcast.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ DISCOUNT = 0.75
 CONTEXTS = (3, 5)
 ROW_BITS = 15
 SLOTS = 64 << ROW_BITS
+#: Memory for the different words that a task gathers before it sends them.
+HELD_BYTES = 64 << 20
 COUNTS_SCHEMA = "part int, slot int, value long"
 
 
@@ -76,40 +79,54 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.R
             yield batch.slice(at, rows)
 
 
-def _count(batches: Iterator[pa.RecordBatch], examples) -> Iterator[pa.RecordBatch]:
-    """Part 0: for (two characters, next one), a mask of the characters seen before them, in all texts.
-    Part 1 + 2 * order + class: how often a class has a character after a context."""
-    ids, classes = examples.value
-    seen = np.zeros(64 ** 4, bool)
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different words of a task's texts, as folded codes; some come out more than once."""
+    held, size = set(), 0
+    for batch in _slices(batches):
+        codes, _ = fold(utf8(batch.column(0)))
+        more = set(codes.tobytes().split(b"\0")) - held
+        held |= more
+        size += sum(map(len, more)) + 50 * len(more)
+        if size > HELD_BYTES:
+            yield pa.record_batch([pa.array(held, pa.binary())], names=["word"])
+            held, size = set(), 0
+    yield pa.record_batch([pa.array(held, pa.binary())], names=["word"])
+
+
+def _table(part: int, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    full = np.flatnonzero(table)
+    for at in range(0, len(full), 100_000):
+        some = full[at:at + 100_000]
+        yield pa.record_batch([pa.array(np.full(len(some), part, np.int32)), pa.array(some.astype(np.int32)),
+                               pa.array(table[some].astype(np.int64))], names=["part", "slot", "value"])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Part 0: in how many different words a character follows two others."""
+    table = np.zeros(64 ** 3, np.int64)
+    for batch in _slices(batches, 10_000):
+        codes = np.frombuffer(b"\0" + b"\0".join(batch.column(0).to_pylist()) + b"\0", np.uint8)
+        table += np.bincount(_context(codes, 2) * np.uint32(64) + codes, minlength=64 ** 3)
+    yield from _table(0, table)
+
+
+def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Part 1 + 2 * order + class: how often a class has a character after a context."""
     counts: dict[int, np.ndarray] = {}
     for batch in _slices(batches):
-        texts = utf8(batch.column(1))
-        codes, _ = fold(texts)
-        three = _context(codes, 3).astype(np.int64)
-        seen[((three >> 6) * 64 + codes) * 64 + (three & 63)] = True
-        if not len(ids):
-            continue
-        keys = batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False)
-        found = np.minimum(np.searchsorted(ids, keys), len(ids) - 1)
-        label = np.where((ids[found] == keys) & batch.column(0).is_valid().to_numpy(zero_copy_only=False),
-                         classes[found], -1)
-        for toxic in np.unique(label[label >= 0]):
+        texts, label = utf8(batch.column(0)), batch.column(1).to_numpy()
+        for toxic in np.unique(label):
             codes, _ = fold([texts[i] for i in np.flatnonzero(label == toxic)])
             for order, length in enumerate(CONTEXTS):
                 table = counts.setdefault(1 + 2 * order + int(toxic), np.zeros(SLOTS, np.int32))
                 np.add.at(table, _slots(codes, length), 1)
-    masks = np.packbits(seen.reshape(-1, 64), axis=1, bitorder="little").view(np.int64).ravel()
-    for part, table in [(0, masks), *counts.items()]:
-        full = np.flatnonzero(table)
-        for at in range(0, len(full), 100_000):
-            some = full[at:at + 100_000]
-            yield pa.record_batch([pa.array(np.full(len(some), part, np.int32)), pa.array(some.astype(np.int32)),
-                                   pa.array(table[some].astype(np.int64))], names=["part", "slot", "value"])
-
-
-def _shared_level(masks: np.ndarray) -> np.ndarray:
-    """Kneser-Ney probability of a character after two others, from how many characters came before them."""
-    before = np.bitwise_count(masks.view(np.uint64)).astype(np.float64).reshape(-1, 64)
+    for part, table in counts.items():
+        yield from _table(part, table)
+
+
+def _shared_level(counts: np.ndarray) -> np.ndarray:
+    """Kneser-Ney probability of a character after two others, from how many different words have them."""
+    before = counts.astype(np.float64).reshape(-1, 64)
     total, kinds = before.sum(1, keepdims=True), (before > 0).sum(1, keepdims=True)
     lowest = (before.sum(0) + 1) / (before.sum() + 64)
     mixed = (np.maximum(before - DISCOUNT, 0) + DISCOUNT * kinds * lowest) / np.maximum(total, 1)
@@ -197,10 +214,10 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: Sequence[str]
     if counted.toxic.nunique() < 2:
         return nothing
 
-    examples = spark.sparkContext.broadcast((counted.doc_id.to_numpy(np.int64), counted.toxic.to_numpy(np.int64)))
-    found = (texts.mapInArrow(lambda b: _count(b, examples), COUNTS_SCHEMA).groupBy("part", "slot")
-             .agg(F.bit_or("value").alias("mask"), F.sum(F.when(F.col("part") > 0, F.col("value"))).alias("total"))
-             .select("part", "slot", F.when(F.col("part") == 0, F.col("mask")).otherwise(F.col("total")).alias("value"))).toArrow()
+    words = texts.select("scored text").mapInArrow(_words, "word binary").distinct()
+    examples = texts.join(F.broadcast(spark.createDataFrame(counted[["doc_id", "toxic"]])), "doc_id").select("scored text", "toxic")
+    found = (words.mapInArrow(_count_words, COUNTS_SCHEMA).union(examples.mapInArrow(_count_examples, COUNTS_SCHEMA))
+             .groupBy("part", "slot").agg(F.sum("value").alias("value"))).toArrow()
     part, slot, value = (found.column(i).to_numpy() for i in range(3))
     tables = [np.zeros(64 ** 3 if p == 0 else SLOTS, np.int64) for p in range(1 + 2 * len(CONTEXTS))]
     for p, counts in enumerate(tables):
