@@ -1,12 +1,13 @@
 """Toxicity scores from class-conditional Kneser-Ney models.
 
 Two character models, one learned from toxic and one from ordinary labelled texts, give each word a
-log-likelihood. The models differ in their long contexts only; below those both fall back on the same
-continuation counts, taken from all different words of the corpus, so that a rare or unseen word costs both
-about the same.
-The difference of the two log-likelihoods, divided by the word's length, says how toxic a word looks, and a
-text is as toxic as its worst word. A logistic curve fitted on labelled texts that the models did not count
-turns that into a score from 0 to 1.
+log-likelihood. At each context both fall back on the same model of all labelled texts, and that one on
+continuation counts taken from all different words of the corpus. So a class differs from the other only where
+its own counts are many enough, and a rare or unseen word costs both about the same.
+The difference of the two log-likelihoods says how toxic a word looks. What the words of a text have above a
+small margin is added up and divided by the square root of their number, as chance differences grow with it:
+one insult counts, and so do several words that are only suspicious together. A logistic curve fitted on
+labelled texts that the models did not count turns that into a score from 0 to 1.
 
 Characters are folded to 64 codes: letters without case, one code for digits, 36 for the bytes of letters
 outside ASCII, and one for everything that separates words. The words are gathered in a shuffle that grows with
@@ -24,6 +25,10 @@ from pyspark.sql import DataFrame, functions as F
 from saleshouse.llm.storage import utf8
 
 DISCOUNT = 0.75
+#: Characters' worth of evidence that a class needs after a context to count as much as all texts do there.
+STRENGTH = 160
+#: Log-likelihood ratio up to which a word is taken for an ordinary one.
+MARGIN = 2.0
 #: Characters of context in the class models, and rows of each context table as a power of two.
 CONTEXTS = (3, 5)
 ROW_BITS = 15
@@ -133,35 +138,36 @@ def _shared_level(counts: np.ndarray) -> np.ndarray:
     return np.where(total > 0, mixed, lowest).astype(np.float32).ravel()
 
 
-def _class_level(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Discounted probabilities of a class after each context, and the share left to the level below."""
+def _level(counts: np.ndarray, strength: float = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Discounted probabilities after each context, and the share left to the model to fall back on, which
+    counts as ``strength`` characters seen there."""
     table = counts.astype(np.float32).reshape(-1, 64)
     total, kinds = table.sum(1), (table > 0).sum(1)
-    share = np.maximum(table - DISCOUNT, 0) / np.maximum(total, 1)[:, None]
-    left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1)
+    seen = np.maximum(total + strength, 1)
+    share = np.maximum(table - DISCOUNT, 0) / seen[:, None]
+    left = np.where(total > 0, (strength + DISCOUNT * kinds) / seen, 1)
     return share.astype(np.float32).ravel(), left.astype(np.float32)
 
 
-def worst_word(texts: list[bytes], model) -> np.ndarray:
-    """For each text, the greatest log-likelihood ratio per character of its words; 0 without any word."""
-    shared, classes = model
+def text_evidence(texts: list[bytes], model) -> np.ndarray:
+    """For each text, its words' log-likelihood ratios above the margin, added up, by the root of their number."""
+    shared, levels = model
     codes, ends = fold(texts)
-    base = shared[(_context(codes, 2) * np.uint32(64) + codes).astype(np.int64)]
-    slots = [_slots(codes, length) for length in CONTEXTS]
-    logs = []
-    for levels in classes:
-        p = base
-        for (share, left), slot in zip(levels, slots, strict=True):
-            p = share[slot] + left[slot >> 6] * p
-        logs.append(np.log(p))
+    p = shared[(_context(codes, 2) * np.uint32(64) + codes).astype(np.int64)]
+    # How much likelier each class makes a character than all texts do; a longer context starts from that.
+    ratios = [np.ones_like(p), np.ones_like(p)]
+    for length, ((share, left), *classes) in zip(CONTEXTS, levels, strict=True):
+        slot = _slots(codes, length)
+        p = share[slot] + left[slot >> 6] * p
+        ratios = [own[slot] / p + rest[slot >> 6] * ratio for (own, rest), ratio in zip(classes, ratios, strict=True)]
     breaks = np.flatnonzero(codes == 0)
-    worst = np.zeros(len(texts))
-    if len(breaks) > 1:
-        sums = np.add.reduceat((logs[1] - logs[0]).astype(np.float64), breaks[:-1] + 1)
-        # reduceat runs each word up to the next word's first character: its closing separator is included.
-        per_character = sums / np.diff(breaks)
-        np.maximum.at(worst, np.searchsorted(ends, breaks[1:]), per_character)
-    return worst
+    if len(breaks) < 2:
+        return np.zeros(len(texts))
+    # reduceat runs each word up to the next word's first character: its closing separator is included.
+    words = np.add.reduceat(np.log(ratios[1] / ratios[0]).astype(np.float64), breaks[:-1] + 1)
+    owner = np.searchsorted(ends, breaks[1:])
+    above = np.bincount(owner, np.maximum(words - MARGIN, 0), len(texts))
+    return above / np.sqrt(np.maximum(np.bincount(owner, minlength=len(texts)), 1))
 
 
 def _logistic(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -181,9 +187,9 @@ def _logistic(x: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def _values(batches: Iterator[pa.RecordBatch], model, curve) -> Iterator[pa.RecordBatch]:
-    """The worst word's value of each text in the last column, or its score if there is a curve."""
+    """The evidence in each text of the last column, or its score if there is a curve."""
     for batch in _slices(batches):
-        x = worst_word(utf8(batch.columns[-1]), model.value)
+        x = text_evidence(utf8(batch.columns[-1]), model.value)
         if curve:
             x = 1 / (1 + np.exp(-np.clip(curve[0] * x + curve[1], -500, 500)))
         yield pa.record_batch([*batch.columns[:-1], pa.array(x)], names=[*batch.schema.names[:-1], "score"])
@@ -222,8 +228,9 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, keep: Sequence[str]
     tables = [np.zeros(64 ** 3 if p == 0 else SLOTS, np.int64) for p in range(1 + 2 * len(CONTEXTS))]
     for p, counts in enumerate(tables):
         counts[slot[part == p]] = value[part == p]
+    pairs = [tables[1 + 2 * order:3 + 2 * order] for order in range(len(CONTEXTS))]
     model = spark.sparkContext.broadcast((_shared_level(tables[0]), [
-        [_class_level(tables[1 + 2 * order + toxic]) for order in range(len(CONTEXTS))] for toxic in (0, 1)]))
+        [_level(clean + toxic), _level(clean, STRENGTH), _level(toxic, STRENGTH)] for clean, toxic in pairs]))
 
     fitted = chosen[chosen.index % 4 == 0]
     fitted = fitted if fitted.toxic.nunique() == 2 else chosen
