@@ -69,6 +69,18 @@ def _spans(found: Column, kind: str) -> Column:
     return F.transform(found, lambda x: F.struct(x.start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), x.stop.alias("stop")))
 
 
+def _apart(found: Column, spans: Column) -> Column:
+    """The matches that no span overlaps. Each chunk is compared with the spans in its own stretch of text only."""
+    def chunk(part: Column, spans: Column) -> Column:
+        near = F.filter(spans, lambda s: (s.stop > F.get(part, F.lit(0)).start) & (s.start < F.element_at(part, -1).stop))
+        return _bound(near, lambda near: F.filter(part, lambda x: ~F.exists(near, lambda s: (s.start < x.stop) & (x.start < s.stop))))
+
+    chunks = lambda both: F.transform(_chunk_numbers(both.found), lambda i: _bound(
+        F.slice(both.found, i * CHUNK + 1, F.lit(CHUNK)), lambda part: chunk(part, both.spans)))
+    return _bound(F.struct(found.alias("found"), spans.alias("spans")),
+                  lambda both: F.when(F.size(both.found) > 0, F.flatten(chunks(both))).otherwise(both.found))
+
+
 def _evidence(found: Column) -> Column:
     """For each candidate: its span, length class, and evidence of not being an ordinary string, 0 if it
     fails a test of randomness. Evidence e stands for a chance of 10 ** (-e / 4)."""
@@ -135,21 +147,19 @@ def find_secrets(documents: DataFrame, false_share: float = 0.01) -> DataFrame:
 
     spans is an array of structs start, rank, stop in code points, stop exclusive, sorted; rank is the kind's
     place in KINDS. Assigned values count from 8 characters, access keys from 16, hexadecimal numbers from 32.
-    Random strings are reported where no other kind is. A null or empty text has an empty array. A column
+    Random strings are reported where no other kind is, and only strings there count for how sure that must be. A null or empty text has an empty array. A column
     named spans is replaced.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    candidates = documents.select(F.explode(_evidence(_found(text, CANDIDATE))).alias("c")).select("c.size", "c.evidence")
-    least = _thresholds(candidates, false_share)
     assigned = F.filter(_found(text, ASSIGN), lambda x: F.length(F.regexp_extract(x.value, ASSIGN, 2)) >= 8)
     known = F.concat(_spans(assigned, "assign"), _spans(_found(text, ACCESS), "access"), _spans(_found(text, HEX), "hex"))
+    evidence = _evidence(_apart(_found(text, CANDIDATE), known))
+    least = _thresholds(documents.select(F.explode(evidence).alias("c")).select("c.size", "c.evidence"), false_share)
     others = F.array().cast("array<struct<start:int,rank:int,stop:int>>")
     if least:
         enough = lambda x: F.coalesce(*[F.when(x["size"] == size, x.evidence >= e) for size, e in least.items()], F.lit(False))
-        others = _spans(F.filter(_evidence(_found(text, CANDIDATE)), enough), "random")
-    table = documents.withColumns({"spans": known, "random spans": others})
-    free = F.filter("random spans", lambda r: ~F.exists("spans", lambda s: (s.start < r.stop) & (r.start < s.stop)))
-    return table.withColumn("spans", F.sort_array(F.concat("spans", free))).drop("random spans")
+        others = _spans(F.filter(evidence, enough), "random")
+    return documents.withColumn("spans", F.sort_array(F.concat(known, others)))
 
 
 def span_list(spans: Column) -> Column:
