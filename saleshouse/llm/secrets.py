@@ -21,9 +21,12 @@ ASSIGN = (r"""(?=[PpSsTtAa])(?i:(password|passwd|secret|token|api_?key))["']?\x2
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{32,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+#: What may be a value after a name or path: all after a candidate's last inner ``=``, and all after its last ``/``.
+VALUES = (r"=([^=]{20,}+=*+)$", r"/([^=/]{20,}+=*+)$")
 #: Encodings by pattern: size of the alphabet, and the chance that two characters of an ordinary string agree.
 ENCODINGS = ((r"^[0-9]+$", 10, 0.2), (r"^([0-9a-f]+|[0-9A-F]+)$", 16, 0.16), (r"^([a-z]+|[A-Z]+)$", 26, 0.065),
-             (r"^[A-Z2-7]+=*$", 32, 0.065), (r"^([a-z0-9]+|[A-Z0-9]+)$", 36, 0.065), ("", 64, 0.065))
+             (r"^[A-Z2-7]+=*$", 32, 0.065), (r"^([a-z0-9]+|[A-Z0-9]+)$", 36, 0.065),
+             (r"^[1-9A-HJ-NP-Za-km-z]+$", 58, 0.065), (r"^[A-Za-z0-9]+$", 62, 0.065), ("", 64, 0.065))
 ORDER = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_="
 #: Matches whose places are worked out together.
 CHUNK = 200
@@ -69,6 +72,20 @@ def _spans(found: Column, kind: str) -> Column:
     return F.transform(found, lambda x: F.struct(x.start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), x.stop.alias("stop")))
 
 
+def _with_values(found: Column) -> Column:
+    """Candidates, each followed by those of its ends that may be a value of their own."""
+    def end(x: Column, pattern: str) -> Column:
+        return _bound(F.regexp_extract(x.value, pattern, 1), lambda value: F.when(value != "", F.struct(
+            (x.stop - F.length(value)).alias("start"), x.stop.alias("stop"), value.alias("value"))))
+
+    return F.flatten(F.transform(found, lambda x: F.filter(F.array(x, *(end(x, p) for p in VALUES)), lambda e: e.isNotNull())))
+
+
+def _widest(found: Column) -> Column:
+    """Of a candidate and its ends, which all stop at the same place, the first that is left."""
+    return _bound(found, lambda found: F.filter(found, lambda x, i: F.coalesce(F.get(found, i - 1).stop != x.stop, F.lit(True))))
+
+
 def _apart(found: Column, spans: Column) -> Column:
     """The matches that no span overlaps. Each chunk is compared with the spans in its own stretch of text only."""
     def chunk(part: Column, spans: Column) -> Column:
@@ -153,12 +170,12 @@ def find_secrets(documents: DataFrame, false_share: float = 0.01) -> DataFrame:
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     assigned = F.filter(_found(text, ASSIGN), lambda x: F.length(F.regexp_extract(x.value, ASSIGN, 2)) >= 8)
     known = F.concat(_spans(assigned, "assign"), _spans(_found(text, ACCESS), "access"), _spans(_found(text, HEX), "hex"))
-    evidence = _evidence(_apart(_found(text, CANDIDATE), known))
+    evidence = _evidence(_apart(_with_values(_found(text, CANDIDATE)), known))
     least = _thresholds(documents.select(F.explode(evidence).alias("c")).select("c.size", "c.evidence"), false_share)
     others = F.array().cast("array<struct<start:int,rank:int,stop:int>>")
     if least:
         enough = lambda x: F.coalesce(*[F.when(x["size"] == size, x.evidence >= e) for size, e in least.items()], F.lit(False))
-        others = _spans(F.filter(evidence, enough), "random")
+        others = _spans(_widest(F.filter(evidence, enough)), "random")
     return documents.withColumn("spans", F.sort_array(F.concat(known, others)))
 
 
