@@ -1,15 +1,17 @@
 """Corpus jobs over a folder of tables: each takes (spark, source_dir) and returns its whole result.
 
-``documents`` holds doc_id and text, ``labels`` judgements of documents, ``pages`` page_id, url and html.
+``documents`` holds doc_id and text, ``labels`` judgements of documents, ``pages`` page_id, url and html, ``embeddings`` vec_id
+and embedding.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from saleshouse.llm import archives, exact_dedup, hosts, matrices, near_dedup, packing, secrets, storage, subwords, toxicity
+from saleshouse.llm import (archives, centroids, exact_dedup, hosts, matrices, near_dedup, packing, secrets, shingle_sets, storage, subwords,
+                            toxicity)
 
 #: Verdict, host and beginning of the path.
 URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
@@ -91,3 +93,18 @@ def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     known = F.filter("spans", lambda s: s.rank < secrets.KINDS.index("random"))
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(secrets.span_list(known), 256).alias("base_sha256"), secrets.span_list(F.col("spans")).alias("spans"))
+
+
+def shared_shingle_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their two-word shingles."""
+    return shingle_sets.shingle_groups(_table(spark, source_dir, "documents"), shingle_words=2, percent=80)
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance to the centroid, and how far clusters spread."""
+    placed = storage.stored(centroids.cluster_vectors(_table(spark, source_dir, "embeddings"), clusters=40, rounds=5), "clusters")
+    inertia = (placed.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+               .withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy())))
+    return placed.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
