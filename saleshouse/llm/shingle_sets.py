@@ -52,7 +52,8 @@ def shingle_hashes(text: bytes, shingle_words: int) -> np.ndarray:
     hashes = np.zeros(len(words) - size + 1, np.uint64)
     for at in range(size):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + each[at:at + len(hashes)]
-    return np.unique(mix(hashes))
+    hashes = np.sort(mix(hashes))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
 
 def signatures(shingles: np.ndarray, owner: np.ndarray, documents: int) -> np.ndarray:
