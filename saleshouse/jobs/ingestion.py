@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from saleshouse.jobs import settings
 from saleshouse.plans import audits, star
@@ -17,7 +18,7 @@ from saleshouse.sources import delivery_files
 from saleshouse.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALE_FILE_SCHEMA, SALES, bronze_path, read_bronze
 from saleshouse.plans.warehouse import SILVER_KEY_RANGE, Warehouse
 from saleshouse.sources.tables import KeyRangeTable, shared_folder
-from saleshouse.streaming import ingest
+from saleshouse.streaming import ingest, totals
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
@@ -34,11 +35,8 @@ def drain_into_bronze(spark: SparkSession, landing: str, feed_name: str, table_p
                       checkpoint: str, one_stamp: bool = True) -> None:
     """Take every delivery landed so far (and not taken before) into the bronze table, then stop."""
     feed = FEEDS[feed_name]
-    query = ingest.append_deliveries(ingest.stream_feed(spark, feed, feed_landing(landing, feed_name)), feed,
-                                     table_path, checkpoint, one_stamp=one_stamp)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
+    _drained(ingest.append_deliveries(ingest.stream_feed(spark, feed, feed_landing(landing, feed_name)), feed,
+                                      table_path, checkpoint, one_stamp=one_stamp))
 
 
 def bronze_rows(spark: SparkSession, table_path: str, feed_name: str) -> DataFrame:
@@ -117,20 +115,56 @@ def ingest_named_bronze_tables(spark: SparkSession, landing: str, database: str
     return out
 
 
-def stream_silver_sales_upsert(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
-                               bronze_path: str | None = None, key_range_width: int | None = SILVER_KEY_RANGE) -> DataFrame:
-    """Keep a silver sales table current from a stream of the bronze sales table; return the table."""
-    run = run_folder(spark, "silver-stream")
-    table = KeyRangeTable(spark, f"{run}/silver_sales", None, SALES.key, key_range_width, SALES.silver_schema())
+def bronze_sales_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The bronze sales table at ``path`` as a stream, its files in the order they were written."""
     reader = spark.readStream.schema(SALES.bronze_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # A file stream watches a folder or a glob; "{name}" is a glob that matches the one bronze file.
-    bronze = reader.parquet(bronze_path or f"{source_dir.rstrip('/')}/{{{SALES.bronze_table}.parquet}}")
-    query = ingest.silver_sales_stream(spark, bronze, table, f"{run}/checkpoint")
+    return reader.parquet(path)
+
+
+def _drained(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
+
+
+def stream_daily_sales(spark: SparkSession, bronze_path: str, target: str | None = None, max_files_per_trigger: int = 1) -> DataFrame:
+    """Keep sales, units and revenue per day current from a stream of bronze sales; returns the totals.
+
+    ``target`` holds the orders, the totals and the checkpoint. Run it again with the same one to take in what has come
+    since.
+    """
+    target = target or run_folder(spark, "daily-sales")
+    orders = KeyRangeTable(spark, f"{target}/orders", None, SALES.key, SILVER_KEY_RANGE, SALES.silver_schema())
+    state = totals.BatchState(spark, f"{target}/totals", totals.DAY_SCHEMA)
+    _drained(totals.daily_sales_stream(bronze_sales_stream(spark, bronze_path, max_files_per_trigger), orders, state, f"{target}/checkpoint"))
+    return state.after(state.last_batch()).withColumn("revenue", F.col("revenue").cast("double"))
+
+
+def stream_hourly_revenue(spark: SparkSession, bronze_path: str, target: str | None = None, lateness_hours: int = 48,
+                          max_files_per_trigger: int = 1, ended: bool = True) -> DataFrame:
+    """Publish each hour's final sales, units and revenue from a stream of bronze sales; returns the published hours.
+
+    Sales that came too late are in ``target``/late. With ``ended`` no more sales will come, and open hours are
+    published too.
+    """
+    target = target or run_folder(spark, "hourly-revenue")
+    _drained(totals.hourly_revenue_stream(bronze_sales_stream(spark, bronze_path, max_files_per_trigger), target, f"{target}/checkpoint",
+                                          lateness_hours))
+    if ended:
+        totals.close_hours(spark, target)
+    return spark.read.schema("hour timestamp_ntz, sales long, units long, revenue double").parquet(f"{target}/hours").drop(ingest.BATCH)
+
+
+def stream_silver_sales_upsert(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None,
+                               bronze_path: str | None = None, key_range_width: int | None = SILVER_KEY_RANGE) -> DataFrame:
+    """Keep a silver sales table current from a stream of the bronze sales table; return the table."""
+    run = run_folder(spark, "silver-stream")
+    table = KeyRangeTable(spark, f"{run}/silver_sales", None, SALES.key, key_range_width, SALES.silver_schema())
+    # A file stream watches a folder or a glob; "{name}" is a glob that matches the one bronze file.
+    path = bronze_path or f"{source_dir.rstrip('/')}/{{{SALES.bronze_table}.parquet}}"
+    _drained(ingest.silver_sales_stream(spark, bronze_sales_stream(spark, path, max_files_per_trigger), table, f"{run}/checkpoint"))
     return table.read(SALES.silver_columns)
 
 

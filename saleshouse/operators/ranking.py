@@ -41,14 +41,15 @@ def continue_keys(new: DataFrame, start_after: Column | int, buckets: Sequence[s
     Rows are numbered in the order (``buckets``, ``order_within``). A single global ``row_number`` would
     run in one task; instead only the per-bucket row counts go through a global window (one row per
     bucket), giving each bucket its offset, and rows are numbered inside their bucket. Buckets should
-    be bounded units such as delivery files, or chunks of them.
+    be bounded units such as delivery files, or chunks of them; null is a bucket like any other.
     """
     counts = new.groupBy(*buckets).agg(F.count(F.lit(1)).alias("_rows"))
     running = Window.orderBy(*[F.col(b).asc_nulls_first() for b in buckets]).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = counts.select(*buckets, F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
+    offsets = counts.select(*[F.col(b).alias(f"_{b}") for b in buckets], F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_offset"))
     inside = Window.partitionBy(*buckets).orderBy(*[F.col(c).asc_nulls_first() for c in order_within])
     start = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    return (new.join(offsets, list(buckets), "inner")
+    same = [F.col(b).eqNullSafe(F.col(f"_{b}")) for b in buckets]
+    return (new.join(offsets, same, "inner")
             .withColumn(key, (start + F.col("_offset") + F.row_number().over(inside)).cast("bigint"))
-            .drop("_offset"))
+            .drop("_offset", *[f"_{b}" for b in buckets]))

@@ -344,7 +344,9 @@ class KeyRangeTable:
         spread = F.pmod(F.xxhash64(*rows.columns), F.lit(self.FILES_PER_RANGE))
         shaped = shaped.repartition(self.KEYLESS, self.RANGE, spread)
         if ranges is None:
-            shaped.write.mode("overwrite").partitionBy(self.KEYLESS, self.RANGE).parquet(self.data)
+            # Stated, because a session that overwrites dynamically would leave partitions without new rows.
+            (shaped.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy(self.KEYLESS, self.RANGE).parquet(self.data))
         else:
             shaped.write.mode("errorifexists").parquet(staging)
             (self.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -277,3 +277,9 @@ def test_segment_profiles_are_means_per_segment(spark):
                                      "customer_id bigint, age int, frequency bigint, avg_ticket double")
     rows = [tuple(r) for r in segment_profiles(segments, features).collect()]
     assert rows == [(0, 2, 30.0, 2.5, 20.0), (1, 1, 50.0, 2.0, 99.5)]
+
+
+def test_continue_keys_numbers_rows_without_a_bucket(spark):
+    new = spark.createDataFrame([("a", 1), (None, 2), (None, 3)], "file string, line int")
+    got = continue_keys(new, 5, ["file"], ["line"], "id").orderBy("id").collect()
+    assert [(r.file, r.line, r.id) for r in got] == [(None, 2, 6), (None, 3, 7), ("a", 1, 8)]

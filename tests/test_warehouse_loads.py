@@ -116,6 +116,21 @@ def test_changed_or_late_bronze_rebuilds_silver(spark, tmp_path):
     assert _amounts(wh) == [(1, 10.0)]
 
 
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_rebuilt_silver_keeps_no_old_partition(spark, tmp_path, mode):
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, mode)
+    try:
+        wh = Warehouse(spark, str(tmp_path / "wh"), str(tmp_path), database=f"rebuilt_{mode}_test", key_range_width=1)
+        _sales(spark, tmp_path, [(1, 1.0, "2025-01-01"), (2, 2.0, "2025-01-05"), (None, 3.0, "2025-01-05")])
+        assert len(_amounts(wh)) == 3
+        _sales(spark, tmp_path, [(2, 2.0, "2025-01-05")], mode="overwrite")
+        assert _amounts(wh) == [(2, 2.0)]
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_spread_out_keys_make_few_partitions(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"), str(tmp_path), database="spread_test")
     _sales(spark, tmp_path, [(i * 1_000_003, 1.0, "2025-01-01") for i in range(20_000)] + [(10 ** 15, 1.0, "2025-01-01")])
