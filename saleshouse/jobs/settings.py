@@ -18,3 +18,5 @@ SALES_UPSERT_CUTOFF = "2025-06-30 00:00:00"
 PRODUCTS_UPSERT_CUTOFF = "2025-01-01 00:00:00"
 # Landing time up to which the first ingestion run drains, before it is stopped and restarted.
 RESUME_AFTER = "2026-01-02 12:00:00"
+# Last day of the sales that demand is forecast from.
+FORECAST_AS_OF = "2025-12-31"

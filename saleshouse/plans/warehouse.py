@@ -93,7 +93,7 @@ def dim_customer_history(bronze_customers: DataFrame) -> DataFrame:
                            F.lead(PROCESSED_AT).over(in_time).alias("valid_to"))
 
 
-def _plain(text: Column) -> Column:
+def plain_text(text: Column) -> Column:
     """Lower case without accents, composed or not."""
     letters = {chr(c): unicodedata.normalize("NFD", chr(c))[0] for c in range(0xC0, 0x250)}
     accented = {a: b for a, b in letters.items() if a != b}
@@ -112,8 +112,8 @@ def conform_customers(silver_customers: DataFrame) -> DataFrame:
         for f in silver_customers.schema])
 
     def label(column: str, labels: tuple[str, ...]) -> Column:
-        plain = _plain(F.col(column))
-        return F.coalesce(*[F.when(plain == _plain(F.lit(name)), name) for name in labels], F.col(column))
+        plain = plain_text(F.col(column))
+        return F.coalesce(*[F.when(plain == plain_text(F.lit(name)), name) for name in labels], F.col(column))
 
     digits = F.regexp_replace("tax_id", r"(?U)[.\-\s\p{Z}]", "")
     return trimmed.withColumns({
