@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from saleshouse.llm.storage import stored
 
@@ -115,14 +115,21 @@ def find_suspects(documents: DataFrame) -> DataFrame:
 
 
 def find_copies(documents: DataFrame) -> DataFrame:
-    """The documents whose text occurs more than once: doc_id, keep_id, group_size, one row per input row."""
+    """The documents with an id whose text occurs more than once: doc_id, text_id (a hash), keep_id, group_size.
+
+    One row per input row. An id that several texts share is found by id and text_id.
+    """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
                              F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     suspects = stored(find_suspects(texts), "suspects")
     compared = stored(texts.join(suspects, "doc_id", "left_semi"), "suspect-texts")
     groups = (compared.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
               .where("group_size > 1"))
-    return compared.join(groups, "text").select("doc_id", "keep_id", "group_size")
+    return compared.join(groups, "text").select("doc_id", F.xxhash64("text").alias("text_id"), "keep_id", "group_size")
+
+
+def _text_id() -> Column:
+    return F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def duplicate_report(documents: DataFrame) -> DataFrame:
@@ -131,12 +138,12 @@ def duplicate_report(documents: DataFrame) -> DataFrame:
     Returns doc_id, keep_id (the largest doc_id with the same text, which stays), group_size, kept, and
     text_sha256 (lower-case hex of the UTF-8 text). Texts are compared byte by byte; null counts as empty.
     A row without doc_id can't be named as a copy: it stays, with a null keep_id and a group of one. Rows
-    that repeat both id and text count twice in group_size and come out once.
+    that repeat both id and text count each in group_size.
     """
     copies = find_copies(documents).distinct()
-    every = documents.select(F.col("doc_id").cast("long").alias("doc_id"),
+    every = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _text_id().alias("text_id"),
                              F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256).alias("text_sha256"))
-    joined = every.join(copies, "doc_id", "left").select(
+    joined = every.join(copies, ["doc_id", "text_id"], "left").select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("long")).alias("group_size"), "text_sha256")
     return joined.select("doc_id", "keep_id", "group_size",
@@ -144,10 +151,15 @@ def duplicate_report(documents: DataFrame) -> DataFrame:
 
 
 def drop_copies(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row for each distinct text, the one with the largest doc_id; all columns stay."""
-    copies = stored(find_copies(documents), "copies")
-    dropped = copies.where("doc_id <> keep_id").select("doc_id").distinct()
-    kept = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
-    repeated = copies.where("doc_id = keep_id").groupBy("doc_id").count().where("count > 1")
-    # Whole rows given twice, id included, are copies that no id can tell apart.
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    """``documents`` with one row for each distinct text, the one with the largest doc_id; all columns stay.
+
+    Of rows that repeat both id and text any one stays. Rows without doc_id can't be named as copies and all stay.
+    """
+    copies = stored(find_copies(documents).groupBy("doc_id", "text_id", "keep_id").agg(F.count("*").alias("rows")), "copies")
+    row = F.struct(*documents.columns).alias("row")
+    named = documents.select(F.col("doc_id").cast("long").alias("doc_id"), _text_id().alias("text_id"), row)
+    keys = ["doc_id", "text_id"]
+    # Only rows that stay but were given several times have to meet their repetitions.
+    apart = named.join(copies.where("doc_id <> keep_id OR rows > 1").select(keys), keys, "left_anti")
+    once = named.join(copies.where("doc_id = keep_id AND rows > 1").select(keys), keys, "left_semi").dropDuplicates(keys)
+    return apart.unionByName(once).select("row.*")

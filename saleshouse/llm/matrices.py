@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, functions as F
+from tokenizers import Tokenizer
 
 from saleshouse.llm.packing import load_tokenizer
 
@@ -78,7 +79,8 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> tuple[np.ndarray,
     return rows, offsets, count
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str, path: str, end_id: int, capacity: int) -> Iterator[pa.RecordBatch]:
+def _write(batches: Iterator[pa.RecordBatch], folder: str, path: str, end_id: int, capacity: int,
+           kind: type) -> Iterator[pa.RecordBatch]:
     encode, (files, root) = load_tokenizer(path), pa.fs.FileSystem.from_uri(folder)
 
     def save(name: str, array: np.ndarray) -> None:
@@ -91,8 +93,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, path: str, end_id: in
         name = uuid.uuid4().hex
         lengths = [len(p[2]) for p in pieces]
         rows, offsets, count = best_fit_decreasing(lengths, capacity)
-        top = max(int(p[2].max()) for p in pieces)
-        matrix = np.full(count * capacity, end_id, np.uint16 if top < 1 << 16 else np.uint32)
+        matrix = np.full(count * capacity, end_id, kind)
         starts = rows * capacity + offsets
         for at, (_, _, ids, _) in zip(starts, pieces, strict=True):
             matrix[at:at + len(ids)] = ids
@@ -123,9 +124,11 @@ def write_matrices(documents: DataFrame, folder: str, tokenizer_file: str, end_i
     Returns where each piece lies: doc_id, start (ids of the document before it), length, doc_tokens, shard, row and
     offset in the matrix, and the CRC-32 of its ids as unsigned 32-bit little-endian numbers. The files are written
     when the result is computed: store it and read the stored rows. Shards that it doesn't name come from
-    attempts that were lost and don't count. Rows are padded with ``end_id``. A null or empty text is just its end id.
+    attempts that were lost and don't count. Ids take 16 bits in all files if the whole vocabulary fits, else 32. Rows are padded with ``end_id``. A null or empty text is just its end id.
     """
     files, root = pa.fs.FileSystem.from_uri(folder)
     files.create_dir(root)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(lambda b: _write(b, folder, tokenizer_file, end_id, capacity), PLACED_SCHEMA)
+    largest = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values())
+    kind = np.uint16 if largest < 1 << 16 else np.uint32
+    return texts.mapInArrow(lambda b: _write(b, folder, tokenizer_file, end_id, capacity, kind), PLACED_SCHEMA)

@@ -45,7 +45,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
 def _fingerprints(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = [simhash(text, shingle_words) for text in utf8(batch.column(1))]
-        yield pa.record_batch([batch.column(0), pa.array(prints, pa.int64())], names=["doc_id", "print"])
+        yield pa.record_batch([batch.column(0), batch.column(2), pa.array(prints, pa.int64())], names=["doc_id", "text_id", "print"])
 
 
 def segment_counts(prints: np.ndarray) -> np.ndarray:
@@ -135,19 +135,12 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Reco
     yield pa.record_batch([pa.array(one), pa.array(two)], names=["a", "b"])
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int = 4, blocks: int = 7) -> DataFrame:
-    """Group the documents (doc_id, text) whose SimHash fingerprints are linked by small bit distances.
-
-    Texts are lower-cased (A-Z) and split at ASCII white space; shingles of ``shingle_words`` words, or the
-    whole text if it has fewer, vote on the bits. Fingerprints link at up to ``distance`` differing bits.
-    Returns one row per document row: doc_id, fingerprint (16 hex digits) and component_id, the smallest
-    doc_id that links lead to. Null and empty texts have fingerprint zero and link like any other. More
-    ``blocks`` make more, finer grids: 7 suits up to some hundred million different texts, 9 or 10 more.
-    """
+def _grouped(documents: DataFrame, shingle_words: int, distance: int, blocks: int) -> DataFrame:
+    """doc_id, text_id (a hash of the text), print and component_id of every document."""
     if blocks <= distance:
         raise ValueError("blocks must exceed the distance, or no grid is sure to hold both ends of a link")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    prints = stored(texts.mapInArrow(lambda b: _fingerprints(b, shingle_words), "doc_id long, print long"), "simhash")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64(F.col("text").cast("string")).alias("text_id"))
+    prints = stored(texts.mapInArrow(lambda b: _fingerprints(b, shingle_words), "doc_id long, text_id long, print long"), "simhash")
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     links = (distinct.select("print").mapInArrow(lambda b: _cells(b, distance, blocks), "cell long, print long")
              .repartition("cell").mapInArrow(lambda b: _links(b, distance), "a long, b long"))
@@ -156,12 +149,29 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int
                     .select("print", "first_id", F.coalesce("root", "print").alias("root")), "simhash-roots")
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(groups, "root").select("print", "component_id")
-    return prints.join(named, "print").select(
+    return prints.join(named, "print")
+
+
+def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int = 4, blocks: int = 7) -> DataFrame:
+    """Group the documents (doc_id, text) whose SimHash fingerprints are linked by small bit distances.
+
+    Texts are lower-cased (A-Z) and split at ASCII white space; shingles of ``shingle_words`` words, or the
+    whole text if it has fewer, vote on the bits. Fingerprints link at up to ``distance`` differing bits.
+    Returns one row per document row: doc_id, fingerprint (16 hex digits) and component_id, the smallest
+    doc_id that links lead to. Null and empty texts have fingerprint zero and link like any other. More
+    ``blocks`` make more, finer grids: 7 suits up to some hundred million different texts, 9 or 10 more.
+    """
+    return _grouped(documents, shingle_words, distance, blocks).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, **how) -> DataFrame:
-    """``documents`` with one row for each group of near duplicates: its smallest doc_id. All columns stay."""
-    groups = stored(near_duplicates(documents, **how), "near-duplicates")
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int = 4, blocks: int = 7) -> DataFrame:
+    """``documents`` with one row for each group of near duplicates: its smallest doc_id. All columns stay.
+
+    A row goes by its id and text, so another text with the same id isn't lost. Rows without doc_id stay.
+    """
+    groups = stored(_grouped(documents, shingle_words, distance, blocks), "near-duplicates")
+    dropped = groups.where("doc_id <> component_id").select("doc_id", "text_id").distinct()
+    named = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.col("text").cast("string")).alias("text_id"),
+                             F.struct(*documents.columns).alias("row"))
+    return named.join(dropped, ["doc_id", "text_id"], "left_anti").select("row.*")

@@ -10,6 +10,7 @@ as many are reported as keeps the expected share of false ones below a limit (Be
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -98,13 +99,30 @@ def _apart(found: Column, spans: Column) -> Column:
                   lambda both: F.when(F.size(both.found) > 0, F.flatten(chunks(both))).otherwise(both.found))
 
 
+def tail_evidence(x: Column) -> Column:
+    """-log10 of the chance that a normal variable exceeds ``x`` >= 0, at most 6 % off in the chance.
+
+    The chance is taken as 2 f(x) / (x + sqrt(x * x + 8 / pi)), f being the density.
+    """
+    return x * x / (2 * math.log(10)) + F.log10((x + F.sqrt(x * x + 8 / math.pi)) * math.sqrt(math.pi / 2))
+
+
+def _strongest(found: Column) -> Column:
+    """Of a candidate and its ends, which all stop at the same place, the first with the most evidence."""
+    def beaten(x: Column, i: Column, by: int) -> Column:
+        other = F.get(found, i + by)
+        return F.coalesce((other.stop == x.stop) & ((other.evidence > x.evidence) | ((other.evidence == x.evidence) & F.lit(by < 0))), F.lit(False))
+
+    return F.filter(found, lambda x, i: ~(beaten(x, i, -2) | beaten(x, i, -1) | beaten(x, i, 1) | beaten(x, i, 2)))
+
+
 def _evidence(found: Column) -> Column:
     """For each candidate: its span, length class, and evidence of not being an ordinary string, 0 if it
     fails a test of randomness. Evidence e stands for a chance of 10 ** (-e / 4)."""
     def measure(x: Column) -> Column:
         pick = lambda i: F.coalesce(*[F.when(x.value.rlike(e[0]), F.lit(float(e[i]))) for e in ENCODINGS])
         return F.struct(
-            x.start.alias("start"), x.stop.alias("stop"), F.length(x.value).cast("double").alias("n"),
+            x.start.alias("start"), x.stop.alias("stop"), F.xxhash64(x.value).alias("string"), F.length(x.value).cast("double").alias("n"),
             pick(1).alias("letters"), pick(2).alias("agree"),
             F.transform(F.filter(F.split(x.value, ""), lambda c: c != ""), lambda c: F.instr(F.lit(ORDER), c).cast("double")).alias("codes"),
             F.aggregate(F.array_distinct(F.split(x.value, "")), F.lit(0.0), lambda s, c: s + F.when(c == "", 0.0).otherwise(
@@ -121,7 +139,7 @@ def _evidence(found: Column) -> Column:
                            lambda a, b: F.struct((a * b).alias("product"), F.when((a > 0) != (b > 0), 1.0).otherwise(0.0).alias("turn")))
         total = lambda values, of: F.aggregate(values, F.lit(0.0), lambda s, c: s + of(c))
         return F.struct(
-            x.start.alias("start"), x.stop.alias("stop"), x.n.alias("n"), x.letters.alias("letters"),
+            x.start.alias("start"), x.stop.alias("stop"), x.string.alias("string"), x.n.alias("n"), x.letters.alias("letters"),
             (x.squares * x.letters / x.n - x.n).alias("chi"), (x.letters * x.agree - 1).alias("uneven"),
             total(x.codes, lambda c: c * c).alias("variance"), total(pairs, lambda c: c.product).alias("together"),
             (total(pairs, lambda c: c.turn) + 1).alias("runs"),
@@ -134,10 +152,8 @@ def _evidence(found: Column) -> Column:
                   & (x.chi - (x.letters - 1) <= PASSING * F.sqrt(2 * (x.letters - 1))))
         ordinary = (x.letters - 1) + (x.n - 1) * x.uneven
         z = (x.chi - ordinary) / F.sqrt(2 * (x.letters - 1) + 4 * (x.n - 1) * x.uneven)
-        # -log10 of the normal distribution's lower tail, by its usual logistic approximation.
-        tail = F.log10(1 + F.exp(F.least(-(1.5976 * z + 0.07056 * z * z * z), F.lit(600.0))))
-        return F.struct(x.start.alias("start"), x.stop.alias("stop"), F.floor(F.log2(x.n)).cast("int").alias("size"),
-                        F.when(random, F.least(F.floor(4 * tail), F.lit(FINEST))).otherwise(0).cast("int").alias("evidence"))
+        return F.struct(x.start.alias("start"), x.stop.alias("stop"), x.string.alias("string"), F.floor(F.log2(x.n)).cast("int").alias("size"),
+                        F.when(random & (z < 0), F.least(F.floor(4 * tail_evidence(-z)), F.lit(FINEST))).otherwise(0).cast("int").alias("evidence"))
 
     for step in (measure, average, centre, sums, judge):
         found = F.transform(found, step)
@@ -145,8 +161,11 @@ def _evidence(found: Column) -> Column:
 
 
 def _thresholds(candidates: DataFrame, false_share: float) -> dict[int, int]:
-    """For each length class, the least evidence at which the expected false share is small enough."""
-    counts = candidates.groupBy("size", "evidence").count().collect()
+    """For each length class, the least evidence at which the expected false share is small enough.
+
+    A string counts once, however often it occurs: copies are no further evidence.
+    """
+    counts = candidates.distinct().groupBy("size", "evidence").count().collect()
     out = {}
     for size in {r["size"] for r in counts}:
         own = {r["evidence"]: r["count"] for r in counts if r["size"] == size}
@@ -171,7 +190,8 @@ def find_secrets(documents: DataFrame, false_share: float = 0.01) -> DataFrame:
     assigned = F.filter(_found(text, ASSIGN), lambda x: F.length(F.regexp_extract(x.value, ASSIGN, 2)) >= 8)
     known = F.concat(_spans(assigned, "assign"), _spans(_found(text, ACCESS), "access"), _spans(_found(text, HEX), "hex"))
     evidence = _evidence(_apart(_with_values(_found(text, CANDIDATE)), known))
-    least = _thresholds(documents.select(F.explode(evidence).alias("c")).select("c.size", "c.evidence"), false_share)
+    strongest = F.explode(_bound(evidence, _strongest)).alias("c")
+    least = _thresholds(documents.select(strongest).select("c.size", "c.evidence", "c.string"), false_share)
     others = F.array().cast("array<struct<start:int,rank:int,stop:int>>")
     if least:
         enough = lambda x: F.coalesce(*[F.when(x["size"] == size, x.evidence >= e) for size, e in least.items()], F.lit(False))
@@ -202,5 +222,7 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     rest = F.substring(text, F.array_max(F.transform("spans", lambda s: s.stop)) + 1, F.length(text))
     masked = F.concat(F.array_join(F.transform(_chunk_numbers(F.col("spans")), chunk), ""), rest)
-    found = find_secrets(documents)
-    return found.withColumn("text", F.when(F.size("spans") > 0, masked).otherwise(text)).select(documents.columns)
+    # The other columns travel apart, so that one of them may be named spans.
+    found = find_secrets(documents.select("text", F.struct(*documents.columns).alias("row")))
+    body = F.when(F.size("spans") > 0, masked).otherwise(text)
+    return found.select(*[body.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in documents.columns])

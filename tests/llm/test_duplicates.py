@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings, strategies as st
 
 from saleshouse.llm import exact_dedup, fingerprints, near_dedup
@@ -89,3 +90,17 @@ def test_fingerprints_and_search(spark):
     for blocks in (None, 32):
         assert {tuple(r) for r in fingerprints.find_near(prints, prints, 30, blocks).collect()} == want
     assert fingerprints.fingerprint(b"") == fingerprints.fingerprint(b" \n") == bytes(16)
+
+
+@pytest.mark.parametrize("repeated", [False, True])
+def test_copies_go_by_id_and_text(spark, repeated):
+    """Ids that several texts share, and rows without id, which a repeated row elsewhere must not change."""
+    rows = [(1, text(1)), (1, text(2)), (2, text(1)), (None, text(3)), (None, text(3)), (5, text(4))] + [(5, text(4))] * repeated
+    docs = spark.createDataFrame([(*r, "own") for r in rows], "doc_id long, text string, row string")
+    kept = exact_dedup.drop_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, text(2)), (2, text(1)), (None, text(3)), (None, text(3)), (5, text(4))], key=str)
+    report = {(r.doc_id, r.text_sha256[:4]): r.kept for r in exact_dedup.duplicate_report(docs).collect()}
+    assert sorted(report.values()) == [False, True, True, True, True]
+    near = near_dedup.drop_near_duplicates(docs)
+    assert {(r.doc_id, r.text) for r in near.collect()} == {(1, text(1)), (1, text(2)), (None, text(3)), (5, text(4))}
