@@ -16,7 +16,9 @@ from saleshouse.llm import exact_dedup, near_dedup, packing, queries, secrets, s
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that more likely than not are toxic go."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return toxicity.score_toxicity(docs, labels, keep=docs.columns).where("score < 0.5").drop("score")
+    own = docs.withColumnRenamed("score", "own score")
+    scored = toxicity.score_toxicity(own, labels, keep=own.columns)
+    return scored.where("score < 0.5").drop("score").withColumnRenamed("own score", "score")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
