@@ -283,3 +283,15 @@ def test_continue_keys_numbers_rows_without_a_bucket(spark):
     new = spark.createDataFrame([("a", 1), (None, 2), (None, 3)], "file string, line int")
     got = continue_keys(new, 5, ["file"], ["line"], "id").orderBy("id").collect()
     assert [(r.file, r.line, r.id) for r in got] == [(None, 2, 6), (None, 3, 7), ("a", 1, 8)]
+
+
+def test_exported_times_keep_their_fractions(spark, tmp_path):
+    from saleshouse.sources.delivery_files import export_deliveries, read_exported_sales
+    times = ["2025-01-01 01:02:03", "2025-01-01 01:02:03.456", "2025-01-01 00:00:00.000001", None]
+    rows = spark.createDataFrame(list(enumerate(times)), "order_id long, at string").selectExpr(
+        "order_id", "1L AS customer_id", "1L AS product_id", "1 AS quantity", "1D AS unit_price", "1D AS amount", "CAST(at AS timestamp_ntz) AS sold_at",
+        "concat('sales_', order_id % 2, '.csv') AS source_file")
+    export_deliveries(rows, str(tmp_path / "out"))
+    assert sorted(map(tuple, read_exported_sales(spark, str(tmp_path / "out")).collect())) == sorted(map(tuple, rows.collect()))
+    lines = {r.value.rsplit(",", 1)[1] for r in spark.read.text(str(tmp_path / "out")).collect()} - {"sold_at"}
+    assert lines == {t or "" for t in times}
