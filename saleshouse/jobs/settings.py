@@ -20,3 +20,5 @@ PRODUCTS_UPSERT_CUTOFF = "2025-01-01 00:00:00"
 RESUME_AFTER = "2026-01-02 12:00:00"
 # Last day of the sales that demand is forecast from.
 FORECAST_AS_OF = "2025-12-31"
+# First day whose sales recommendations do not know; those after it show how good they are.
+RECOMMEND_UNTIL = "2025-10-01"

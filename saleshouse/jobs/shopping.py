@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saleshouse.jobs import settings
 from saleshouse.jobs.ingestion import run_folder
 from saleshouse.jobs.warehouse import DIM_PRODUCT_SQL, FACT_SALES_HISTORY_SQL, conform_customers, warehouse
-from saleshouse.plans import forecast, people, shopping
+from saleshouse.plans import forecast, people, recommend, shopping
 from saleshouse.sources.tables import StoredTable
 
 _WITH_FACT = f"WITH fact AS ({FACT_SALES_HISTORY_SQL}) "
@@ -83,3 +83,8 @@ def link_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def forecast_demand(spark: SparkSession, source_dir: str, as_of: str = settings.FORECAST_AS_OF) -> DataFrame:
     """Each product's daily units in the coming week."""
     return forecast.forecast_demand(_fact(spark, source_dir), as_of)
+
+
+def recommend_products(spark: SparkSession, source_dir: str, until: str = settings.RECOMMEND_UNTIL) -> DataFrame:
+    """Ten products for every customer that they have not bought before ``until``."""
+    return recommend.recommend_products(_fact(spark, source_dir), until)
