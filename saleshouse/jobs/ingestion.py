@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from saleshouse.jobs import settings
-from saleshouse.plans import audits, star
+from saleshouse.plans import audits, erasure, star
 from saleshouse.sources import delivery_files
 from saleshouse.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALE_FILE_SCHEMA, SALES, bronze_path, read_bronze
 from saleshouse.plans.warehouse import SILVER_KEY_RANGE, Warehouse
@@ -87,6 +87,15 @@ def withdraw_delivery(spark: SparkSession, bronze_dir: str, delivery: str, at: s
             .select(SALES.key, F.when(F.col("now").isNull(), "removed").otherwise("restored").alias("action"), "now.*"))
 
 
+def erase_customers(spark: SparkSession, bronze_dir: str, requests: DataFrame) -> DataFrame:
+    """Erase what identifies the people with the ``customer_id`` values in ``requests`` from the warehouse fed from ``bronze_dir``.
+
+    Name, birth date, tax id and e-mail become null in bronze, silver and all stored versions of the customer dimensions.
+    Their sales and all other attributes stay, so no report changes. Returns silver customers.
+    """
+    return erasure.erase_customers(Warehouse.for_source(spark, bronze_dir), requests)
+
+
 def withdraw_sale_delivery(spark: SparkSession, source_dir: str, delivery: str | None = None) -> DataFrame:
     """Copy bronze sales to a warehouse of its own and withdraw ``delivery`` from it (by default the last by name)."""
     run = run_folder(spark, "withdraw")

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import unicodedata
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -23,7 +22,7 @@ from saleshouse.operators.incremental import (high_water_mark, latest_per_key, n
 from saleshouse.sources.feeds import CUSTOMERS, FEEDS, PROCESSED_AT, PRODUCTS, SALES, Feed, read_bronze
 from saleshouse.operators.joins import BROADCAST_BYTES
 from saleshouse.sources.tables import (KeyRangeTable, StoredTable, catalog_location, register, register_folders, shared_folder,
-                                      workspace_for)
+                                      staging_folder, workspace_for)
 
 DIM_CUSTOMER_COLUMNS = ("customer_id", "name", "age", "gender", "marital_status", "city", "state")
 DIM_PRODUCT_COLUMNS = ("product_id", "product_name", "category", "unit_price")
@@ -220,19 +219,20 @@ def merge_into_ranges(table: KeyRangeTable, feed: Feed, batch: DataFrame, mark,
     """Merge a cleaned batch (at most one row per non-null key) into the key ranges it touches.
 
     The batch is written once to the shared folder (it is read for its ranges, its size check and the
-    merge); the touched partitions are read, merged newer-wins, staged, and replaced.
+    merge); the touched partitions are read, merged newer-wins, staged, and replaced. No copies are left behind.
     """
     spark = batch.sparkSession
     if first:
         table.replace(batch, None, mark, tag, staging=None, keys=keys)
         return
-    shared = shared_folder(spark)
-    batch = batch.checkpoint(eager=True)
-    keyed = batch.where(F.col(feed.key).isNotNull())
-    touched = [r[0] for r in keyed.select(table.range_of(F.col(feed.key))).distinct().collect()]
-    current = table.read_ranges(feed.silver_columns, touched)
-    merged = upsert(current, batch, feed.key, PROCESSED_AT, broadcast_bytes=BROADCAST_BYTES)
-    table.replace(merged, touched, mark, tag, staging=f"{shared}/saleshouse/staging/{uuid.uuid4().hex}")
+    with staging_folder(spark) as staging:
+        batch.write.parquet(f"{staging}/batch")
+        batch = spark.read.schema(batch.schema).parquet(f"{staging}/batch")
+        keyed = batch.where(F.col(feed.key).isNotNull())
+        touched = [r[0] for r in keyed.select(table.range_of(F.col(feed.key))).distinct().collect()]
+        current = table.read_ranges(feed.silver_columns, touched)
+        merged = upsert(current, batch, feed.key, PROCESSED_AT, broadcast_bytes=BROADCAST_BYTES)
+        table.replace(merged, touched, mark, tag, staging=f"{staging}/merged")
 
 
 class Warehouse:
@@ -320,6 +320,14 @@ class Warehouse:
         last = table.last_commit()
         return f"{last[0]}.{last[2]}"
 
+    def accept_bronze(self, feed: Feed) -> None:
+        """Take note that bronze files were written again with changes that silver already has."""
+        table = self.silver_table(feed)
+        files = input_files(self.spark, f"{self.bronze_dir}/{feed.bronze_table}.parquet")
+        fingerprint = input_fingerprint(files)
+        files.write.mode("overwrite").parquet(f"{table.root}/_taken/{fingerprint}")
+        table.record(table.last_commit()[1], fingerprint)
+
     def _history_changed(self, feed: Feed, files: DataFrame, taken_tag: str, mark: str | None) -> bool:
         """Whether taking only rows after ``mark`` would miss something."""
         taken = self.spark.read.parquet(f"{self.silver_table(feed).root}/_taken/{taken_tag}")
