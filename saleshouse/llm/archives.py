@@ -9,6 +9,7 @@ the record's byte range.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import json
@@ -31,6 +32,8 @@ RECORD_SCHEMA = ("capture_id long, url string, record_type string, refers_to lon
 #: An archive file is closed beyond this size; an index block holds so many captures.
 ARCHIVE_BYTES = 1 << 30
 BLOCK_CAPTURES = 2000
+#: What the index holds for captures without an id; it sorts before all ids.
+NO_ID = -(1 << 63)
 
 
 def surt(url: Column) -> Column:
@@ -40,23 +43,32 @@ def surt(url: Column) -> Column:
     return F.coalesce(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest), F.lit(""))
 
 
-def _record(capture_id: int, url: str, html: bytes | None, size: int, digest: str, refers_to: int | None) -> bytes:
-    """One gzipped record. A revisit repeats the HTTP head and leaves the payload out."""
+def _uri(url: str | None) -> str:
+    return re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "")
+
+
+def _record(record_id: uuid.UUID, date: str, capture_id: int | None, url: str | None, html: bytes | None, size: int, digest: str,
+            refers_to: int | None, first_url: str | None) -> bytes:
+    """One gzipped record. A revisit repeats the HTTP head and leaves the payload out.
+
+    Ids of captures have header fields of their own, because a record's id must be unique and captures may repeat.
+    """
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http if refers_to is not None else http + (html or b"")
-    url = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url)
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:capture:{capture_id}>", f"WARC-Target-URI: {url}",
+            f"WARC-Record-ID: <{record_id.urn}>", f"WARC-Date: {date}", f"WARC-Target-URI: {_uri(url)}",
             "Content-Type: application/http;msgtype=response", f"WARC-Payload-Digest: sha256:{digest}"]
+    if capture_id is not None:
+        head.append(f"Capture-ID: {capture_id}")
     if refers_to is not None:
-        head += [f"WARC-Refers-To: <urn:capture:{refers_to}>",
+        head += [f"Capture-Refers-To: {refers_to}", f"WARC-Refers-To-Target-URI: {_uri(first_url)}", f"WARC-Refers-To-Date: {date}",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     text = "\r\n".join([*head, f"Content-Length: {len(block)}", "", ""]).encode()
     packer = zlib.compressobj(3, zlib.DEFLATED, 31)
     return packer.compress(text + block + b"\r\n\r\n") + packer.flush()
 
 
-def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterator[pa.RecordBatch]:
     """Writes a task's records. Files have names of their own for each attempt, and only what a finished
     task returns gets into the index, so an attempt that is lost leaves nothing that is read."""
     files, root = pa.fs.FileSystem.from_uri(folder)
@@ -65,13 +77,14 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.Record
         for batch in batches:
             entries = []
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                key, capture_id, url, html, size, digest, refers_to = row
+                key, capture_id, *record = row
                 if out is None:
-                    name = f"{uuid.uuid4().hex}.warc.gz"
+                    file_id = uuid.uuid4()
+                    name = f"{file_id.hex}.warc.gz"
                     out = files.open_output_stream(f"{root}/{name}", compression=None)
                 at = out.tell()
-                out.write(_record(capture_id, url or "", html, size, digest, refers_to))
-                entries.append((key, capture_id, name, at, out.tell() - at))
+                out.write(_record(uuid.uuid5(file_id, str(at)), date, capture_id, *record))
+                entries.append((key, NO_ID if capture_id is None else capture_id, name, at, out.tell() - at))
                 if out.tell() >= ARCHIVE_BYTES:
                     out.close()
                     out = None
@@ -116,13 +129,13 @@ class Archive:
     ranges: tuple[tuple[str, int, str], ...]
 
 
-def write_archive(captures: DataFrame, smallest_shared: int = 100) -> Archive:
+def write_archive(captures: DataFrame, smallest_shared: int = 100, captured_at: dt.datetime | None = None) -> Archive:
     """Archive ``captures`` (capture_id long, url, html) in a new folder of the cluster's shared folder.
 
     Of captures with equal payloads of at least ``smallest_shared`` bytes, the one with the smallest
     capture_id is written as a response and the others as revisits of it; shorter payloads are always
-    written. A null html is an empty payload, a null url an empty one. Captures need an id: rows without one
-    are an error. A capture given twice is archived twice.
+    written. A null html is an empty payload, a null url an empty one. A capture without an id is archived too, but no
+    other refers to it. A capture given twice is archived twice. Records bear the time ``captured_at`` (UTC; default: now).
     """
     spark = captures.sparkSession
     folder = new_folder(spark, "archive")
@@ -130,17 +143,17 @@ def write_archive(captures: DataFrame, smallest_shared: int = 100) -> Archive:
     root[0].create_dir(root[1])
     payload = F.coalesce(F.encode(F.col("html").cast("string"), "UTF-8"), F.lit(b""))
     full = captures.select(
-        F.when(F.col("capture_id").isNull(), F.raise_error(F.lit("a capture without id"))).otherwise(
-            F.col("capture_id").cast("long")).alias("capture_id"),
-        F.col("url").cast("string").alias("url"), payload.alias("html"))
+        F.col("capture_id").cast("long").alias("capture_id"), F.col("url").cast("string").alias("url"), payload.alias("html"))
     hashed = full.select("*", F.length("html").cast("long").alias("size"), F.sha2("html", 256).alias("digest"))
     first = (hashed.where(F.col("size") >= smallest_shared).groupBy("digest")
-             .agg(F.min("capture_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    again = F.col("first_id") != F.col("capture_id")
+             .agg(F.min("capture_id").alias("first_id"), F.min_by("url", "capture_id").alias("first_url"), F.count("*").alias("n"))
+             .where("n > 1").drop("n"))
+    again = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("capture_id"))
+    date = (captured_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     records = hashed.join(first, "digest", "left").select(
         surt(F.col("url")).alias("surt"), "capture_id", "url", F.when(again, None).otherwise(F.col("html")).alias("html"),
-        "size", "digest", F.when(again, F.col("first_id")).alias("refers_to"))
-    entries = stored(records.mapInArrow(lambda b: _write(b, folder), ENTRY_SCHEMA), "captures")
+        "size", "digest", F.when(again, F.col("first_id")).alias("refers_to"), "first_url")
+    entries = stored(records.mapInArrow(lambda b: _write(b, folder, date), ENTRY_SCHEMA), "captures")
     ranges = (entries.repartitionByRange("surt", "capture_id").sortWithinPartitions("surt", "capture_id")
               .mapInArrow(lambda b: _write_index(b, folder), "surt string, capture_id long, name string"))
     return Archive(folder, tuple(sorted(map(tuple, ranges.collect()))))
@@ -166,7 +179,7 @@ def _find(batches: Iterator[pa.RecordBatch], archive: Archive) -> Iterator[pa.Re
         return held["block"][1]
 
     def find(key: str, capture_id: int | None) -> Iterator[tuple]:
-        low = (key, -(1 << 63) if capture_id is None else capture_id)
+        low = (key, NO_ID if capture_id is None else capture_id)
         # Equal captures may begin in the range or block before the first that starts with one.
         at = max(0, bisect_left(starts, low) - 1)
         number = max(0, bisect_left(directory(at), low, key=lambda x: x[:2]) - 1)
@@ -193,12 +206,13 @@ def _find(batches: Iterator[pa.RecordBatch], archive: Archive) -> Iterator[pa.Re
 def find_captures(archive: Archive, wanted: DataFrame) -> DataFrame:
     """Look up captures by ``wanted`` (url, capture_id); a null capture_id asks for all captures of the url.
 
-    Returns where each record lies: surt, capture_id, archive, offset, length. Wanted rows that repeat count
-    once. They are sorted like the index, so that a task reads each block that it needs just once.
+    Returns where each record lies: surt, capture_id, archive, offset, length. A record is returned once, however many wanted
+    rows ask for it. Those are sorted like the index, so that a task reads each block that it needs just once.
     """
     keys = wanted.select(surt(F.col("url")).alias("surt"), F.col("capture_id").cast("long").alias("capture_id")).distinct()
     return (keys.repartitionByRange("surt", "capture_id").sortWithinPartitions("surt", "capture_id")
-            .mapInArrow(lambda b: _find(b, archive), ENTRY_SCHEMA))
+            .mapInArrow(lambda b: _find(b, archive), ENTRY_SCHEMA).distinct()
+            .withColumn("capture_id", F.nullif("capture_id", F.lit(NO_ID))))
 
 
 def _parse(record: bytes, keep_payload: bool) -> tuple:
@@ -207,11 +221,10 @@ def _parse(record: bytes, keep_payload: bool) -> tuple:
     http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
     size = int(re.search(rb"Content-Length: (\d+)", http)[1])
     digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
-    number = lambda urn: int(urn.removeprefix("<urn:capture:").removesuffix(">"))
-    refers_to = number(fields["WARC-Refers-To"]) if "WARC-Refers-To" in fields else None
+    capture_id, refers_to = (int(fields[f]) if f in fields else None for f in ("Capture-ID", "Capture-Refers-To"))
     if refers_to is None and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"damaged record {fields['WARC-Record-ID']}")
-    return (number(fields["WARC-Record-ID"]), fields["WARC-Target-URI"], fields["WARC-Type"], refers_to, size, digest,
+    return (capture_id, fields["WARC-Target-URI"], fields["WARC-Type"], refers_to, size, digest,
             payload if keep_payload and refers_to is None else None)
 
 

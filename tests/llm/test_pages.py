@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
+import gzip
 import hashlib
+import re
 
 from saleshouse.llm import archives, hosts
 
@@ -27,6 +31,21 @@ def test_archive_round_trip(spark, monkeypatch):
     assert sorted(r.capture_id for r in archives.find_captures(archive, wanted).collect()) == [1, 4, 5, 8]
 
 
+def test_records_are_valid_and_captures_may_repeat_or_lack_an_id(spark):
+    page = "p" * 200
+    rows = [(7, "http://a.test/", page), (7, "http://a.test/", page), (None, "http://a.test/", page), (None, "http://b.test/", "q" * 150),
+            (None, None, None), (9, "http://c.test/", page)]
+    captures = spark.createDataFrame(rows, "capture_id long, url string, html string")
+    archive = archives.write_archive(captures, captured_at=dt.datetime(2025, 1, 2, 3, 4, 5))
+    records = archives.read_records(archive, archives.find_captures(archive, captures.select("url", "capture_id"))).collect()
+    assert sorted((r.capture_id or 0, r.record_type, r.refers_to or 0, r.payload_bytes) for r in records) == [
+        (0, "response", 0, 0), (0, "response", 0, 150), (0, "revisit", 7, 200), (7, "response", 0, 200), (7, "response", 0, 200), (9, "revisit", 7, 200)]
+    heads = [h for f in glob.glob(f"{archive.folder.removeprefix('file:')}/*.warc.gz") for h in gzip.open(f, "rt", newline="").read().split("WARC/1.1\r\n")[1:]]
+    assert len({re.search("WARC-Record-ID: <urn:uuid:([0-9a-f-]{36})>\r\n", h)[1] for h in heads}) == len(rows)
+    assert all("WARC-Date: 2025-01-02T03:04:05Z\r\n" in h for h in heads)
+    assert sum("WARC-Refers-To-Target-URI: http://a.test/\r\n" in h for h in heads) == 2
+
+
 def test_archive_without_captures(spark):
     none = spark.createDataFrame([], "capture_id long, url string, html string")
     archive = archives.write_archive(none)
