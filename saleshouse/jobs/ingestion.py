@@ -87,13 +87,16 @@ def withdraw_delivery(spark: SparkSession, bronze_dir: str, delivery: str, at: s
             .select(SALES.key, F.when(F.col("now").isNull(), "removed").otherwise("restored").alias("action"), "now.*"))
 
 
-def erase_customers(spark: SparkSession, bronze_dir: str, requests: DataFrame) -> DataFrame:
-    """Erase what identifies the people with the ``customer_id`` values in ``requests`` from the warehouse fed from ``bronze_dir``.
+def erase_customers(spark: SparkSession, bronze_dir: str, requests: DataFrame, target: str | None = None,
+                    at: str = settings.RUN_AT) -> DataFrame:
+    """Erase what identifies the people with the ``customer_id`` values in ``requests``; returns silver customers without it.
 
-    Name, birth date, tax id and e-mail become null in bronze, silver and all stored versions of the customer dimensions.
-    Their sales and all other attributes stay, so no report changes. Returns silver customers.
+    Name, birth date, tax id and e-mail become null in all their rows; their sales and other attributes stay, so no report changes.
+    The erased bronze table is written to the folder ``target``, and silver and the customer dimensions to the warehouse fed from
+    there. To finish, put that bronze table in the place of the old one and delete the old tables.
     """
-    return erasure.erase_customers(Warehouse.for_source(spark, bronze_dir), requests)
+    target = target or run_folder(spark, "erased")
+    return erasure.erase_customers(Warehouse.for_source(spark, bronze_dir), requests, Warehouse.for_source(spark, target), at)
 
 
 def withdraw_sale_delivery(spark: SparkSession, source_dir: str, delivery: str | None = None) -> DataFrame:

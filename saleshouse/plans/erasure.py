@@ -1,7 +1,7 @@
-"""Erasing people's identifying data from every layer of the warehouse.
+"""Erasing people's identifying data from the customer tables of a warehouse.
 
-Landed files and Spark's own checkpoints are not part of the warehouse. Landed files need a retention rule, and
-``spark.cleaner.referenceTracking.cleanCheckpoints`` makes Spark remove checkpoints that are no longer used.
+The library removes no files of earlier runs. So erased tables are written to a new place, and whoever runs the warehouse
+then deletes the old ones.
 """
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from saleshouse.operators.joins import join_dimension
-from saleshouse.plans.warehouse import DIM_CUSTOMER_COLUMNS, Warehouse
+from saleshouse.plans.warehouse import Warehouse
 from saleshouse.sources.feeds import CUSTOMERS, bronze_path
-from saleshouse.sources.tables import CHANGED, staging_folder
-from saleshouse.streaming.ingest import revise_bronze
+from saleshouse.sources.tables import staging_folder
+from saleshouse.streaming.ingest import BATCH
 
 #: What identifies a person.
 PERSONAL = ("name", "birth_date", "tax_id", "email")
@@ -24,59 +24,33 @@ def tax_number(tax_id: Column) -> Column:
     return F.when(digits.rlike("^[0-9]{11}$") & ~digits.rlike(r"^(.)\1*$"), digits)
 
 
-def _erased(rows: DataFrame, which: Column, columns: list[str]) -> DataFrame:
-    """``rows`` with ``columns`` null where ``which`` holds, and whether that changed a row."""
-    present = F.lit(False)
-    for column in PERSONAL:
-        if column in columns:
-            present = present | F.col(column).isNotNull()
-    return rows.select(*[F.when(~which, F.col(c)).alias(c) if c in PERSONAL else F.col(c) for c in columns],
-                       (which & present).alias(CHANGED))
-
-
-def _with_requests(rows: DataFrame, ids: DataFrame, numbers: DataFrame) -> DataFrame:
-    """``rows`` with whether they were asked for by id, and whether they have the tax number of someone who was."""
+def without_people(rows: DataFrame, ids: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Customer rows, with the identifying columns null in those that have one of the ``ids`` or tax ``numbers``."""
     by_id = join_dimension(rows, ids.withColumn("_id", F.lit(True)), "customer_id", "left")
     both = join_dimension(by_id.withColumn("_number", tax_number(F.col("tax_id"))), numbers.withColumn("_tax", F.lit(True)), "_number", "left")
-    return both.withColumns({c: F.coalesce(c, F.lit(False)) for c in ("_id", "_tax")})
+    stays = F.col("_id").isNull() & F.col("_tax").isNull()
+    return both.select(*[F.when(stays, F.col(c)).alias(c) if c in PERSONAL else F.col(c) for c in rows.columns])
 
 
-def erase_customers(wh: Warehouse, requests: DataFrame) -> DataFrame:
-    """Make the identifying data null of everyone whose ``customer_id`` is in ``requests``; returns silver customers.
+def erase_customers(wh: Warehouse, requests: DataFrame, target: Warehouse, at) -> DataFrame:
+    """Write the customer tables of ``wh`` to the new warehouse ``target`` without the people in ``requests``; returns its silver customers.
 
-    A row is such a person's if it has a requested id, or the tax number of any row that has one. So their other ids and rows that
-    lost their id are found too, but nobody further on. No row is removed, and nothing else changes.
-
-    Bronze tells whose rows are whose, so it comes last, rows with requested ids at its very end. An erasure that was
-    interrupted can therefore be done again.
+    Bronze and silver keep all rows, and the dimensions are built from them. A row is a requested person's if it has one of the
+    ``customer_id`` values in ``requests``, or the tax number of any row that has one. So their other ids and rows that lost
+    their id are found too, but nobody further on. Null ids ask for nobody.
     """
-    spark = wh.spark
-    wh.load_silver(CUSTOMERS)
-    bronze = wh.bronze(CUSTOMERS)
+    spark, bronze = wh.spark, wh.bronze(CUSTOMERS)
     with staging_folder(spark) as work:
-        def kept(rows: DataFrame, name: str) -> DataFrame:
-            rows.write.parquet(f"{work}/{name}")
-            return spark.read.schema(rows.schema).parquet(f"{work}/{name}")
-
-        ids = kept(requests.where("customer_id IS NOT NULL").select(F.col("customer_id").cast("long").alias("customer_id")).distinct(), "ids")
-        numbers = kept(join_dimension(bronze, ids, "customer_id").select(tax_number(F.col("tax_id")).alias("_number"))
-                       .where("_number IS NOT NULL").distinct(), "numbers")
-
-        def erase(which: str):
-            return lambda rows: _erased(_with_requests(rows, ids, numbers), F.expr(which), rows.columns)
-
-        # The dimensions have no tax ids. Their rows are copies of bronze rows, so they are found by all attributes they have.
-        copied = kept(_with_requests(bronze, ids, numbers).where("(_id OR _tax) AND name IS NOT NULL")
-                      .select(F.xxhash64(*DIM_CUSTOMER_COLUMNS).alias("_copy")).distinct().withColumn("_found", F.lit(True)), "copied")
-
-        def erase_copies(rows: DataFrame) -> DataFrame:
-            found = join_dimension(rows.withColumn("_copy", F.xxhash64(*DIM_CUSTOMER_COLUMNS)), copied, "_copy", "left")
-            return _erased(found, F.coalesce("_found", F.lit(False)), rows.columns)
-
-        for name in ("dim_customer", "dim_customer_history"):
-            wh.table(name).revise(erase_copies)
-        wh.silver_table(CUSTOMERS).revise(erase("_id OR _tax"))
-        for which in ("_tax AND NOT _id", "_id"):
-            revise_bronze(spark, CUSTOMERS, bronze_path(wh.bronze_dir, CUSTOMERS), erase(which))
-        wh.accept_bronze(CUSTOMERS)
-    return wh.load_silver(CUSTOMERS)
+        (requests.where("customer_id IS NOT NULL").select(F.col("customer_id").cast("long").alias("customer_id")).distinct()
+         .write.parquet(f"{work}/ids"))
+        ids = spark.read.parquet(f"{work}/ids")
+        (join_dimension(bronze, ids, "customer_id").select(tax_number(F.col("tax_id")).alias("_number"))
+         .where("_number IS NOT NULL").distinct().write.parquet(f"{work}/numbers"))
+        numbers = spark.read.parquet(f"{work}/numbers")
+        writer = without_people(bronze, ids, numbers).write
+        # Folders of micro-batches stay apart, so that the stream of deliveries can go on in the new table.
+        (writer.partitionBy(BATCH) if BATCH in bronze.columns else writer).parquet(bronze_path(target.bronze_dir, CUSTOMERS))
+        target.start_silver(CUSTOMERS, without_people(wh.load_silver(CUSTOMERS), ids, numbers))
+    target.dim_customer(at)
+    target.dim_customer_history()
+    return target.load_silver(CUSTOMERS)

@@ -320,13 +320,12 @@ class Warehouse:
         last = table.last_commit()
         return f"{last[0]}.{last[2]}"
 
-    def accept_bronze(self, feed: Feed) -> None:
-        """Take note that bronze files were written again with changes that silver already has."""
-        table = self.silver_table(feed)
+    def start_silver(self, feed: Feed, rows: DataFrame) -> None:
+        """Start a silver table with ``rows`` that already reflect all of bronze, instead of loading them from there."""
         files = input_files(self.spark, f"{self.bronze_dir}/{feed.bronze_table}.parquet")
-        fingerprint = input_fingerprint(files)
-        files.write.mode("overwrite").parquet(f"{table.root}/_taken/{fingerprint}")
-        table.record(table.last_commit()[1], fingerprint)
+        table, fingerprint = self.silver_table(feed), input_fingerprint(files)
+        files.write.parquet(f"{table.root}/_taken/{fingerprint}")
+        merge_into_ranges(table, feed, rows, high_water_mark(rows, PROCESSED_AT), fingerprint, first=True)
 
     def _history_changed(self, feed: Feed, files: DataFrame, taken_tag: str, mark: str | None) -> bool:
         """Whether taking only rows after ``mark`` would miss something."""

@@ -21,7 +21,7 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -67,7 +67,7 @@ def _hadoop_path(spark: SparkSession, path: str):
 def staging_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder in the shared one for copies that one step needs, removed when the step is done.
 
-    If the step fails the folder stays, since it may hold the only copy of what was being replaced.
+    If the step fails the folder stays, since it may hold the only copy of rows that were being replaced.
     """
     path = f"{shared_folder(spark)}/saleshouse/staging/{uuid.uuid4().hex}"
     yield path
@@ -75,18 +75,6 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
     fs.delete(folder, True)
 
 
-def replace_folder(rows: DataFrame, path: str) -> None:
-    """Replace the Parquet folder ``path`` by ``rows``, which may be read from it."""
-    spark = rows.sparkSession
-    with staging_folder(spark) as staged:
-        rows.write.parquet(staged)
-        spark.read.schema(rows.schema).parquet(staged).write.mode("overwrite").parquet(path)
-
-
-# Marks the rows that a revision changes (see the ``revise`` methods).
-CHANGED = "_changed"
-
-
 # Committed versions per table folder, with the folder's modification time when they were listed.
 _LISTINGS: dict[str, tuple[int, list[tuple[int, str, str]]]] = {}
 
@@ -151,19 +139,6 @@ class StoredTable:
         return None if path is None else self.spark.read.parquet(path)
 
     # -- writes ---------------------------------------------------------------------------------
-    def revise(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Change values in all stored versions, for what no version may keep.
-
-        ``change`` returns all rows it is given, with the column ``CHANGED``; versions without changed rows stay as they are.
-        """
-        for *_, folder in self._committed():
-            path = f"{self.root}/{folder}"
-            rows = change(self.spark.read.parquet(path))
-            if not rows.where(CHANGED).isEmpty():
-                replace_folder(rows.drop(CHANGED), path)
-        if self.name and self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.refreshTable(self.name)
-
     def write(self, df: DataFrame, *, evolve: bool = False, tag: str = "", folders: str | None = None) -> str:
         """Replace the table's contents with ``df`` as a new version and return its location.
 
@@ -362,21 +337,6 @@ class KeyRangeTable:
         return max(1, math.ceil((most - low + 1) / ranges), math.ceil((high - low + 1) / (4 * ranges)))
 
     # -- writes ---------------------------------------------------------------------------------
-    def revise(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Change values other than the key where they are stored, in the partitions that hold changed rows.
-
-        ``change`` returns all rows it is given, with the column ``CHANGED``.
-        """
-        place = [self.KEYLESS, self.RANGE]
-        rows = change(self._scan())
-        # One row per partition, of which there is one for some million rows.
-        touched = F.broadcast(rows.where(CHANGED).select(*place).distinct())
-        revised = rows.join(touched, place, "left_semi").select(*[f.name for f in self.schema], *place)
-        with staging_folder(self.spark) as staged:
-            self._few_files(revised).write.parquet(staged)
-            self._put(staged)
-        self.register([])
-
     def _few_files(self, shaped: DataFrame) -> DataFrame:
         """Bring the rows of a range together in a few tasks, so that it gets few files however many tasks write."""
         spread = F.pmod(F.xxhash64(*[f.name for f in self.schema]), F.lit(self.FILES_PER_RANGE))
