@@ -138,7 +138,7 @@ def _ticket_model(spark: SparkSession, source_dir: str, at: str = settings.RUN_A
 
 
 def index_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ticket_model(spark, source_dir).categories(spark)
+    return _ticket_model(spark, source_dir).categories()
 
 
 def ticket_regression(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -146,7 +146,7 @@ def ticket_regression(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ticket_regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _ticket_model(spark, source_dir).metrics(spark)
+    return _ticket_model(spark, source_dir).metrics()
 
 
 def ticket_prediction_curve(spark: SparkSession, source_dir: str) -> DataFrame:

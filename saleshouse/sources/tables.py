@@ -57,7 +57,7 @@ def workspace_for(spark: SparkSession, label: str, source: str) -> str:
     return f"{shared_folder(spark)}/saleshouse/{label}-{digest}"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -71,7 +71,7 @@ def staging_folder(spark: SparkSession) -> Iterator[str]:
     """
     path = f"{shared_folder(spark)}/saleshouse/staging/{uuid.uuid4().hex}"
     yield path
-    fs, folder = _hadoop_path(spark, path)
+    fs, folder = hadoop_path(spark, path)
     fs.delete(folder, True)
 
 
@@ -95,7 +95,7 @@ class StoredTable:
         changes when a version folder is added; a listing whose newest folder is not committed yet (a
         write in progress) is not remembered.
         """
-        fs, hpath = _hadoop_path(self.spark, self.root)
+        fs, hpath = hadoop_path(self.spark, self.root)
         if not fs.exists(hpath):
             return []
         stamp = fs.getFileStatus(hpath).getModificationTime()
@@ -211,7 +211,7 @@ def register_folders(spark: SparkSession, name: str, path: str, schema: T.Struct
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
-    fs, hpath = _hadoop_path(spark, path)
+    fs, hpath = hadoop_path(spark, path)
     return str(fs.makeQualified(hpath))
 
 
@@ -264,7 +264,7 @@ class KeyRangeTable:
 
     # -- commits --------------------------------------------------------------------------------
     def _commit_names(self) -> list[str]:
-        fs, hpath = _hadoop_path(self.spark, self.commits)
+        fs, hpath = hadoop_path(self.spark, self.commits)
         if not fs.exists(hpath):
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("c"))
@@ -289,7 +289,7 @@ class KeyRangeTable:
         if isinstance(mark, str):
             mark = dt.datetime.fromisoformat(mark)
         code = "none" if mark is None else mark.strftime("%Y%m%d%H%M%S%f")
-        fs, hpath = _hadoop_path(self.spark, f"{self.commits}/c{seq:06d}.{code}.{self.width}.{tag}")
+        fs, hpath = hadoop_path(self.spark, f"{self.commits}/c{seq:06d}.{code}.{self.width}.{tag}")
         fs.mkdirs(hpath.getParent())
         fs.createNewFile(hpath)
 
@@ -393,9 +393,9 @@ class KeyRangeTable:
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} ({fields}, {self.KEYLESS} bigint, {self.RANGE} bigint) USING parquet "
                            f"PARTITIONED BY ({self.KEYLESS}, {self.RANGE}) LOCATION '{location}'")
         if known and written is not None:
-            fs, _ = _hadoop_path(self.spark, self.data)
+            fs, _ = hadoop_path(self.spark, self.data)
             parts = [f"PARTITION ({self.KEYLESS}={load}, {self.RANGE}={n})" for load, n in written
-                     if load == 0 or fs.exists(_hadoop_path(self.spark, f"{self.data}/{self.KEYLESS}={load}")[1])]
+                     if load == 0 or fs.exists(hadoop_path(self.spark, f"{self.data}/{self.KEYLESS}={load}")[1])]
             if parts:
                 self.spark.sql(f"ALTER TABLE {quoted} ADD IF NOT EXISTS {' '.join(parts)}")
         else:

@@ -18,7 +18,7 @@ from saleshouse.functions.columns import cents, ntz_literal
 from saleshouse.operators.incremental import latest_per_key, valid_sales
 from saleshouse.plans.warehouse import silver_batch
 from saleshouse.sources.feeds import PROCESSED_AT, SALES
-from saleshouse.sources.tables import KeyRangeTable, _hadoop_path
+from saleshouse.sources.tables import KeyRangeTable, hadoop_path
 from saleshouse.streaming.ingest import BATCH, merge_sales_batch
 
 MONEY = T.DecimalType(38, 2)
@@ -45,7 +45,7 @@ class BatchState:
         return self.spark.read.schema(self.schema).parquet(self._folder(batch_id))
 
     def has(self, batch_id: int) -> bool:
-        fs, marker = _hadoop_path(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
+        fs, marker = hadoop_path(self.spark, f"{self._folder(batch_id)}/_SUCCESS")
         return fs.exists(marker) and not self._read(batch_id).where(F.col(BATCH) == batch_id).isEmpty()
 
     def after(self, batch_id: int) -> DataFrame:
@@ -61,7 +61,7 @@ class BatchState:
 
     def last_batch(self) -> int:
         """Number of the last micro-batch that left a state, -1 without any."""
-        fs, root = _hadoop_path(self.spark, self.root)
+        fs, root = hadoop_path(self.spark, self.root)
         return self.spark.read.schema(self.schema).parquet(self.root).agg(F.max(BATCH)).first()[0] if fs.exists(root) else -1
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -217,11 +218,11 @@ def test_category_codes_and_planted_regression(spark):
     training = spark.createDataFrame(rows, "age int, gender string, marital_status string, amount double, "
                                            "quantity int, unit_ticket double")
     model = TicketModel.fit(training)
-    codes = {r["label"]: r["index"] for r in model.categories(spark).where("column_name = 'gender'").collect()}
+    codes = {r["label"]: r["index"] for r in model.categories().where("column_name = 'gender'").collect()}
     assert codes == {"c": 0, "a": 1, "b": 2}
     unseen = spark.createDataFrame([(30, "zz", "s")], "age int, gender string, marital_status string")
     assert model.predict(unseen).first().gender_index == 3.0
-    metrics = model.metrics(spark).first()
+    metrics = model.metrics().first()
     assert metrics.r2 == pytest.approx(1.0, abs=1e-9)
     coef = {r.term: r.coefficient for r in model.coefficients(spark).collect()}
     assert coef["age"] == pytest.approx(2.0, abs=1e-8) and coef["intercept"] == pytest.approx(5.0, abs=1e-6)
@@ -243,13 +244,20 @@ def test_quotes_in_landed_lines(spark):
     assert found == {3: "bad_value", 4: "field_count", 5: "field_count", 7: "bad_value"}
 
 
-def test_clustering_goes_on_past_its_iteration_limit(spark):
-    from saleshouse.plans.models import segment_customers
+def test_clustering_goes_on_until_nobody_moves(spark):
+    """Starting centres far from any optimum, and a sample of a few customers, still end in a converged clustering."""
+    from saleshouse.plans.models import SEGMENT_FEATURES, converged_clusters, segment_customers
 
-    rows = spark.createDataFrame([(i, 20 + i % 50, i * i % 17, float(i * 37 % 101)) for i in range(300)],
-                                 "customer_id long, age int, frequency long, avg_ticket double")
-    short, long = (sorted(map(tuple, segment_customers(rows, max_iter=n, restarts=2).collect())) for n in (1, 200))
-    assert short == long
+    rows = [(i, 20 + i % 50, i * i % 17, float(i * 37 % 101)) for i in range(300)]
+    table = spark.createDataFrame(rows, "customer_id long, age int, frequency long, avg_ticket double")
+    poor = converged_clusters(table, [[0.0, 0.0, 0.0], [1.0, 0.0, 0.0], [2.0, 0.0, 0.0], [3.0, 0.0, 0.0]]).withColumnRenamed("cluster", "segment")
+    for got in (poor, segment_customers(table, restarts=2, sample=20).join(table, "customer_id")):
+        found = got.collect()
+        assert sorted(r.customer_id for r in found) == list(range(300))
+        points = np.array([[r[c] for c in SEGMENT_FEATURES] for r in found], float)
+        own = np.array([r.segment for r in found])
+        away = np.stack([((points - points[own == s].mean(0)) ** 2).sum(1) for s in sorted(set(own))], 1)
+        assert (away[np.arange(300), np.searchsorted(sorted(set(own)), own)] <= away.min(1) + 1e-6).all()
 
 
 def test_conformed_customers(spark):
@@ -295,3 +303,24 @@ def test_exported_times_keep_their_fractions(spark, tmp_path):
     assert sorted(map(tuple, read_exported_sales(spark, str(tmp_path / "out")).collect())) == sorted(map(tuple, rows.collect()))
     lines = {r.value.rsplit(",", 1)[1] for r in spark.read.text(str(tmp_path / "out")).collect()} - {"sold_at"}
     assert lines == {t or "" for t in times}
+
+
+def test_exporting_again_replaces_the_deliveries_exported(spark, tmp_path):
+    from saleshouse.sources.delivery_files import export_deliveries, read_exported_sales
+
+    def sales(*rows):
+        return spark.createDataFrame(list(rows), "order_id long, quantity int, source_file string").selectExpr(
+            "order_id", "1L AS customer_id", "1L AS product_id", "quantity", "1D AS unit_price", "1D AS amount",
+            "TIMESTAMP_NTZ'2025-01-01 10:00:00' AS sold_at", "source_file")
+
+    def exported():
+        return sorted((r.order_id, r.quantity, r.source_file) for r in read_exported_sales(spark, path).collect())
+
+    path = str(tmp_path / "out")
+    first = [(1, 1, "a.csv"), (2, 1, "a.csv"), (3, 1, "b.csv")]
+    export_deliveries(sales(*first), path)
+    assert exported() == first
+    export_deliveries(sales(*first), path)
+    assert exported() == first
+    export_deliveries(sales((1, 5, "a.csv"), (4, 1, "c.csv")), path)
+    assert exported() == [(1, 5, "a.csv"), (3, 1, "b.csv"), (4, 1, "c.csv")]

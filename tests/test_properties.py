@@ -85,7 +85,7 @@ def test_ticket_regression_solves_normal_equations(spark, sf01):
     got = [coef["intercept"], coef["age"], coef["gender_index"], coef["marital_status_index"]]
     assert got == pytest.approx(beta.tolist(), rel=1e-6, abs=1e-6)
     resid = y - x @ beta
-    metrics = model.metrics(spark).first()
+    metrics = model.metrics().first()
     assert metrics.n == len(y)
     assert metrics.rmse == pytest.approx(math.sqrt((resid ** 2).mean()), rel=1e-6)
     assert metrics.r2 == pytest.approx(1 - (resid ** 2).sum() / ((y - y.mean()) ** 2).sum(), abs=1e-9)
