@@ -67,13 +67,12 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(bit_distance(a, b) * F.lit(np.pi / BITS)))
 
 
-def find_near(prints: DataFrame, queries: DataFrame, radius: int, blocks: int | None = None) -> DataFrame:
-    """All rows of ``prints`` within ``radius`` bits of each row of ``queries``; both (doc_id, fingerprint).
+def _near_prints(prints: DataFrame, queries: DataFrame, radius: int, blocks: int | None) -> DataFrame:
+    """(q, p): each fingerprint of ``queries`` with every different one of ``prints`` within ``radius`` bits, itself included.
 
     The bits are dealt to ``blocks`` blocks (radius + 1 by default). Fingerprints within the radius agree on
     at least ``blocks`` - ``radius`` of them, so each choice of so many blocks, brought to the front, is a
-    table in which near ones share their first bits. Returns query_id, doc_id and distance, each pair once;
-    equal fingerprints are searched once and joined to their rows at the end.
+    table in which near ones share their first bits.
     """
     blocks = blocks or radius + 1
     edges = np.linspace(0, BITS, blocks + 1).astype(int)
@@ -85,8 +84,28 @@ def find_near(prints: DataFrame, queries: DataFrame, radius: int, blocks: int |
         return (own.select("fingerprint").distinct().withColumn("bits", bits)
                 .select(F.col("fingerprint").alias(name), F.explode(F.array(*keys)).alias("block")))
 
-    near = (tables(queries, "q").join(tables(prints, "p"), "block")
+    return (tables(queries, "q").join(tables(prints, "p"), "block")
             .where(bit_distance(F.col("q"), F.col("p")) <= radius).select("q", "p").distinct())
-    return (near.join(queries.select(F.col("fingerprint").alias("q"), F.col("doc_id").alias("query_id")), "q")
+
+
+def find_near(prints: DataFrame, queries: DataFrame, radius: int, blocks: int | None = None) -> DataFrame:
+    """All rows of ``prints`` within ``radius`` bits of each row of ``queries``; both (doc_id, fingerprint).
+
+    Returns query_id, doc_id and distance, each pair once; equal fingerprints are searched once and joined to their rows
+    at the end. More ``blocks`` than radius + 1 make more tables with fewer candidates each.
+    """
+    return (_near_prints(prints, queries, radius, blocks)
+            .join(queries.select(F.col("fingerprint").alias("q"), F.col("doc_id").alias("query_id")), "q")
             .join(prints.select(F.col("fingerprint").alias("p"), "doc_id"), "p")
             .select("query_id", "doc_id", bit_distance(F.col("q"), F.col("p")).alias("distance")))
+
+
+def count_near(prints: DataFrame, queries: DataFrame, radius: int, blocks: int | None = None) -> DataFrame:
+    """How many rows of ``prints`` lie within ``radius`` bits of each different fingerprint of ``queries``.
+
+    Both tables have a column fingerprint. Returns fingerprint and n_near. Rows with equal fingerprints are counted before the
+    search, so large groups of copies make no pairs.
+    """
+    sizes = prints.groupBy(F.col("fingerprint").alias("p")).agg(F.count("*").alias("n"))
+    return (_near_prints(sizes.select(F.col("p").alias("fingerprint")), queries, radius, blocks).join(sizes, "p")
+            .groupBy(F.col("q").alias("fingerprint")).agg(F.sum("n").alias("n_near")))

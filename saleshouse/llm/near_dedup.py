@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from saleshouse.llm.storage import stored, utf8
 LOW_BITS = np.uint64(0x5555555555555555)
 #: In cells of up to so many fingerprints all are compared at once; larger ones are explored from link to link.
 SMALL_CELL = 32
+#: Rows of the grids that one task sorts and compares in memory, 16 bytes each.
+TASK_ROWS = 4_000_000
 
 
 def simhash(text: bytes, shingle_words: int) -> int:
@@ -135,15 +138,30 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Reco
     yield pa.record_batch([pa.array(one), pa.array(two)], names=["a", "b"])
 
 
-def _grouped(documents: DataFrame, shingle_words: int, distance: int, blocks: int) -> DataFrame:
+def fitting_blocks(prints: int, distance: int) -> int:
+    """The fewest blocks, from distance + 3 on, whose cells hold at most half of ``SMALL_CELL`` unrelated fingerprints.
+
+    A segment's bit count is worth 1.5 bits: it is 0 or 2 in a quarter of all cases each, and else 1. More blocks than
+    twice the distance and 3 would make more grids than they save comparisons.
+    """
+    for blocks in range(distance + 3, min(2 * distance + 3, 32)):
+        if 2 * prints <= SMALL_CELL * 2 ** (1.5 * 32 * (blocks - distance) / blocks):
+            return blocks
+    return min(2 * distance + 3, 32)
+
+
+def _grouped(documents: DataFrame, shingle_words: int, distance: int, blocks: int | None) -> DataFrame:
     """doc_id, text_id (a hash of the text), print and component_id of every document."""
-    if blocks <= distance:
+    if blocks is not None and blocks <= distance:
         raise ValueError("blocks must exceed the distance, or no grid is sure to hold both ends of a link")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.xxhash64(F.col("text").cast("string")).alias("text_id"))
     prints = stored(texts.mapInArrow(lambda b: _fingerprints(b, shingle_words), "doc_id long, text_id long, print long"), "simhash")
     distinct = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
+    count = distinct.count()
+    blocks = blocks or fitting_blocks(count, distance)
+    tasks = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), count * comb(blocks, distance) // TASK_ROWS)
     links = (distinct.select("print").mapInArrow(lambda b: _cells(b, distance, blocks), "cell long, print long")
-             .repartition("cell").mapInArrow(lambda b: _links(b, distance), "a long, b long"))
+             .repartition(tasks, "cell").mapInArrow(lambda b: _links(b, distance), "a long, b long"))
     roots = connected_components(links)
     rooted = stored(distinct.join(roots.withColumnRenamed("node", "print"), "print", "left")
                     .select("print", "first_id", F.coalesce("root", "print").alias("root")), "simhash-roots")
@@ -152,20 +170,21 @@ def _grouped(documents: DataFrame, shingle_words: int, distance: int, blocks: in
     return prints.join(named, "print")
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int = 4, blocks: int = 7) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int = 4, blocks: int | None = None) -> DataFrame:
     """Group the documents (doc_id, text) whose SimHash fingerprints are linked by small bit distances.
 
     Texts are lower-cased (A-Z) and split at ASCII white space; shingles of ``shingle_words`` words, or the
     whole text if it has fewer, vote on the bits. Fingerprints link at up to ``distance`` differing bits.
     Returns one row per document row: doc_id, fingerprint (16 hex digits) and component_id, the smallest
     doc_id that links lead to. Null and empty texts have fingerprint zero and link like any other. More
-    ``blocks`` make more, finer grids: 7 suits up to some hundred million different texts, 9 or 10 more.
+    ``blocks`` make more, finer grids; by default their number follows that of the different fingerprints. The result
+    is the same with any number above ``distance``.
     """
     return _grouped(documents, shingle_words, distance, blocks).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int = 4, blocks: int = 7) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, distance: int = 4, blocks: int | None = None) -> DataFrame:
     """``documents`` with one row for each group of near duplicates: its smallest doc_id. All columns stay.
 
     A row goes by its id and text, so another text with the same id isn't lost. Rows without doc_id stay.

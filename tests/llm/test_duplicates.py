@@ -89,6 +89,8 @@ def test_fingerprints_and_search(spark):
     want = {(a, b, (x ^ y).bit_count()) for a, x in as_int for b, y in as_int if (x ^ y).bit_count() <= 30}
     for blocks in (None, 32):
         assert {tuple(r) for r in fingerprints.find_near(prints, prints, 30, blocks).collect()} == want
+        counts = {bytes(r.fingerprint): r.n_near for r in fingerprints.count_near(prints, prints.where("doc_id < 9"), 30, blocks).collect()}
+        assert counts == {bytes(r.fingerprint): sum((int.from_bytes(r.fingerprint) ^ y).bit_count() <= 30 for _, y in as_int) for r in rows if r.doc_id < 9}
     assert fingerprints.fingerprint(b"") == fingerprints.fingerprint(b" \n") == bytes(16)
 
 
@@ -104,3 +106,10 @@ def test_copies_go_by_id_and_text(spark, repeated):
     assert sorted(report.values()) == [False, True, True, True, True]
     near = near_dedup.drop_near_duplicates(docs)
     assert {(r.doc_id, r.text) for r in near.collect()} == {(1, text(1)), (1, text(2)), (None, text(3)), (5, text(4))}
+
+
+def test_number_of_grids_follows_the_fingerprints(spark):
+    assert [near_dedup.fitting_blocks(n, 4) for n in (0, 10 ** 7, 10 ** 8, 10 ** 9)] == [7, 7, 8, 9]
+    docs = documents(spark)
+    same = [sorted(map(tuple, near_dedup.near_duplicates(docs, 4, 4, blocks).collect())) for blocks in (None, 5, 9)]
+    assert same[0] == same[1] == same[2]
