@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import unicodedata
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
@@ -215,15 +216,16 @@ STORAGE_LAYOUT = "layout4"
 
 
 def merge_into_ranges(table: KeyRangeTable, feed: Feed, batch: DataFrame, mark, tag: str,
-                      first: bool = False, keys: DataFrame | None = None) -> None:
+                      first: bool = False, span: Sequence | None = None) -> None:
     """Merge a cleaned batch (at most one row per non-null key) into the key ranges it touches.
 
-    The batch is written once to the shared folder (it is read for its ranges, its size check and the
+    A first load writes the whole table; ``span`` may then hold its keys' span (see ``KeyRangeTable.replace``).
+    Otherwise the batch is written once to the shared folder (it is read for its ranges, its size check and the
     merge); the touched partitions are read, merged newer-wins, staged, and replaced. No copies are left behind.
     """
     spark = batch.sparkSession
     if first:
-        table.replace(batch, None, mark, tag, staging=None, keys=keys)
+        table.replace(batch, None, mark, tag, staging=None, span=span)
         return
     with staging_folder(spark) as staging:
         batch.write.parquet(f"{staging}/batch")
@@ -310,13 +312,13 @@ class Warehouse:
         mark = None if last is None else last[1]
         fresh = newer_than(self.bronze(feed), mark, PROCESSED_AT)
         taken = valid_sales(fresh) if feed is SALES else fresh
-        newest = taken.agg(F.max(PROCESSED_AT).alias("m")).first()["m"]
+        newest, *span = taken.agg(F.max(PROCESSED_AT), *(table.key_span() if last is None else [])).first()
         if last is not None and newest is None:
             table.record(mark, fingerprint)
             table.register([])
         else:
             new_mark = newest if mark is None else max(newest, _as_datetime(mark))
-            merge_into_ranges(table, feed, silver_batch(feed, fresh), new_mark, fingerprint, first=last is None, keys=taken)
+            merge_into_ranges(table, feed, silver_batch(feed, fresh), new_mark, fingerprint, first=last is None, span=span or None)
         last = table.last_commit()
         return f"{last[0]}.{last[2]}"
 

@@ -21,10 +21,10 @@ import math
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 _VERSION = re.compile(r"^v(\d{6,})(?:-(.*))?$")
@@ -327,10 +327,14 @@ class KeyRangeTable:
             inside = inside | F.col(self.RANGE).between(low, high)
         return self._scan().where((F.col(self.KEYLESS) == 0) & inside).select(*columns)
 
-    def _fit_width(self, rows: DataFrame) -> int:
-        """Keys per range, from where the keys of the first load lie."""
+    def key_span(self) -> list[Column]:
+        """Aggregates that tell where the keys of the first load lie."""
         key = F.col(self.key)
-        count, low, most, high = rows.agg(F.count(key), F.min(key), F.percentile_approx(key, 0.99), F.max(key)).first()
+        return [F.count(key), F.min(key), F.percentile_approx(key, 0.99), F.max(key)]
+
+    def _fit_width(self, span: Sequence) -> int:
+        """Keys per range, from the values of :meth:`key_span`."""
+        count, low, most, high = span
         if not count:
             return self.ROWS_PER_RANGE
         ranges = math.ceil(count / self.ROWS_PER_RANGE)
@@ -352,15 +356,15 @@ class KeyRangeTable:
         self._commit(self._next_seq(), mark, tag)
 
     def replace(self, rows: DataFrame, ranges: list | None, mark, tag: str, staging: str | None,
-                keys: DataFrame | None = None) -> None:
+                span: Sequence | None = None) -> None:
         """Write ``rows``: the full contents of the key ranges ``ranges`` plus this load's keyless rows.
 
-        ``ranges=None`` writes the whole table (the first load); ``keys`` may then give rows that have about
-        the same keys and are cheaper to read twice.
+        ``ranges=None`` writes the whole table (the first load); ``span`` may then hold the values of
+        :meth:`key_span` over rows with about the same keys, which saves reading ``rows`` for them.
         """
         seq = self._next_seq()
         if ranges is None and self.fixed_width is None:
-            self.width = self._fit_width(rows if keys is None else keys)
+            self.width = self._fit_width(rows.agg(*self.key_span()).first() if span is None else span)
         keyless = F.col(self.key).isNull()
         shaped = rows.withColumns({
             self.KEYLESS: F.when(keyless, F.lit(seq)).otherwise(F.lit(0)).cast("bigint"),
