@@ -35,29 +35,53 @@ def customer_visits(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
                  F.sum("cents").cast("double").alias("revenue")))
 
 
-def products_bought_together(fact: DataFrame, least_customers: int = 3) -> DataFrame:
+# A customer with more different products than this on one day is a bulk buyer: pairs grow with the square of a basket.
+BULK_BASKET = 1_000
+
+
+def products_bought_together(fact: DataFrame, least_customers: int = 3, bulk_basket: int = BULK_BASKET) -> DataFrame:
     """Sets of two or more products that at least ``least_customers`` customers each bought on one day.
 
     Sets grow by one product at a time. A set can only be frequent if its subsets are, so a longer one is built only from
     two frequent sets in the same basket that differ in their last product. Customers are counted once per set, however many days or units they bought.
     One row per set and product in it, with the set's other products and how often their buyers took this one too.
-    """
-    baskets = (fact.where("customer_id IS NOT NULL AND product_id IS NOT NULL AND sold_at IS NOT NULL")
-               .select("customer_id", F.to_date("sold_at").alias("day"), F.array("product_id").alias("products")).distinct())
 
-    def frequent(held: DataFrame) -> DataFrame:
-        return (held.select("products", "customer_id").distinct().groupBy("products").agg(F.count("*").alias("customers"))
-                .where(F.col("customers") >= least_customers).checkpoint())
-
-    counts = level = frequent(baskets)
-    held = baskets.join(level.select("products"), "products", "left_semi").checkpoint()
+    The largest bulk buyers, fewer than ``least_customers``, build no sets: too few to make one frequent alone, they are
+    only looked up for the sets that other customers bought.
+    """
+    bought = (fact.where("customer_id IS NOT NULL AND product_id IS NOT NULL AND sold_at IS NOT NULL")
+              .select("customer_id", F.to_date("sold_at").alias("day"), "product_id"))
+    singles = (bought.select("product_id", "customer_id").distinct().groupBy("product_id").agg(F.count("*").alias("customers"))
+               .where(F.col("customers") >= least_customers).checkpoint())
+    # One shuffle by basket serves the distinct and the window. Most baskets hold one product and end here.
+    baskets = (join_dimension(bought, singles.select("product_id"), "product_id").repartition("customer_id", "day").distinct()
+               .withColumn("size", F.count("*").over(Window.partitionBy("customer_id", "day"))).where("size > 1").checkpoint())
+    bulk = [r[0] for r in baskets.where(F.col("size") > bulk_basket).groupBy("customer_id").agg(F.sum("size").alias("pairs"))
+            .orderBy(F.desc("pairs"), "customer_id").limit(least_customers - 1).collect()]
+    is_bulk = F.col("customer_id").isin(bulk)
+    # A bulk buyer's basket is a number: the buyer's in the upper half, the day's in the lower.
+    buyer = F.array_position(F.array(*map(F.lit, bulk)).cast("array<bigint>"), F.col("customer_id"))
+    in_bulk = (baskets.where(is_bulk).groupBy("product_id")
+               .agg(F.collect_list(F.shiftleft(buyer, 32) + F.unix_date("day")).alias("also_in")).checkpoint())
+    nowhere = F.array().cast("array<bigint>")
+    counts = level = (singles.join(in_bulk, "product_id", "left")
+                      .select(F.array("product_id").alias("products"), "customers", F.coalesce("also_in", nowhere).alias("in_bulk")).checkpoint())
+    held = baskets.where(~is_bulk).select("customer_id", "day", F.array("product_id").alias("products"))
     while not level.isEmpty():
         a, b = held.alias("a"), held.alias("b")
         same_start = F.slice("a.products", 1, F.size("a.products") - 1) == F.slice("b.products", 1, F.size("b.products") - 1)
         longer = (a.join(b, (F.col("a.customer_id") == F.col("b.customer_id")) & (F.col("a.day") == F.col("b.day")) & same_start)
                   .where(F.element_at("a.products", -1) < F.element_at("b.products", -1))
                   .select("a.customer_id", "a.day", F.concat("a.products", F.slice("b.products", -1, 1)).alias("products")))
-        level = frequent(longer)
+        others = (longer.select("products", "customer_id").distinct().groupBy("products").agg(F.count("*").alias("others"))
+                  .where(F.col("others") >= least_customers - len(bulk)))
+        start = level.select(F.col("products").alias("start"), "in_bulk")
+        common = F.array_intersect("in_bulk", F.coalesce("also_in", nowhere))
+        buyers = F.size(F.array_distinct(F.transform("in_bulk", lambda basket: F.shiftright(basket, 32))))
+        level = (others.withColumns({"start": F.slice("products", 1, F.size("products") - 1), "product_id": F.element_at("products", -1)})
+                 .join(start, "start").join(in_bulk, "product_id", "left").withColumn("in_bulk", common)
+                 .select("products", (F.col("others") + buyers).alias("customers"), "in_bulk")
+                 .where(F.col("customers") >= least_customers).checkpoint())
         held = longer.join(level.select("products"), "products", "left_semi").checkpoint()
         counts = counts.unionByName(level)
     rows = (counts.where(F.size("products") > 1).withColumn("product_id", F.explode("products"))

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from saleshouse.jobs import shopping as jobs
 from saleshouse.plans import forecast, people, shopping
@@ -53,6 +54,29 @@ def test_products_bought_together(spark):
     assert shopping.products_bought_together(fact.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("least", [1, 2, 3])
+def test_bulk_buyers_count_once_and_build_no_sets(spark, least):
+    """Baskets made up here: looked up or expanded, bulk buyers give the same sets, and a huge basket builds no pairs."""
+    rng = random.Random(5)
+    day = lambda: dt.datetime(2025, 1, 1 + rng.randrange(3), 9)
+    rows = [(rng.randrange(12), rng.randrange(12), day(), 1, 1.0) for _ in range(70)]
+    rows += [(c, p, day(), 1, 1.0) for c in (20, 21) for p in range(12) if rng.random() < .7]
+    fact = spark.createDataFrame(rows, FACT)
+    want = shopping.products_bought_together(fact, least).collect()
+    assert len(want) > 5
+    assert_same(shopping.products_bought_together(fact, least, bulk_basket=3), [tuple(r) for r in want])
+
+
+def test_a_huge_basket_does_not_build_pairs(spark):
+    """Three customers buy 6,000 products, but only one buys them on one day: 18 million pairs that no set needs."""
+    at = F.make_timestamp_ntz(F.lit(2025), F.lit(1), F.lit(1), F.lit(9), F.lit(0), F.lit(0))
+    sales = lambda customer, sold_at, n: spark.range(n).select(F.lit(customer).cast("long").alias("customer_id"), F.col("id").alias("product_id"), sold_at.alias("sold_at"))
+    spread = at + F.make_dt_interval(days=F.col("id").cast("int"))
+    fact = sales(1, at, 6000).union(sales(2, spread, 6000)).union(sales(3, spread, 6000)).union(sales(2, at, 3)).union(sales(3, at, 3))
+    got = sorted((r.bought_with, r.product_id, r.customers) for r in shopping.products_bought_together(fact).collect())
+    assert got == sorted([([x for x in s if x != p], p, 3) for s in ([0, 1], [0, 2], [1, 2], [0, 1, 2]) for p in s])
+
+
 def test_buyers_in_period_are_near_the_exact_count(spark, sf01):
     exact = duck(sf01).execute(
         f"WITH f AS ({jobs.FACT_SALES_HISTORY_SQL}), b AS (SELECT DISTINCT sale_date AS d, customer_id AS c FROM f WHERE customer_id IS NOT NULL AND "
