@@ -14,25 +14,31 @@ from saleshouse.operators.joins import join_dimension
 def customer_visits(fact: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Visits: a customer's sales with less than ``gap_minutes`` between one and the next.
 
-    Sales are first joined into parts of visits within a day, at most one per gap length. Then a customer's parts are
-    few, and those that touch across midnight become one visit.
+    Sales are first joined into parts of visits within a day; one shuffle by customer and day serves all steps of that.
+    Only on days with a sale near midnight can a part go on in another day's, so only those days meet by customer.
     """
     gap = F.make_dt_interval(mins=F.lit(gap_minutes))
     sales = (fact.where("customer_id IS NOT NULL AND sold_at IS NOT NULL")
-             .groupBy("customer_id", "sold_at", "product_id").agg(F.count("*").alias("sales"), F.sum(cents("amount")).alias("cents")))
-    in_day = Window.partitionBy("customer_id", F.to_date("sold_at")).orderBy("sold_at")
+             .select("customer_id", F.to_date("sold_at").alias("day"), "sold_at", "product_id", "amount").repartition("customer_id", "day"))
+    in_day = Window.partitionBy("customer_id", "day").orderBy("sold_at")
     starts = F.coalesce(F.col("sold_at") >= F.lag("sold_at").over(in_day) + gap, F.lit(True))
+    midnight, whole_day = F.col("day").cast("timestamp_ntz"), Window.partitionBy("customer_id", "day")
+    near_midnight = ((F.min("sold_at").over(whole_day) < midnight + gap)
+                     | (F.max("sold_at").over(whole_day) + gap > midnight + F.make_dt_interval(days=F.lit(1))))
     parts = (sales.withColumn("start", F.when(starts, F.col("sold_at"))).withColumn("part", F.max("start").over(in_day))
-             .groupBy("customer_id", "part", "product_id")
-             .agg(F.max("sold_at").alias("last"), F.sum("sales").alias("sales"), F.sum("cents").alias("cents")))
+             .withColumn("near_midnight", near_midnight).groupBy("customer_id", "day", "near_midnight", "part", "product_id")
+             .agg(F.max("sold_at").alias("last"), F.count("*").alias("sales"), F.sum(cents("amount")).alias("cents")))
+    totals = [F.max("last").alias("ended_at"), F.sum("sales").alias("sales"), F.sum("cents").cast("double").alias("revenue")]
+    columns = ["customer_id", "started_at", "ended_at", "sales", "products", "revenue"]
+    within = (parts.where("NOT near_midnight").groupBy("customer_id", "day", F.col("part").alias("started_at"))
+              .agg(*totals, F.count("product_id").alias("products")))
+    edges = parts.where("near_midnight")
     in_life = Window.partitionBy("customer_id").orderBy("part")
-    ends = parts.groupBy("customer_id", "part").agg(F.max("last").alias("last"))
     begins = F.coalesce(F.col("part") >= F.lag("last").over(in_life) + gap, F.lit(True))
-    visits = (ends.withColumn("start", F.when(begins, F.col("part")))
+    visits = (edges.groupBy("customer_id", "day", "part").agg(F.max("last").alias("last")).withColumn("start", F.when(begins, F.col("part")))
               .select("customer_id", "part", F.max("start").over(in_life).alias("started_at")))
-    return (parts.join(visits, ["customer_id", "part"]).groupBy("customer_id", "started_at")
-            .agg(F.max("last").alias("ended_at"), F.sum("sales").alias("sales"), F.count_distinct("product_id").alias("products"),
-                 F.sum("cents").cast("double").alias("revenue")))
+    across = edges.join(visits, ["customer_id", "part"]).groupBy("customer_id", "started_at").agg(*totals, F.count_distinct("product_id").alias("products"))
+    return within.select(*columns).unionByName(across.select(*columns))
 
 
 # A customer with more different products than this on one day is a bulk buyer: pairs grow with the square of a basket.

@@ -35,6 +35,12 @@ def test_visits_at_the_limits(spark):
     assert shopping.customer_visits(fact.limit(0)).count() == 0
 
 
+def test_visits_shuffle_sales_by_day_only(spark):
+    fact = spark.createDataFrame([(1, 1, dt.datetime(2025, 5, 1, 9), 1, 1.0)], FACT)
+    plan = shopping.customer_visits(fact)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 8 and "product_id" in plan
+
+
 def test_products_bought_together(spark):
     rng = random.Random(4)
     rows = [(rng.randrange(9), rng.randrange(7), dt.datetime(2025, 1, 1 + rng.randrange(3), 9), 1, 1.0) for _ in range(260)]
