@@ -136,17 +136,29 @@ def sales_cube(fact: DataFrame, customers: DataFrame, products: DataFrame) -> Da
     """Sales by month, customer state and product category with all subtotals.
 
     ``customers`` has conformed states. A column that a row sums over is null and has its flag set; null with the flag
-    unset is a value of its own. The cube is built from one row per customer and group, not from single sales.
+    unset is a value of its own.
+
+    A customer counts once per group, but may buy in several months and categories. So of each customer's rows, the first
+    in a month, in a category and of all are marked. As everybody has one state, marks can be added up like sales, and the
+    cube is built from one row per month, state and category.
     """
     states = customers.where("customer_id IS NOT NULL").select("customer_id", "state")
     categories = products.where("product_id IS NOT NULL").select(
         "product_id", F.lower(F.regexp_replace("category", r"(?U)^[\s\p{Z}]+|[\s\p{Z}]+$", "")).alias("category"))
-    sales = (fact.groupBy(F.substring(F.col("sold_at").cast("string"), 1, 7).alias("sale_month"), "customer_id", "product_id")
-             .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum(cents("amount")).alias("cents")))
-    dims = ["sale_month", "state", "category"]
-    per_customer = (join_dimension(join_dimension(sales, categories, "product_id", "left"), states, "customer_id", "left")
-                    .groupBy(*dims, "customer_id").agg(*[F.sum(c).alias(c) for c in ("sales", "units", "cents")]))
-    return per_customer.cube(*dims).agg(
+    sales = fact.select(F.substring(F.col("sold_at").cast("string"), 1, 7).alias("sale_month"), "customer_id", "product_id", "quantity",
+                        cents("amount").alias("cents"))
+    # However much a customer buys, from here on there is one row per month and category.
+    per_customer = (join_dimension(sales, categories, "product_id", "left").groupBy("customer_id", "sale_month", "category")
+                    .agg(F.count("*").alias("sales"), F.sum("quantity").alias("units"), F.sum("cents").alias("cents"))
+                    .repartition("customer_id").join(states, "customer_id", "left"))
+    dims, totals = ["sale_month", "state", "category"], ["sales", "units", "cents"]
+    buyers = {"in_both": ["sale_month", "category"], "in_month": ["sale_month"], "in_category": ["category"], "in_all": []}
+    first = {name: F.row_number().over(Window.partitionBy("customer_id", *by).orderBy("sale_month", "category")) == 1 for name, by in buyers.items()}
+    groups = (per_customer.select(*dims, *totals, *[(mark & F.col("customer_id").isNotNull()).alias(name) for name, mark in first.items()])
+              .groupBy(*dims).agg(*[F.sum(c).alias(c) for c in totals], *[F.count_if(name).alias(name) for name in buyers]))
+    every_month, every_category = F.grouping("sale_month") == 1, F.grouping("category") == 1
+    customers_once = (F.when(every_month & every_category, F.sum("in_all")).when(every_month, F.sum("in_category"))
+                      .when(every_category, F.sum("in_month")).otherwise(F.sum("in_both")))
+    return groups.cube(*dims).agg(
         *[(F.grouping(d) == 1).alias(flag) for d, flag in zip(dims, ("all_months", "all_states", "all_categories"), strict=True)],
-        F.sum("sales").alias("sales"), F.count_distinct("customer_id").alias("customers"), F.sum("units").alias("units"),
-        F.sum("cents").cast("double").alias("revenue"))
+        F.sum("sales").alias("sales"), customers_once.alias("customers"), F.sum("units").alias("units"), F.sum("cents").cast("double").alias("revenue"))

@@ -142,3 +142,9 @@ def test_links_between_customers(spark):
     assert 10 < len(set(person.values())) < 110
     assert sorted(map(tuple, people.link_customers(table).collect())) == sorted(person.items())
     assert people.link_customers(table.limit(0)).count() == 0
+
+
+def test_cube_counts_customers_without_copying_their_sales(spark, sf01):
+    plan = jobs.sales_cube(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("Expand", 1)[1]
+    assert "Expand" not in below and "Window" in below and "distinct" not in plan
