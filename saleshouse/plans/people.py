@@ -25,18 +25,21 @@ def _pieces(name: Column) -> Column:
 
 
 def _probes(name: Column) -> Column:
-    """What to look for to find every name that isn't longer and at most ``EDITS`` edits away.
+    """What to look for to find every name that is at most ``EDITS`` edits away.
 
-    So few edits leave one of that name's segments whole, moved by no more places than there are edits.
+    So few edits leave one of that name's segments whole. The first segment up to whose end there are no more edits than
+    segments before it is such a one: as many edits as its number lie before it, and at most the others behind it. Both
+    bound the places by which it has moved.
     """
     found = []
-    for shorter in range(EDITS + 1):
+    for shorter in range(-EDITS, EDITS + 1):
         size = F.length(name) - shorter
         for number in range(EDITS + 1):
             start, length = _segment(size, number)
+            behind = EDITS - number
             found += [F.when((size > 0) & (start + shift > 0), F.struct(size.alias("size"), F.lit(number).alias("number"),
                                                                       F.substring(name, start + shift, length).alias("piece")))
-                      for shift in range(-EDITS, EDITS + 1)]
+                      for shift in range(max(-number, shorter - behind), min(number, shorter + behind) + 1)]
     return F.array_distinct(F.array_compact(F.array(*found)))
 
 
@@ -49,7 +52,8 @@ def link_customers(customers: DataFrame) -> DataFrame:
 
     A birth date may be shared by very many customers. So its customers are first grouped by name, and names find similar
     ones by their segments. A customer without a tax number is linked with everyone of the same or a similar name,
-    so if either of two groups holds one, all in both are one person; no pairs of customers are built.
+    so if either of two groups holds one, all in both are one person; no pairs of customers are built. Only the groups
+    that hold one look for others, since most customers have a tax number.
     """
     tax = F.when(F.col("tax_id").rlike("^[0-9]{11}$") & ~F.col("tax_id").rlike(r"^(.)\1*$"), F.col("tax_id"))
     name = F.trim(F.regexp_replace(plain_text(F.col("name")), r"(?U)[\s\p{Z}]+", " "))
@@ -66,9 +70,9 @@ def link_customers(customers: DataFrame) -> DataFrame:
     some_open = groups.where("open").select("shared").distinct()
     groups = groups.join(some_open, "shared").checkpoint()
     own = groups.select("*", F.explode(_pieces(F.col("name"))).alias("key")).alias("a")
-    looking = groups.select("*", F.explode(_probes(F.col("name"))).alias("key")).alias("b")
+    looking = groups.where("open").select("*", F.explode(_probes(F.col("name"))).alias("key")).alias("b")
     similar = (own.join(looking, (F.col("a.shared") == F.col("b.shared")) & (F.col("a.key") == F.col("b.key")))
-               .where((F.col("a.open") | F.col("b.open")) & (F.levenshtein("a.name", "b.name", EDITS) >= 0))
+               .where(F.levenshtein("a.name", "b.name", EDITS) >= 0)
                .select("a.shared", F.col("a.name").alias("one"), F.col("b.name").alias("two"), F.col("a.first").alias("a"), F.col("b.first").alias("b"))
                .distinct().checkpoint())
     joined = similar.select("shared", F.explode(F.array(F.struct(F.col("one").alias("name"), F.col("a").alias("first")),

@@ -144,6 +144,23 @@ def test_links_between_customers(spark):
     assert people.link_customers(table.limit(0)).count() == 0
 
 
+def test_names_find_all_similar_ones_with_few_probes(spark):
+    """Names made up here, up to three random edits apart."""
+    rng = random.Random(5)
+    pairs = []
+    for _ in range(400):
+        a = b = "".join(rng.choice("abc") for _ in range(rng.randrange(1, 14)))
+        for _ in range(rng.randrange(4)):
+            at = rng.randrange(len(b) + 1)
+            b = b[:at] + rng.choice(["", "a", "b", "c"]) + b[at + rng.randrange(2):]
+        if b:
+            pairs.append((a, b, edit_distance(a, b)))
+    found = spark.createDataFrame(pairs, "a string, b string, edits int").select(
+        "edits", F.arrays_overlap(people._pieces(F.col("a")), people._probes(F.col("b"))).alias("found"), F.size(people._probes(F.col("b"))).alias("probes")).collect()
+    assert all(r.found for r in found if r.edits <= people.EDITS)
+    assert max(r.probes for r in found) <= 19
+
+
 def test_cube_counts_customers_without_copying_their_sales(spark, sf01):
     plan = jobs.sales_cube(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     below = plan.split("Expand", 1)[1]
