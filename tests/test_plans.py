@@ -79,3 +79,13 @@ def test_monthly_fact_opens_only_the_months_asked_for(spark, sf01):
 
 def test_revenue_by_state_and_product_shuffles_once(spark, sf01):
     assert plan_of(reports.state_product_revenue(spark, sf01)).count("Exchange hashpartitioning") <= 2
+
+
+def test_withdrawing_a_delivery_does_not_shuffle_all_sales(spark, sf01):
+    from saleshouse.jobs import ingestion
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(ingestion.withdraw_sale_delivery(spark, sf01))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan
