@@ -23,8 +23,8 @@ def star_sales_view(fact: DataFrame, customers: DataFrame, products: DataFrame,
     rows = fact.select("order_id", "customer_id", "product_id", "sold_at", "quantity", "amount",
                        F.to_date("sold_at").alias("sale_day"))
     rows = join_dimension(rows, cust, "customer_id", "left")
-    rows = join_dimension(rows, prod, "product_id", "left")
-    rows = join_dimension(rows, days, "sale_day", "left")
+    rows = join_dimension(rows, prod, "product_id", "left", counted=fact)
+    rows = join_dimension(rows, days, "sale_day", "left", counted=fact.select(F.to_date("sold_at").alias("sale_day")))
     return rows.select("order_id", "customer_id", "product_id", "sold_at", "quantity", "amount", "age",
                        "gender", "marital_status", "state", "category", "catalogue_price", "year",
                        "month", "weekday")
@@ -38,7 +38,7 @@ def orphan_sales(fact: DataFrame, customers: DataFrame, products: DataFrame) ->
                       .distinct().withColumn("_has_product", F.lit(True)))
     rows = fact.select("order_id", "customer_id", "product_id")
     rows = join_dimension(rows, known_customers, "customer_id", "left")
-    rows = join_dimension(rows, known_products, "product_id", "left")
+    rows = join_dimension(rows, known_products, "product_id", "left", counted=fact)
     no_customer = F.col("_has_customer").isNull()
     no_product = F.col("_has_product").isNull()
     missing = (F.when(no_customer & no_product, F.lit("both")).when(no_customer, F.lit("customer"))

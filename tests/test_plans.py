@@ -81,6 +81,19 @@ def test_revenue_by_state_and_product_shuffles_once(spark, sf01):
     assert plan_of(reports.state_product_revenue(spark, sf01)).count("Exchange hashpartitioning") <= 2
 
 
+def test_hot_keys_are_sought_in_the_table_below_a_join(spark, monkeypatch):
+    from saleshouse.operators import joins
+    from saleshouse.plans import star
+    made_up = lambda text, rows: spark.createDataFrame(rows, text)
+    fact = made_up("order_id long, customer_id long, product_id long", [(1, 1, 1), (2, 2, 9), (3, None, 1)])
+    read, sought = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda rows, *args: read.append(plan_of(rows)) or sought(rows, *args))
+    monkeypatch.setitem(joins.join_dimension.__kwdefaults__, "broadcast_bytes", 0)
+    orphans = star.orphan_sales(fact, made_up("customer_id long", [(1,)]), made_up("product_id long", [(1,)]))
+    assert sorted((r.order_id, r.missing) for r in orphans.collect()) == [(2, "both"), (3, "customer")]
+    assert len(read) == 2 and not any("Join" in plan for plan in read)
+
+
 def test_withdrawing_a_delivery_does_not_shuffle_all_sales(spark, sf01):
     from saleshouse.jobs import ingestion
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
