@@ -18,7 +18,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from saleshouse.llm.components import connected_components
 from saleshouse.llm.storage import stored, utf8
@@ -198,9 +198,11 @@ def shingle_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
                              F.col("text").cast("string").alias("text"))
     prints = stored(texts.mapInArrow(lambda b: _prints(b, shingle_words), PRINT_SCHEMA), "shingle-prints")
     nodes = prints.where("node is not null").dropDuplicates(["node"])
-    bands = stored(nodes.select(F.explode("keys").alias("key"), "node", "size", *SKETCH_COLUMNS), "bands")
-    crowded = bands.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key")
-    members = stored(bands.join(crowded, "key", "left_semi"), "crowded-bands")
+    # Most bands hold one set. So bands are dealt out once, as two numbers a row, and sketches come to the crowded ones only.
+    crowded = (nodes.select(F.explode("keys").alias("key"), "node").withColumn("held", F.count("*").over(Window.partitionBy("key")))
+               .where("held > 1").select("key", "node"))
+    members = stored(join_dimension(stored(crowded, "crowded-keys"), nodes.select("node", "size", *SKETCH_COLUMNS), "node", broadcast_bytes=8 << 20)
+                     .select("key", "node", "size", *SKETCH_COLUMNS), "crowded-bands")
     # One document row stands for each set; its id and text hash find its text again, however many copies there are.
     wanted = (prints.join(members.select("node").distinct(), "node", "left_semi")
               .groupBy("node").agg(F.min(F.struct("doc_id", "text_id")).alias("row")).select("node", "row.*"))
